@@ -43,23 +43,23 @@ def to_micros(c: Column | str) -> Column:
 
 def half_up_div(num: Column, den: Column) -> Column:
     """Integer quotient num / den rounded half away from zero, for integral
-    inputs and den > 0, computed exactly in decimal(38,0)."""
+    inputs and den != 0, computed exactly in decimal(38,0)."""
     n = num.cast(_INT)
     d = den.cast(_INT)
-    a = F.abs(n) * F.lit(2).cast(_INT) + d
-    b = d * F.lit(2).cast(_INT)
+    a = F.abs(n) * F.lit(2).cast(_INT) + F.abs(d)
+    b = F.abs(d) * F.lit(2).cast(_INT)
     q = ((a - F.pmod(a, b)) / b).cast(_INT)
-    return F.when(n < 0, -q).otherwise(q)
+    return F.when((n < 0) != (d < 0), -q).otherwise(q)
 
 
 def scaled_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     """round_half_up(num / den, scale) as decimal(18, scale).
 
-    ``num`` and ``den`` must be integral; NULL when ``den`` is NULL or not positive.
+    ``num`` and ``den`` must be integral; NULL when ``den`` is 0 or NULL.
     """
     q = half_up_div(num.cast(_INT) * F.lit(10**scale).cast(_INT), den)
     unit = Decimal(1).scaleb(-scale)
-    return F.when(den > 0, (q * F.lit(unit)).cast(T.DecimalType(18, scale)))
+    return F.when(den != 0, (q * F.lit(unit)).cast(T.DecimalType(18, scale)))
 
 
 def cents_sum_mean(total: Column, count: Column) -> Column:
@@ -89,7 +89,7 @@ def pct(part: Column, whole: Column) -> Column:
 
 def pct_money(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded half up to 2 places, for decimal(_,2) amounts;
-    NULL when ``whole`` is not positive."""
+    NULL when ``whole`` is 0."""
     num = (part * F.lit(100)).cast(_INT)
     den = (whole * F.lit(100)).cast(_INT)
     return scaled_ratio(num * F.lit(100), den, 2)

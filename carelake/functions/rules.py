@@ -36,18 +36,57 @@ def status_is(status: Column | str, value: str) -> Column:
     return col_of(status).eqNullSafe(F.lit(value))
 
 
+def micro_units(c: Column | str) -> Column:
+    """A double rounded half up to 6 decimals (from its shortest decimal form),
+    as whole micro-units in a long; NULL beyond the long range."""
+    return F.round(F.round(col_of(c), 6) * F.lit(1e6)).try_cast("long")
+
+
+_MICRO_LIMIT = 10**11  # $100,000 in micro-units: below it the 64-bit path is exact
+
+
+def is_small_micros(a: Column, b: Column) -> Column:
+    return (F.abs(a) <= F.lit(_MICRO_LIMIT)) & (F.abs(b) <= F.lit(_MICRO_LIMIT))
+
+
+def approval_rate_small(a: Column, b: Column) -> Column:
+    """allowed / billed * 100 rounded half up to 2 places from micro-units, on
+    the exact 64-bit path: the numerator stays below 2**53, so dividing the
+    two multiples is exact.  NULL unless both amounts are within $100,000 and
+    billed is positive."""
+    num = F.abs(a) * F.lit(20_000) + b
+    den = b * F.lit(2)
+    q = ((num - F.pmod(num, den)) / den).cast("long")
+    q = F.when(a < 0, -q).otherwise(q)
+    rate = (q.cast(T.DecimalType(18, 0)) * F.lit(Decimal("0.01"))).cast(MONEY)
+    return F.when(is_small_micros(a, b) & (b > 0), rate)
+
+
+def approval_rate_large(allowed: Column | str, billed: Column | str) -> Column:
+    """The same rate in exact decimal(38,0) arithmetic, for any magnitude;
+    NULL unless billed rounds to a positive number of micro-units."""
+    a = to_micros(allowed) * F.lit(1_000_000)
+    b = to_micros(billed) * F.lit(1_000_000)
+    q = half_up_div(a * F.lit(10_000), b)
+    return F.when(b > 0, (q * F.lit(Decimal("0.01"))).cast(MONEY))
+
+
 def approval_rate_pct(allowed: Column | str, billed: Column | str) -> Column:
-    """Per-claim allowed / billed * 100, rounded half up to 2 places.
+    """Per-claim approval rate: allowed / billed * 100 rounded half up to 2
+    places, from the raw amounts rounded half up to 6 decimals (not the cent
+    values).  0 when billed is 0, negative or NULL; NULL when allowed is NULL.
 
-    Uses the raw amounts rounded to 6 decimals, not the cent values.  0 when the
-    billed amount is 0, negative or NULL; NULL when allowed is NULL.
+    Staging evaluates the two paths in separate projections to keep each
+    generated method small; this single expression is the same rule.
     """
-    allowed, billed = col_of(allowed), col_of(billed)
-    a6 = to_micros(allowed) * F.lit(1_000_000)
-    b6 = to_micros(billed) * F.lit(1_000_000)
-    rate = (half_up_div(a6 * F.lit(10_000), b6) * F.lit(Decimal("0.01"))).cast(MONEY)
+    a, b = micro_units(allowed), micro_units(billed)
+    large = F.when(~is_small_micros(a, b) | a.isNull() | b.isNull(), approval_rate_large(allowed, billed))
+    return approval_rate_combine(approval_rate_small(a, b), large, billed)
+
+
+def approval_rate_combine(small: Column, large: Column, billed: Column | str) -> Column:
     return (
-        F.when(billed > 0, F.when(b6 > 0, rate))
+        F.when(col_of(billed) > 0, F.coalesce(small, large))
         .otherwise(F.lit(Decimal("0.00")))
         .cast(MONEY)
     )

@@ -24,7 +24,9 @@ from carelake.functions.money import (
 )
 from carelake.sources.schemas import PROCEDURE_CATEGORIES
 
-_ROWS = F.count(F.lit(1))
+
+def _rows() -> Column:
+    return F.count(F.lit(1))
 
 
 def top_providers(provider_rows: DataFrame, k: int = 10) -> DataFrame:
@@ -42,7 +44,7 @@ def member_utilization(member_rows: DataFrame) -> DataFrame:
     return (
         member_rows.groupBy("age_group", "utilization_segment")
         .agg(
-            _ROWS.alias("member_count"),
+            _rows().alias("member_count"),
             F.avg(F.col("total_paid").cast("double")).alias("avg_paid"),
         )
         .orderBy("age_group", "utilization_segment")
@@ -52,7 +54,7 @@ def member_utilization(member_rows: DataFrame) -> DataFrame:
 def claim_status_distribution(fact_rows: DataFrame) -> DataFrame:
     """Claims, billed and paid totals and mean approval rate per exact status."""
     return fact_rows.groupBy("claim_status").agg(
-        _ROWS.alias("claims"),
+        _rows().alias("claims"),
         F.sum("billed_amount").cast(TOTAL).alias("billed"),
         F.sum("paid_amount").cast(TOTAL).alias("paid"),
         F.avg(F.col("approval_rate_pct").cast("double")).alias("avg_approval"),
@@ -61,7 +63,7 @@ def claim_status_distribution(fact_rows: DataFrame) -> DataFrame:
 
 def provider_tier_distribution(provider_rows: DataFrame) -> DataFrame:
     return provider_rows.groupBy("provider_tier").agg(
-        _ROWS.alias("providers"), F.sum("total_paid").cast(TOTAL).alias("total_paid")
+        _rows().alias("providers"), F.sum("total_paid").cast(TOTAL).alias("total_paid")
     )
 
 
@@ -76,7 +78,7 @@ def plan_type_cost_share(member_rows: DataFrame) -> DataFrame:
     both = F.col("total_paid") + F.col("total_patient_paid")
     return agg.select(
         "plan_type", "members", "claims", "total_paid", "total_patient_paid",
-        F.when(both != 0, pct_money(F.col("total_patient_paid"), both)).alias("patient_share_pct"),
+        pct_money(F.col("total_patient_paid"), both).alias("patient_share_pct"),
     )
 
 
@@ -129,16 +131,16 @@ def procedure_cost_analysis(fcp_rows: DataFrame) -> DataFrame:
 def approval_rate_trend(fact_rows: DataFrame) -> DataFrame:
     """Monthly claims, mean approval rate and denial rate through the calendar."""
     return fact_rows.groupBy("service_year", "service_month").agg(
-        _ROWS.alias("claims"),
+        _rows().alias("claims"),
         mean_money("approval_rate_pct").alias("avg_approval_rate"),
-        pct(F.count_if(F.col("is_denied")), _ROWS).alias("denial_rate_pct"),
+        pct(F.count_if(F.col("is_denied")), _rows()).alias("denial_rate_pct"),
     )
 
 
 def care_by_geography(fact_rows: DataFrame) -> DataFrame:
     """Per provider state: claims, distinct members and providers, paid total."""
     return fact_rows.groupBy(F.col("provider_state").alias("state")).agg(
-        _ROWS.alias("claims"),
+        _rows().alias("claims"),
         F.count_distinct("member_id").alias("members"),
         F.count_distinct("provider_id").alias("providers"),
         F.sum("paid_amount").cast(TOTAL).alias("total_paid"),
@@ -147,7 +149,7 @@ def care_by_geography(fact_rows: DataFrame) -> DataFrame:
 
 def submission_performance(fact_rows: DataFrame) -> DataFrame:
     return fact_rows.groupBy("submission_speed").agg(
-        _ROWS.alias("claims"),
+        _rows().alias("claims"),
         mean_int("days_to_submit").alias("avg_days_to_submit"),
         F.sum("billed_amount").cast(TOTAL).alias("total_billed"),
     )
@@ -157,9 +159,9 @@ def denial_analysis(fact_rows: DataFrame) -> DataFrame:
     """Per provider specialty: claims, denials, denial rate, billed on denials."""
     denied = F.count_if(F.col("is_denied"))
     return fact_rows.groupBy(F.col("provider_specialty").alias("specialty")).agg(
-        _ROWS.alias("claims"),
+        _rows().alias("claims"),
         denied.alias("denied_claims"),
-        pct(denied, _ROWS).alias("denial_rate_pct"),
+        pct(denied, _rows()).alias("denial_rate_pct"),
         F.coalesce(
             F.sum(F.when(F.col("is_denied"), F.col("billed_amount"))),
             F.lit(0),
@@ -196,7 +198,7 @@ def paid_rollup_state_city(fact_rows: DataFrame) -> DataFrame:
         F.col("provider_state").alias("state"), F.col("provider_city").alias("city")
     ).agg(
         F.grouping_id().alias("_gid"),
-        _ROWS.alias("claims"),
+        _rows().alias("claims"),
         F.sum("paid_amount").cast(TOTAL).alias("total_paid"),
     )
     level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "state").otherwise("all")
@@ -210,9 +212,9 @@ def weekend_service_share(fact_rows: DataFrame) -> DataFrame:
         fact_rows.where(F.col("service_date_key").isNotNull())
         .groupBy("service_year")
         .agg(
-            _ROWS.alias("claims"),
+            _rows().alias("claims"),
             weekend.alias("weekend_claims"),
-            pct(weekend, _ROWS).alias("weekend_share_pct"),
+            pct(weekend, _rows()).alias("weekend_share_pct"),
         )
     )
 
@@ -272,3 +274,103 @@ def provider_rank_in_specialty(provider_rows: DataFrame, k: int = 3) -> DataFram
         rank_fn=F.rank,
     )
     return ranked.select("specialty", "provider_id", "provider_name", "total_paid", "paid_rank")
+
+
+# Reference SQL (DuckDB) of each report over the raw tables; see
+# carelake.operators.warehouse for the shared WITH clause.
+def _report_sql(select: str) -> str:
+    from carelake.operators.warehouse_sql import WAREHOUSE_SQL_CTES
+
+    return WAREHOUSE_SQL_CTES + select
+
+
+def _sql():
+    from carelake.functions.sql_text import mean_cents, pct, pct_money
+
+    q = {}
+    q["top_providers"] = """
+SELECT provider_name, specialty, provider_tier, total_claims, total_paid FROM provider_rows
+WHERE provider_tier = 'Top Provider' ORDER BY total_paid DESC, provider_id LIMIT 10"""
+    q["member_utilization"] = """
+SELECT age_group, utilization_segment, count(*) AS member_count,
+       avg(CAST(total_paid AS DOUBLE)) AS avg_paid
+FROM member_rows GROUP BY age_group, utilization_segment ORDER BY age_group, utilization_segment"""
+    q["claim_status_distribution"] = """
+SELECT claim_status, count(*) AS claims, sum(billed_amount) AS billed, sum(paid_amount) AS paid,
+       avg(CAST(approval_rate_pct AS DOUBLE)) AS avg_approval
+FROM fact_rows GROUP BY claim_status"""
+    q["provider_tier_distribution"] = """
+SELECT provider_tier, count(*) AS providers, sum(total_paid) AS total_paid
+FROM provider_rows GROUP BY provider_tier"""
+    q["plan_type_cost_share"] = f"""
+SELECT plan_type, count(DISTINCT member_id) AS members, sum(total_claims) AS claims,
+       sum(total_paid) AS total_paid, sum(total_patient_paid) AS total_patient_paid,
+       {pct_money('sum(total_patient_paid)', 'sum(total_paid) + sum(total_patient_paid)')}
+         AS patient_share_pct
+FROM member_rows GROUP BY plan_type"""
+    q["procedure_cost_analysis"] = f"""
+SELECT procedure_category, cpt_code, count(*) AS claims,
+       {mean_cents('billed_amount')} AS avg_billed,
+       {mean_cents('cost_variance')} AS avg_cost_variance,
+       {pct("count(*) FILTER (WHERE cost_variance_category = 'Above Standard')", 'count(*)')}
+         AS pct_above_standard
+FROM claim_procedure_rows GROUP BY procedure_category, cpt_code"""
+    q["approval_rate_trend"] = f"""
+SELECT service_year, service_month, count(*) AS claims,
+       {mean_cents('approval_rate_pct')} AS avg_approval_rate,
+       {pct('count(*) FILTER (WHERE is_denied)', 'count(*)')} AS denial_rate_pct
+FROM fact_rows GROUP BY service_year, service_month"""
+    q["care_by_geography"] = """
+SELECT provider_state AS state, count(*) AS claims, count(DISTINCT member_id) AS members,
+       count(DISTINCT provider_id) AS providers, sum(paid_amount) AS total_paid
+FROM fact_rows GROUP BY provider_state"""
+    q["submission_performance"] = f"""
+SELECT submission_speed, count(*) AS claims,
+       CASE WHEN count(days_to_submit) > 0 THEN CAST(CAST(
+         (CASE WHEN sum(days_to_submit) < 0 THEN -1 ELSE 1 END) *
+         ((2 * abs(CAST(sum(days_to_submit) AS HUGEINT) * 100) + count(days_to_submit))
+          // (2 * count(days_to_submit))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) END
+         AS avg_days_to_submit,
+       sum(billed_amount) AS total_billed
+FROM fact_rows GROUP BY submission_speed"""
+    q["denial_analysis"] = f"""
+SELECT provider_specialty AS specialty, count(*) AS claims,
+       count(*) FILTER (WHERE is_denied) AS denied_claims,
+       {pct('count(*) FILTER (WHERE is_denied)', 'count(*)')} AS denial_rate_pct,
+       coalesce(sum(billed_amount) FILTER (WHERE is_denied), 0) AS denied_billed
+FROM fact_rows GROUP BY provider_specialty"""
+    q["specialty_category_pivot"] = """
+SELECT provider_specialty AS specialty,
+       count(*) FILTER (WHERE procedure_category = 'E&M') AS em,
+       count(*) FILTER (WHERE procedure_category = 'Lab') AS lab,
+       count(*) FILTER (WHERE procedure_category = 'Radiology') AS radiology,
+       count(*) FILTER (WHERE procedure_category = 'Surgery') AS surgery,
+       count(*) FILTER (WHERE procedure_category = 'Cardiology') AS cardiology,
+       count(*) FILTER (WHERE procedure_category IS NULL OR procedure_category NOT IN
+         ('E&M', 'Lab', 'Radiology', 'Surgery', 'Cardiology')) AS other_category
+FROM claim_procedure_rows GROUP BY provider_specialty"""
+    q["paid_rollup_state_city"] = """
+SELECT 'city' AS grouping_level, provider_state AS state, provider_city AS city,
+       count(*) AS claims, sum(paid_amount) AS total_paid
+FROM fact_rows GROUP BY provider_state, provider_city
+UNION ALL
+SELECT 'state', provider_state, NULL, count(*), sum(paid_amount) FROM fact_rows GROUP BY provider_state
+UNION ALL
+SELECT 'all', NULL, NULL, count(*), sum(paid_amount) FROM fact_rows"""
+    q["weekend_service_share"] = f"""
+SELECT service_year, count(*) AS claims, count(*) FILTER (WHERE is_weekend) AS weekend_claims,
+       {pct('count(*) FILTER (WHERE is_weekend)', 'count(*)')} AS weekend_share_pct
+FROM fact_rows WHERE service_date_key IS NOT NULL GROUP BY service_year"""
+    q["top_diagnoses_by_cost"] = """
+SELECT category, cost_rank, diagnosis_id, diagnosis_name, times_diagnosed, total_treatment_cost
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY category
+        ORDER BY total_treatment_cost DESC, diagnosis_id) AS INTEGER) AS cost_rank
+      FROM diagnosis_rows) WHERE cost_rank <= 3"""
+    q["provider_rank_in_specialty"] = """
+SELECT specialty, provider_id, provider_name, total_paid, paid_rank
+FROM (SELECT *, CAST(rank() OVER (PARTITION BY specialty ORDER BY total_paid DESC) AS INTEGER)
+        AS paid_rank FROM provider_rows) WHERE paid_rank <= 3"""
+    return {k: _report_sql(v) for k, v in q.items()}
+
+
+REPORT_SQL: dict[str, str] = _sql()

@@ -19,11 +19,13 @@ from carelake.functions.money import RATE, TOTAL
 from carelake.operators import metrics
 from carelake.operators.keys import with_surrogate_key
 
-_ZERO = F.lit(Decimal("0.00"))
+
+def _zero():
+    return F.lit(Decimal("0.00"))
 
 
 def _zero_money(name: str, dtype=TOTAL):
-    return F.coalesce(F.col(name), _ZERO).cast(dtype).alias(name)
+    return F.coalesce(F.col(name), _zero()).cast(dtype).alias(name)
 
 
 def _zero_count(name: str):
@@ -34,7 +36,7 @@ def provider_rows(stg_providers: DataFrame, stg_claims: DataFrame) -> DataFrame:
     """dim_providers without its surrogate key."""
     m = metrics.provider_metrics(stg_claims)
     j = stg_providers.join(m, "provider_id", "left")
-    total_paid = F.coalesce(F.col("total_paid"), _ZERO).cast(TOTAL)
+    total_paid = F.coalesce(F.col("total_paid"), _zero()).cast(TOTAL)
     return j.select(
         "provider_id", "provider_name", "provider_type", "specialty", "npi_number",
         "address", "city", "state", "zip_code", "phone", "is_active",

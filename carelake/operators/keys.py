@@ -2,11 +2,14 @@
 
 ``with_surrogate_key`` numbers rows 1..N without gaps in the byte order of one
 or more key columns, NULLs last.  A plain ``row_number()`` over an unpartitioned
-window would move every row into one task; instead the rows are range-sorted
-across the cluster, the sorted result is checkpointed (so the counting pass and
-the numbering pass see the very same partitions), each partition's row count is
-taken, and every row gets its partition's running offset plus its position in
-the partition.  Only one number per partition travels to the driver.
+window would move every row into one task.  Instead the rows are range-sorted
+across the cluster and, in the same pass, each row records its sorted
+partition and its position inside it (``monotonically_increasing_id``).  That
+pass is written once as a table in the shared checkpoint folder, which cuts
+the lineage: the range boundaries are sampled once, and a lost executor later
+rereads the table instead of re-sorting with new boundaries.  Each partition's
+row count then gives its running offset (one small row per partition), and a
+row's key is its partition's offset plus its position.
 
 A row hash is appended to the sort key as a tie breaker, so a key value shared
 by a large share of the rows (a hot id, or NULL) is still spread over many
@@ -19,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.session import run_timestamp, shared_dir
+from carelake.session import run_timestamp, work_dir
 from carelake.sources.schemas import CALENDAR_END, CALENDAR_START
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
@@ -28,31 +31,31 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low
 def with_surrogate_key(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
     """Prepend ``name`` numbering all rows 1..N in ``order_by`` byte order, NULLs last."""
     spark = df.sparkSession
-    shared_dir(spark)
     cols = df.columns
+    path = work_dir(spark, f"sorted-{name}")
     tiebreak = F.xxhash64(*[F.col(c) for c in cols]).alias("_tiebreak")
-    ordered = (
+    (
         df.select(*cols, tiebreak)
         .orderBy(*[F.col(c).asc_nulls_last() for c in order_by], "_tiebreak")
-        .checkpoint(eager=True)
+        .select(*cols, F.monotonically_increasing_id().alias("_mid"))
+        .write.parquet(path)
     )
-    mid = F.monotonically_increasing_id()
-    positioned = ordered.select(
+    stored = spark.read.parquet(path)
+    mid = F.col("_mid")
+    positioned = stored.select(
         *cols,
         F.shiftright(mid, _POS_BITS).alias("_part"),
         F.bitwise_not(F.shiftleft(F.lit(-1).cast("long"), _POS_BITS)).bitwiseAND(mid).alias("_pos"),
     )
+    # One row per sorted partition; the sizes of the partitions before it give its offset.
     sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the preceding partitions' sizes give the offset.
     offsets = sizes.select(
         "_part",
         F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
-    ).checkpoint(eager=True)
+    )
     keyed = positioned.join(F.broadcast(offsets), "_part")
     return keyed.select((F.col("_offset") + F.col("_pos") + 1).alias(name), *cols)
 

@@ -49,3 +49,16 @@ def diagnosis_metrics(stg_claims: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("times_diagnosed"),
         F.sum("paid_amount").alias("total_treatment_cost"),
     )
+
+
+# Reference SQL (DuckDB) of each rollup over the raw tables.
+def _rollup_sql(name: str) -> str:
+    from carelake.operators.warehouse_sql import WAREHOUSE_SQL_CTES
+
+    return WAREHOUSE_SQL_CTES + f"SELECT * FROM {name}"
+
+
+PROVIDER_METRICS_SQL = _rollup_sql("provider_metrics")
+MEMBER_METRICS_SQL = _rollup_sql("member_metrics")
+PROCEDURE_METRICS_SQL = _rollup_sql("procedure_metrics")
+DIAGNOSIS_METRICS_SQL = _rollup_sql("diagnosis_metrics")

@@ -89,8 +89,26 @@ def stg_diagnoses(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
 
 def stg_claims(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     """Round money to cents and add days to submit, paid/denied flags and the
-    per-claim approval rate (from the unrounded amounts).  Status is not trimmed."""
-    return raw.select(
+    per-claim approval rate (from the unrounded amounts).  Status is not trimmed.
+
+    The amounts' micro-unit forms, and the rare large-amount approval rate,
+    are projected first: the rate reads the micro-units several times, and
+    splitting the work keeps each generated method small enough for the JIT.
+    """
+    a, b = F.col("_allowed_micros"), F.col("_billed_micros")
+    micros = raw.select(
+        *raw.columns,
+        rules.micro_units("allowed_amount").alias("_allowed_micros"),
+        rules.micro_units("billed_amount").alias("_billed_micros"),
+    )
+    pre = micros.select(
+        *micros.columns,
+        F.when(
+            ~rules.is_small_micros(a, b) | a.isNull() | b.isNull(),
+            rules.approval_rate_large("allowed_amount", "billed_amount"),
+        ).alias("_approval_large"),
+    )
+    return pre.select(
         "claim_id",
         "member_id",
         "provider_id",
@@ -106,6 +124,8 @@ def stg_claims(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
         to_cents("patient_responsibility").alias("patient_responsibility"),
         rules.status_is("claim_status", "Paid").alias("is_paid"),
         rules.status_is("claim_status", "Denied").alias("is_denied"),
-        rules.approval_rate_pct("allowed_amount", "billed_amount").alias("approval_rate_pct"),
+        rules.approval_rate_combine(
+            rules.approval_rate_small(a, b), F.col("_approval_large"), "billed_amount"
+        ).alias("approval_rate_pct"),
         _loaded(loaded_at),
     )

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions import rules
 from carelake.operators import dims, facts, staging
 from carelake.operators.keys import dim_dates
 from carelake.session import run_timestamp
@@ -151,4 +152,5 @@ class Warehouse:
             .join(providers, "provider_id", "left")
             .join(procedures, "procedure_id", "left")
             .join(calendar, "service_date", "left")
+            .withColumn("submission_speed", rules.submission_speed("days_to_submit"))
         )

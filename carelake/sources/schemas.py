@@ -9,28 +9,38 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-RAW_PROVIDERS = T.StructType.fromDDL(
+_TYPES = {"STRING": T.StringType(), "DATE": T.DateType(), "DOUBLE": T.DoubleType(),
+          "BOOLEAN": T.BooleanType()}
+
+
+def _fields(spec: str) -> T.StructType:
+    """A nullable StructType from 'name TYPE, ...' over the four raw column types."""
+    pairs = [part.split() for part in spec.split(",")]
+    return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in pairs])
+
+
+RAW_PROVIDERS = _fields(
     "provider_id STRING, provider_name STRING, provider_type STRING, specialty STRING, "
     "npi_number STRING, address STRING, city STRING, state STRING, zip_code STRING, "
     "phone STRING, is_active BOOLEAN"
 )
 
-RAW_MEMBERS = T.StructType.fromDDL(
+RAW_MEMBERS = _fields(
     "member_id STRING, first_name STRING, last_name STRING, gender STRING, "
     "date_of_birth DATE, address STRING, city STRING, state STRING, zip_code STRING, "
     "phone STRING, email STRING, plan_type STRING, enrollment_date DATE, is_active BOOLEAN"
 )
 
-RAW_PROCEDURES = T.StructType.fromDDL(
+RAW_PROCEDURES = _fields(
     "procedure_id STRING, cpt_code STRING, procedure_name STRING, category STRING, "
     "standard_cost DOUBLE"
 )
 
-RAW_DIAGNOSES = T.StructType.fromDDL(
+RAW_DIAGNOSES = _fields(
     "diagnosis_id STRING, icd10_code STRING, diagnosis_name STRING, category STRING"
 )
 
-RAW_CLAIMS = T.StructType.fromDDL(
+RAW_CLAIMS = _fields(
     "claim_id STRING, member_id STRING, provider_id STRING, procedure_id STRING, "
     "diagnosis_id STRING, service_date DATE, submitted_date DATE, claim_status STRING, "
     "billed_amount DOUBLE, allowed_amount DOUBLE, paid_amount DOUBLE, "
