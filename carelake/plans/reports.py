@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import analytics, metrics
+from carelake.operators import analytics, integrity, metrics, quality
 from carelake.operators.warehouse import Warehouse
 
 
@@ -146,3 +146,116 @@ def top_diagnoses_by_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def provider_rank_in_specialty(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.provider_rank_in_specialty(_wh(spark, raw_dir).provider_rows)
+
+
+# data-quality checks on the raw tables
+def _raw(spark: SparkSession, raw_dir: str):
+    from carelake.sources.raw import RawTables
+
+    return RawTables.load(spark, raw_dir)
+
+
+def check_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_row_counts(_raw(spark, raw_dir).as_dict())
+
+
+def check_critical_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_critical_nulls(_raw(spark, raw_dir).as_dict())
+
+
+def check_negative_amounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_negative_amounts(_raw(spark, raw_dir).claims)
+
+
+def check_overpaid(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_overpaid(_raw(spark, raw_dir).claims)
+
+
+def check_claim_statuses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_claim_statuses(_raw(spark, raw_dir).claims)
+
+
+def check_orphan_members(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return quality.check_orphan_members(raw.claims, raw.members)
+
+
+def check_orphan_providers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return quality.check_orphan_providers(raw.claims, raw.providers)
+
+
+def check_keys_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_keys_not_null(_raw(spark, raw_dir).as_dict())
+
+
+def check_keys_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_keys_unique(_raw(spark, raw_dir).as_dict())
+
+
+def check_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_freshness(_raw(spark, raw_dir).claims)
+
+
+def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.quality_report(_raw(spark, raw_dir).claims)
+
+
+def quality_check_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The rows of every run-time check (the result table of a check run)."""
+    return quality.quality_suite(_raw(spark, raw_dir).as_dict())
+
+
+# integrity reports
+def orphan_claim_details(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return integrity.orphan_claim_details(raw.claims, raw.members, raw.providers)
+
+
+def duplicate_claim_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return integrity.duplicate_claim_ids(_raw(spark, raw_dir).claims)
+
+
+def invalid_status_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return integrity.invalid_status_values(_raw(spark, raw_dir).claims)
+
+
+def payment_identity_breaks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return integrity.payment_identity_breaks(_raw(spark, raw_dir).claims)
+
+
+def claims_outside_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return integrity.claims_outside_calendar(_raw(spark, raw_dir).claims)
+
+
+def service_before_enrollment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return integrity.service_before_enrollment(raw.claims, raw.members)
+
+
+def claims_by_inactive_providers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return integrity.claims_by_inactive_providers(raw.claims, raw.providers)
+
+
+def active_members_without_claims(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return integrity.active_members_without_claims(raw.members, raw.claims)
+
+
+def provider_npi_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return integrity.provider_npi_validation(_raw(spark, raw_dir).providers)
+
+
+def member_contact_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return integrity.member_contact_validation(_raw(spark, raw_dir).members)
+
+
+def dedupe_raw_claims(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return integrity.dedupe_raw_claims(_raw(spark, raw_dir).claims)
+
+
+def quarantine_reasons(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every raw claim with the first quarantine rule it breaks (NULL if valid)."""
+    raw = _raw(spark, raw_dir)
+    return integrity.quarantine_reasons(raw.claims, raw.members, raw.providers)
