@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import analytics, integrity, metrics, quality
+from carelake.operators import analytics, distributions, integrity, metrics, quality, timelines
 from carelake.operators.warehouse import Warehouse
 
 
@@ -259,3 +259,53 @@ def quarantine_reasons(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every raw claim with the first quarantine rule it breaks (NULL if valid)."""
     raw = _raw(spark, raw_dir)
     return integrity.quarantine_reasons(raw.claims, raw.members, raw.providers)
+
+
+# timelines
+def member_claim_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return timelines.member_claim_gaps(_raw(spark, raw_dir).claims)
+
+
+def repeat_visits_30d(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return timelines.repeat_visits_30d(_raw(spark, raw_dir).claims)
+
+
+def member_monthly_running_paid(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return timelines.member_monthly_running_paid(_raw(spark, raw_dir).claims)
+
+
+def provider_rolling_30d_billed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return timelines.provider_rolling_30d_billed(_raw(spark, raw_dir).claims)
+
+
+def first_claim_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return timelines.first_claim_cohorts(_raw(spark, raw_dir).claims)
+
+
+def member_plan_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return timelines.member_plan_history(_raw(spark, raw_dir).members)
+
+
+# distributions
+def exact_paid_percentiles_by_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return distributions.exact_paid_percentiles_by_plan(_wh(spark, raw_dir).claim_rows)
+
+
+def billing_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return distributions.billing_outliers(_raw(spark, raw_dir).claims)
+
+
+def approx_paid_quantiles_by_procedure(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return distributions.approx_paid_quantiles_by_procedure(_raw(spark, raw_dir).claims)
+
+
+def approx_distinct_members_per_provider(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return distributions.approx_distinct_members_per_provider(_raw(spark, raw_dir).claims)
+
+
+def approx_heavy_providers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return distributions.approx_heavy_providers(_raw(spark, raw_dir).claims)
+
+
+def stratified_claim_sample(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return distributions.stratified_claim_sample(_raw(spark, raw_dir).claims)
