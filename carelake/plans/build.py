@@ -174,3 +174,39 @@ def daily_refresh_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The daily refresh with check failures recorded but not raised: the
     table counts of one complete run."""
     return daily_refresh(spark, landing_dir, enforce=False)
+
+
+# Reference SQL (DuckDB): the row counts these jobs report.
+def _count_sql() -> dict[str, str]:
+    from carelake.operators.warehouse_sql import WAREHOUSE_SQL_CTES
+
+    raw = ["raw_providers", "raw_members", "raw_procedures", "raw_diagnoses", "raw_claims"]
+    raw_counts = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in raw)
+    views = "\nUNION ALL\n".join(
+        f"SELECT 'stg_{t[4:]}' AS view_name, count(*) AS row_count FROM {t}" for t in raw
+    )
+    marts = WAREHOUSE_SQL_CTES + """
+SELECT 'dim_providers' AS model_name, count(*) AS row_count FROM raw_providers
+UNION ALL SELECT 'dim_members', count(*) FROM raw_members
+UNION ALL SELECT 'dim_procedures', count(*) FROM raw_procedures
+UNION ALL SELECT 'dim_diagnoses', count(*) FROM raw_diagnoses
+UNION ALL SELECT 'dim_dates', count(*) FROM calendar
+UNION ALL SELECT 'fact_claims', count(*) FROM fact_rows
+UNION ALL SELECT 'fact_claim_procedures', count(*) FROM claim_procedure_rows"""
+    refresh = marts.replace("AS model_name", "AS table_name").replace(
+        "\nSELECT 'dim_providers'", "\n" + raw_counts + "\nUNION ALL\nSELECT 'dim_providers'", 1
+    )
+    return {
+        "raw_table_census": raw_counts,
+        "ingest_raw_tables": raw_counts.replace("AS row_count", "AS rows_loaded"),
+        "build_staging_layer": views,
+        "build_marts": marts,
+        "daily_refresh": refresh,
+        "landing_csv_roundtrip": "\nUNION ALL\n".join(
+            f"SELECT '{t}' AS table_name, count(*) AS rows_written, count(*) AS rows_read, "
+            f"CAST(0 AS BIGINT) AS rows_differing FROM {t}" for t in raw
+        ),
+    }
+
+
+JOB_COUNT_SQL: dict[str, str] = _count_sql()
