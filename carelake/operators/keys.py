@@ -101,3 +101,9 @@ def dim_dates(
         )
         .orderBy("date")
     )
+
+
+# Reference SQL (DuckDB): claim keys as a plain row number over all claims.
+CLAIM_SURROGATE_KEYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY claim_id NULLS LAST) AS BIGINT) AS claim_key, claim_id
+FROM raw_claims"""

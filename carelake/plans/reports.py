@@ -309,3 +309,24 @@ def approx_heavy_providers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def stratified_claim_sample(spark: SparkSession, raw_dir: str) -> DataFrame:
     return distributions.stratified_claim_sample(_raw(spark, raw_dir).claims)
+
+
+# keys and the provider network
+def claim_surrogate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every raw claim row numbered 1..N in claim_id byte order, NULLs last."""
+    from carelake.operators.keys import with_surrogate_key
+
+    claims = _raw(spark, raw_dir).claims.select("claim_id")
+    return with_surrogate_key(claims, ["claim_id"], "claim_key")
+
+
+def shared_member_provider_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from carelake.operators import network
+
+    return network.shared_member_provider_components(_raw(spark, raw_dir).claims)
+
+
+def provider_network_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from carelake.operators import network
+
+    return network.provider_network_rank(_raw(spark, raw_dir).claims)
