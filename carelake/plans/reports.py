@@ -330,3 +330,24 @@ def provider_network_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
     from carelake.operators import network
 
     return network.provider_network_rank(_raw(spark, raw_dir).claims)
+
+
+# models
+def denial_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from carelake.operators import models
+
+    raw = _raw(spark, raw_dir)
+    return models.denial_risk_model(raw.claims, raw.providers)
+
+
+def expected_payment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from carelake.operators import models
+
+    return models.expected_payment_model(_raw(spark, raw_dir).claims)
+
+
+def member_utilization_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from carelake.operators import models
+
+    raw = _raw(spark, raw_dir)
+    return models.member_utilization_clusters(raw.members, raw.claims, raw.procedures)
