@@ -9,6 +9,7 @@ calendar from 2020-01-01 to 2026-12-31.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import analytics, distributions, integrity, metrics, quality, timelines
 from carelake.operators.warehouse import Warehouse
@@ -351,3 +352,24 @@ def member_utilization_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     raw = _raw(spark, raw_dir)
     return models.member_utilization_clusters(raw.members, raw.claims, raw.procedures)
+
+
+# synthetic data
+def generate_synthetic_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Generate the five raw tables at the sizes of a raw folder's tables and
+    summarise them: rows and distinct ids per generated table."""
+    from carelake.sources.synthetic import generate_raw_tables
+    from carelake.sources.schemas import RAW_KEYS
+
+    raw = _raw(spark, raw_dir).as_dict()
+    sizes = {name: df.count() for name, df in raw.items()}
+    tables = generate_raw_tables(spark, sizes)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(RAW_KEYS[name]).alias("distinct_ids"))
+        .select(F.lit(name).alias("table_name"), "row_count", "distinct_ids")
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
