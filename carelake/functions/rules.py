@@ -42,33 +42,33 @@ def micro_units(c: Column | str) -> Column:
     return F.round(F.round(col_of(c), 6) * F.lit(1e6)).try_cast("long")
 
 
-_MICRO_LIMIT = 10**11  # $100,000 in micro-units: below it the 64-bit path is exact
+# Largest micro-unit amount (about $460M) for which 2 * |allowed| * 10**4 still fits a long.
+_MICRO_LIMIT = 460_000_000_000_000
 
 
 def is_small_micros(a: Column, b: Column) -> Column:
     return (F.abs(a) <= F.lit(_MICRO_LIMIT)) & (F.abs(b) <= F.lit(_MICRO_LIMIT))
 
 
-def approval_rate_small(a: Column, b: Column) -> Column:
-    """allowed / billed * 100 rounded half up to 2 places from micro-units, on
-    the exact 64-bit path: the numerator stays below 2**53, so dividing the
-    two multiples is exact.  NULL unless both amounts are within $100,000 and
-    billed is positive."""
-    num = F.abs(a) * F.lit(20_000) + b
-    den = b * F.lit(2)
-    q = ((num - F.pmod(num, den)) / den).cast("long")
-    q = F.when(a < 0, -q).otherwise(q)
+def approval_rate_small(allowed_micros: str, billed_micros: str) -> Column:
+    """allowed / billed * 100 rounded half up to 2 places, exactly, from two
+    named long columns of micro-units: the rate in hundredths is
+    (2 * |a| * 10**4 + b) div (2 * b), with a's sign.  NULL unless both
+    amounts are within about $460M and billed is positive."""
+    a, b = allowed_micros, billed_micros
+    q = F.expr(f"(2 * abs({a}) * 10000 + {b}) div (2 * {b})")
+    q = F.when(F.col(a) < 0, -q).otherwise(q)
     rate = (q.cast(T.DecimalType(18, 0)) * F.lit(Decimal("0.01"))).cast(MONEY)
-    return F.when(is_small_micros(a, b) & (b > 0), rate)
+    return F.when(is_small_micros(F.col(a), F.col(b)) & (F.col(b) > 0), rate)
 
 
 def approval_rate_large(allowed: Column | str, billed: Column | str) -> Column:
-    """The same rate in exact decimal(38,0) arithmetic, for any magnitude;
+    """The rate for amounts beyond the long range of ``approval_rate_small``:
+    decimal division of the 6-decimal amounts, rounded half up to 2 places.
     NULL unless billed rounds to a positive number of micro-units."""
-    a = to_micros(allowed) * F.lit(1_000_000)
-    b = to_micros(billed) * F.lit(1_000_000)
-    q = half_up_div(a * F.lit(10_000), b)
-    return F.when(b > 0, (q * F.lit(Decimal("0.01"))).cast(MONEY))
+    a = to_micros(allowed)
+    b = to_micros(billed)
+    return F.when(b > 0, F.round(a * F.lit(100) / b, 2).cast(MONEY))
 
 
 def approval_rate_pct(allowed: Column | str, billed: Column | str) -> Column:
@@ -76,22 +76,34 @@ def approval_rate_pct(allowed: Column | str, billed: Column | str) -> Column:
     places, from the raw amounts rounded half up to 6 decimals (not the cent
     values).  0 when billed is 0, negative or NULL; NULL when allowed is NULL.
 
-    Staging evaluates the two paths in separate projections to keep each
-    generated method small; this single expression is the same rule.
+    The exact path needs the micro-unit amounts as named columns, so this
+    expression is for frames that carry ``_allowed_micros`` and
+    ``_billed_micros`` (see ``with_micro_units``).
     """
-    a, b = micro_units(allowed), micro_units(billed)
+    a, b = F.col("_allowed_micros"), F.col("_billed_micros")
     large = F.when(~is_small_micros(a, b) | a.isNull() | b.isNull(), approval_rate_large(allowed, billed))
-    return approval_rate_combine(approval_rate_small(a, b), large, billed)
+    return approval_rate_combine(approval_rate_small("_allowed_micros", "_billed_micros"), large, billed)
 
 
-def approval_rate_combine(small: Column, large: Column, billed: Column | str) -> Column:
-    return (
-        F.when(col_of(billed) > 0, F.coalesce(small, large))
-        .otherwise(F.lit(Decimal("0.00")))
-        .cast(MONEY)
+def with_micro_units(df, allowed: str = "allowed_amount", billed: str = "billed_amount"):
+    """Add the micro-unit amounts the approval rate reads."""
+    return df.select(
+        "*", micro_units(allowed).alias("_allowed_micros"), micro_units(billed).alias("_billed_micros")
     )
 
 
+def approval_rate_combine(small: Column, large: Column, billed: Column | str) -> Column:
+    """The rate from whichever path applies; 0 when billed is not positive.
+
+    ``large`` is read twice on purpose: Catalyst then keeps the projection that
+    computes it apart from this one instead of inlining the bulky decimal code
+    into the hot projection, whose generated method would grow past the size
+    the JIT compiles.
+    """
+    rate = F.when(large.isNotNull(), large).otherwise(small)
+    return F.when(col_of(billed) > 0, rate).otherwise(F.lit(Decimal("0.00"))).cast(MONEY)
+
+
 def full_name(first: Column | str, last: Column | str) -> Column:
     """First and last name joined by one space; NULL if either is NULL."""
     return F.concat(col_of(first), F.lit(" "), col_of(last))

@@ -125,7 +125,9 @@ def stg_claims(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
         rules.status_is("claim_status", "Paid").alias("is_paid"),
         rules.status_is("claim_status", "Denied").alias("is_denied"),
         rules.approval_rate_combine(
-            rules.approval_rate_small(a, b), F.col("_approval_large"), "billed_amount"
+            rules.approval_rate_small("_allowed_micros", "_billed_micros"),
+            F.col("_approval_large"),
+            "billed_amount",
         ).alias("approval_rate_pct"),
         _loaded(loaded_at),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carelake.functions import rules
 from carelake.operators import dims, facts, staging
 from carelake.operators.keys import dim_dates
-from carelake.session import run_timestamp
+from carelake.session import run_timestamp, work_dir
 from carelake.sources.raw import RawTables
 from carelake.sources.schemas import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
 
@@ -66,22 +66,35 @@ class Warehouse:
     def stg_claims(self) -> DataFrame:
         return staging.stg_claims(self.raw.claims, self.loaded_at)
 
+    @cached_property
+    def staged_claims(self) -> DataFrame:
+        """Staged claims written once to the shared folder.
+
+        The keyed models read staged claims many times (four rollups, the
+        range-sort sampling and writing passes of each key, two facts); a
+        stored copy turns each of those into a pruned Parquet scan instead of
+        a recomputation of the staging projection, and cuts the lineage.
+        """
+        path = work_dir(self.spark, "staged-claims")
+        self.stg_claims.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     # dimensions
     @cached_property
     def dim_providers(self) -> DataFrame:
-        return dims.dim_providers(self.stg_providers, self.stg_claims)
+        return dims.dim_providers(self.stg_providers, self.staged_claims)
 
     @cached_property
     def dim_members(self) -> DataFrame:
-        return dims.dim_members(self.stg_members, self.stg_claims)
+        return dims.dim_members(self.stg_members, self.staged_claims)
 
     @cached_property
     def dim_procedures(self) -> DataFrame:
-        return dims.dim_procedures(self.stg_procedures, self.stg_claims)
+        return dims.dim_procedures(self.stg_procedures, self.staged_claims)
 
     @cached_property
     def dim_diagnoses(self) -> DataFrame:
-        return dims.dim_diagnoses(self.stg_diagnoses, self.stg_claims)
+        return dims.dim_diagnoses(self.stg_diagnoses, self.staged_claims)
 
     @cached_property
     def dim_dates(self) -> DataFrame:
@@ -104,14 +117,14 @@ class Warehouse:
     @cached_property
     def fact_claims(self) -> DataFrame:
         return facts.fact_claims(
-            self.stg_claims, self.dim_members, self.dim_providers,
+            self.staged_claims, self.dim_members, self.dim_providers,
             self.dim_procedures, self.dim_diagnoses, self.dim_dates,
         )
 
     @cached_property
     def fact_claim_procedures(self) -> DataFrame:
         return facts.fact_claim_procedures(
-            self.stg_claims, self.fact_claims, self.dim_members,
+            self.staged_claims, self.fact_claims, self.dim_members,
             self.dim_providers, self.dim_procedures, self.dim_dates,
         )
 

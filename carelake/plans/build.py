@@ -102,11 +102,11 @@ def build_marts(
     for name in MART_ORDER[:5]:
         keep(name, getattr(wh, name))
     fact = keep("fact_claims", facts.fact_claims(
-        wh.stg_claims, stored["dim_members"], stored["dim_providers"],
+        wh.staged_claims, stored["dim_members"], stored["dim_providers"],
         stored["dim_procedures"], stored["dim_diagnoses"], stored["dim_dates"],
     ))
     keep("fact_claim_procedures", facts.fact_claim_procedures(
-        wh.stg_claims, fact, stored["dim_members"], stored["dim_providers"],
+        wh.staged_claims, fact, stored["dim_members"], stored["dim_providers"],
         stored["dim_procedures"], stored["dim_dates"],
     ))
     tables = raw.as_dict()

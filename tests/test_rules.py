@@ -48,10 +48,12 @@ def test_status_flags_are_exact(spark):
         (1.0, 8.0, Decimal("12.50")),
         (-1.0, 8.0, Decimal("-12.50")),
         (12345678.9, 98765432.1, Decimal("12.50")),
+        (4e9, 6e9, Decimal("66.67")),
+        (1.0, 3e9, Decimal("0.00")),
     ],
 )
 def test_approval_rate(spark, allowed, billed, expected):
-    df = spark.createDataFrame([(allowed, billed)], "a double, b double")
+    df = rules.with_micro_units(spark.createDataFrame([(allowed, billed)], "a double, b double"), "a", "b")
     assert col_values(df, rules.approval_rate_pct("a", "b")) == [expected]
     staged = staging.stg_claims(
         spark.createDataFrame(
