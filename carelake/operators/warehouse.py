@@ -128,42 +128,45 @@ class Warehouse:
             self.dim_providers, self.dim_procedures, self.dim_dates,
         )
 
-    @cached_property
-    def claim_rows(self) -> DataFrame:
+    def claim_rows(self, procedure: bool = False, calendar: bool = False) -> DataFrame:
         """The rows of fact_claims, without surrogate keys, carrying the
-        attributes reports group by: member plan, provider state, city and
-        specialty, procedure code, category and cost, and calendar fields.
+        attributes reports group by: member plan and provider state, city and
+        specialty; with ``procedure``, the procedure's code, category and
+        cost; with ``calendar``, the date key, year, month and weekend flag.
 
         A claim appears once per matching member row times matching provider
-        row, exactly as in fact_claims (procedure and diagnosis ids are unique
-        in their catalogues).  Reports read this instead of the keyed fact so
-        they skip the global numbering the keys need.
+        row, exactly as in fact_claims.  Procedure ids and calendar days are
+        unique, so those joins never change the rows and are added only when
+        a report reads their columns.  Reports read this instead of the keyed
+        fact, so they skip the global numbering the keys need.
         """
         members = self.stg_members.select("member_id", "plan_type")
         providers = self.stg_providers.select(
             "provider_id",
-            F.lit(True).alias("_provider_found"),
             F.col("state").alias("provider_state"),
             F.col("city").alias("provider_city"),
             F.col("specialty").alias("provider_specialty"),
         )
-        procedures = self.stg_procedures.select(
-            "procedure_id", "cpt_code", F.col("category").alias("procedure_category"),
-            "standard_cost",
-        )
-        calendar = F.broadcast(
-            self.dim_dates.select(
-                F.col("date").alias("service_date"),
-                F.col("date_key").alias("service_date_key"),
-                F.col("year").alias("service_year"),
-                F.col("month").alias("service_month"),
-                "is_weekend",
-            )
-        )
-        return (
+        rows = (
             self.stg_claims.join(members, "member_id", "left")
             .join(providers, "provider_id", "left")
-            .join(procedures, "procedure_id", "left")
-            .join(calendar, "service_date", "left")
             .withColumn("submission_speed", rules.submission_speed("days_to_submit"))
         )
+        if procedure:
+            procedures = self.stg_procedures.select(
+                "procedure_id", "cpt_code", F.col("category").alias("procedure_category"),
+                "standard_cost",
+            )
+            rows = rows.join(procedures, "procedure_id", "left")
+        if calendar:
+            days = F.broadcast(
+                self.dim_dates.select(
+                    F.col("date").alias("service_date"),
+                    F.col("date_key").alias("service_date_key"),
+                    F.col("year").alias("service_year"),
+                    F.col("month").alias("service_month"),
+                    "is_weekend",
+                )
+            )
+            rows = rows.join(days, "service_date", "left")
+        return rows

@@ -96,7 +96,7 @@ def member_utilization(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def claim_status_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.claim_status_distribution(_wh(spark, raw_dir).claim_rows)
+    return analytics.claim_status_distribution(_wh(spark, raw_dir).claim_rows())
 
 
 def provider_tier_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -108,37 +108,37 @@ def plan_type_cost_share(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def procedure_cost_analysis(spark: SparkSession, raw_dir: str) -> DataFrame:
-    rows = analytics.claim_procedure_rows(_wh(spark, raw_dir).claim_rows)
+    rows = analytics.claim_procedure_rows(_wh(spark, raw_dir).claim_rows(procedure=True))
     return analytics.procedure_cost_analysis(rows)
 
 
 def specialty_category_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
-    rows = analytics.claim_procedure_rows(_wh(spark, raw_dir).claim_rows)
+    rows = analytics.claim_procedure_rows(_wh(spark, raw_dir).claim_rows(procedure=True))
     return analytics.specialty_category_pivot(rows)
 
 
 def approval_rate_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.approval_rate_trend(_wh(spark, raw_dir).claim_rows)
+    return analytics.approval_rate_trend(_wh(spark, raw_dir).claim_rows(calendar=True))
 
 
 def care_by_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.care_by_geography(_wh(spark, raw_dir).claim_rows)
+    return analytics.care_by_geography(_wh(spark, raw_dir).claim_rows())
 
 
 def submission_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.submission_performance(_wh(spark, raw_dir).claim_rows)
+    return analytics.submission_performance(_wh(spark, raw_dir).claim_rows())
 
 
 def denial_analysis(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.denial_analysis(_wh(spark, raw_dir).claim_rows)
+    return analytics.denial_analysis(_wh(spark, raw_dir).claim_rows())
 
 
 def paid_rollup_state_city(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.paid_rollup_state_city(_wh(spark, raw_dir).claim_rows)
+    return analytics.paid_rollup_state_city(_wh(spark, raw_dir).claim_rows())
 
 
 def weekend_service_share(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.weekend_service_share(_wh(spark, raw_dir).claim_rows)
+    return analytics.weekend_service_share(_wh(spark, raw_dir).claim_rows(calendar=True))
 
 
 def top_diagnoses_by_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -289,7 +289,7 @@ def member_plan_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # distributions
 def exact_paid_percentiles_by_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return distributions.exact_paid_percentiles_by_plan(_wh(spark, raw_dir).claim_rows)
+    return distributions.exact_paid_percentiles_by_plan(_wh(spark, raw_dir).claim_rows())
 
 
 def billing_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
