@@ -22,6 +22,20 @@ from carelake.sources.raw import RawTables
 from carelake.sources.schemas import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan has fewer splits than cores.
+
+    A claims table stored as a few large files scans in a few tasks, and the
+    staging projection (rounding, exact rates) would then run on a few cores.
+    At cluster scale the input has far more splits than cores and this is a
+    no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Warehouse:
     def __init__(
         self,
@@ -64,7 +78,7 @@ class Warehouse:
 
     @cached_property
     def stg_claims(self) -> DataFrame:
-        return staging.stg_claims(self.raw.claims, self.loaded_at)
+        return staging.stg_claims(spread(self.raw.claims), self.loaded_at)
 
     @cached_property
     def staged_claims(self) -> DataFrame:
