@@ -370,7 +370,82 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY category
 SELECT specialty, provider_id, provider_name, total_paid, paid_rank
 FROM (SELECT *, CAST(rank() OVER (PARTITION BY specialty ORDER BY total_paid DESC) AS INTEGER)
         AS paid_rank FROM provider_rows) WHERE paid_rank <= 3"""
+    q["provider_denial_trend"] = f"""
+SELECT CAST(date_trunc('month', service_date) AS DATE) AS service_month, provider_specialty AS specialty,
+       submission_speed, count(*) AS claims, count(*) FILTER (WHERE is_denied) AS denied_claims,
+       {pct('count(*) FILTER (WHERE is_denied)', 'count(*)')} AS denial_rate_pct
+FROM fact_rows WHERE service_date IS NOT NULL GROUP BY 1, 2, 3"""
+    q["member_cost_concentration"] = f"""
+, totals AS (SELECT member_id, sum(paid_amount) AS total_paid FROM stg_claims
+             WHERE member_id IS NOT NULL GROUP BY member_id),
+ranked AS (SELECT total_paid, row_number() OVER (ORDER BY total_paid DESC) AS r,
+                  count(*) OVER () AS n FROM totals),
+cuts AS (SELECT p AS top_percent, CAST(ceil(p * (SELECT count(*) FROM totals) / 100.0) AS BIGINT) AS top_members
+         FROM (VALUES (1), (5), (10)) v(p))
+SELECT c.top_percent, c.top_members,
+       coalesce((SELECT sum(total_paid) FROM ranked WHERE r <= c.top_members), 0) AS top_paid,
+       (SELECT sum(total_paid) FROM totals) AS total_paid,
+       {pct_money('coalesce((SELECT sum(total_paid) FROM ranked WHERE r <= c.top_members), 0)', '(SELECT sum(total_paid) FROM totals)')} AS share_pct
+FROM cuts c"""
     return {k: _report_sql(v) for k, v in q.items()}
 
 
 REPORT_SQL: dict[str, str] = _sql()
+
+
+def provider_denial_trend(fact_rows: DataFrame) -> DataFrame:
+    """Monthly denial rate per provider specialty and filing-speed band.
+
+    Tracks payer behaviour over time: rows are fact rows with a service date,
+    grouped by service month, the provider's staged specialty (NULL when the
+    provider is unknown) and the submission speed band of the claim.
+    """
+    denied = F.count_if(F.col("is_denied"))
+    return (
+        fact_rows.where(F.col("service_date").isNotNull())
+        .groupBy(
+            F.trunc("service_date", "month").alias("service_month"),
+            F.col("provider_specialty").alias("specialty"),
+            "submission_speed",
+        )
+        .agg(_rows().alias("claims"), denied.alias("denied_claims"), pct(denied, _rows()).alias("denial_rate_pct"))
+    )
+
+
+def member_cost_concentration(member_totals: DataFrame, shares: tuple[int, ...] = (1, 5, 10)) -> DataFrame:
+    """Share of all paid carried by the top 1, 5 and 10 percent of members.
+
+    ``member_totals`` has one row per member with ``total_paid``.  Members are
+    ranked 1..N by total paid, highest first, with the cluster-wide gap-free
+    numbering (no single-task window); the top p percent are the first
+    ceil(p * N / 100) ranks.  Ties at the cut do not change the sum.
+    """
+    from carelake.operators.keys import with_surrogate_key
+
+    ranked = with_surrogate_key(
+        member_totals.select("member_id", "total_paid", (-F.col("total_paid")).alias("_neg_paid")),
+        ["_neg_paid"],
+        "paid_rank",
+    )
+    n = ranked.count()  # one number reaches the driver
+    aggs = [F.sum("total_paid").cast(TOTAL).alias("total_paid")]
+    cuts = {p: -(-p * n // 100) for p in shares}  # ceil(p * n / 100)
+    for p, cut in cuts.items():
+        aggs.append(F.sum(F.when(F.col("paid_rank") <= cut, F.col("total_paid"))).alias(f"_top{p}"))
+    summary = ranked.agg(*aggs)
+    return summary.select(
+        F.explode(
+            F.array(*[
+                F.struct(
+                    F.lit(p).alias("top_percent"),
+                    F.lit(cut).cast("long").alias("top_members"),
+                    F.coalesce(F.col(f"_top{p}"), F.lit(0)).cast(TOTAL).alias("top_paid"),
+                )
+                for p, cut in cuts.items()
+            ])
+        ).alias("s"),
+        "total_paid",
+    ).select(
+        "s.top_percent", "s.top_members", "s.top_paid", "total_paid",
+        pct_money(F.col("s.top_paid"), F.col("total_paid")).alias("share_pct"),
+    )

@@ -113,8 +113,12 @@ def approx_paid_quantiles_by_procedure(claims: DataFrame, accuracy: int = 10_000
     )
 
 
-def approx_distinct_members_per_provider(claims: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct members per provider."""
+def approx_distinct_members_per_provider(claims: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct members per provider.
+
+    At rsd 0.02 each provider's sketch holds 4096 registers (a few KB, fixed),
+    and a 10 % error is about six standard deviations.
+    """
     return (
         claims.where(F.col("provider_id").isNotNull() & F.col("member_id").isNotNull())
         .groupBy("provider_id")

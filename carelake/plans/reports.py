@@ -373,3 +373,17 @@ def generate_synthetic_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# further claims reports
+def provider_denial_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.provider_denial_trend(_wh(spark, raw_dir).claim_rows())
+
+
+def member_cost_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of paid carried by the top 1, 5 and 10 percent of members with claims."""
+    totals = (
+        _wh(spark, raw_dir).stg_claims.where(F.col("member_id").isNotNull())
+        .groupBy("member_id").agg(F.sum("paid_amount").alias("total_paid"))
+    )
+    return analytics.member_cost_concentration(totals)
