@@ -1,12 +1,12 @@
 """Distribution reports: exact percentiles and medians, approximate quantiles,
 approximate distinct counts, heavy hitters and stratified samples.
 
-Exact order statistics are computed from value counts, not from raw rows: rows
-are first aggregated to (group, value, count) with map-side partial
-aggregation, and a cumulative count over each group's distinct values picks
-the value at a rank.  A group's window therefore holds its distinct cent
-amounts, which are bounded by the range of money values, not by the number of
-claims.  Approximate reports use Spark's fixed-size sketches (HyperLogLog++
+Exact order statistics are computed from counts, never by sorting a group's
+rows: values are counted per whole-dollar bucket with map-side partial
+aggregation, a cumulative count over the buckets finds the bucket holding the
+wanted rank, and only that bucket's values are counted exactly.  A window
+therefore holds a group's distinct dollar buckets or one bucket's distinct
+cents, bounded by the range of money values, not by the number of claims.  Approximate reports use Spark's fixed-size sketches (HyperLogLog++
 and the Greenwald-Khanna quantile summary), whose per-group state does not
 grow with the data.
 """
@@ -21,36 +21,73 @@ from carelake.functions.money import MONEY, to_cents
 from carelake.sources.schemas import VALID_STATUSES
 
 
-def _cumulative(values: DataFrame, group: str, value: str) -> DataFrame:
-    """(group, value, n, cum, total): value counts with cumulative counts per group."""
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(group)
-    return counts.select(
-        group, value, "_n",
-        F.sum("_n").over(ordered).alias("_cum"),
-        F.sum("_n").over(whole).alias("_total"),
-    )
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner equi-join on ``keys`` where NULL matches NULL (a NULL group is a group)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
 
 
-def _value_at_rank(rank: Column, value: str) -> Column:
-    """Aggregate over cumulative counts: the smallest value whose cumulative count reaches ``rank``."""
-    return F.min(F.when(F.col("_cum") >= rank, F.col(value)))
+def values_at_ranks(values: DataFrame, group: str, value: str, targets: DataFrame) -> DataFrame:
+    """The ``rank``-th smallest ``value`` of each group, exactly, for each target.
+
+    ``values`` has (group, value) rows with non-NULL values; ``targets`` has
+    (group, tag, rank) rows, ranks counted from 1.  Returns (group, tag, value).
+
+    Two passes keep every window small whatever a group's size.  First, values
+    are counted per whole-unit bucket (floor of the value) with map-side
+    partial aggregation, and a cumulative count over each group's buckets finds
+    the bucket holding each target rank.  Second, only the rows in those target
+    buckets (a handful per group, broadcast) are counted per exact value, and
+    the cumulative count inside the bucket picks the value.  A window holds a
+    group's distinct buckets, or one bucket's distinct values, never its rows.
+    """
+    bucketed = values.select(group, value, F.floor(F.col(value)).cast("long").alias("_bucket"))
+    per_bucket = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_bucket.select(group, "_bucket", (F.sum("_n").over(upto)).alias("_cum"), "_n")
+    hit = (
+        _join_null_safe(targets, cum, [group])
+        .where((F.col("_cum") - F.col("_n") < F.col("rank")) & (F.col("_cum") >= F.col("rank")))
+        .select(group, "tag", "rank", "_bucket", (F.col("_cum") - F.col("_n")).alias("_before"))
+    )
+    inside = (
+        _join_null_safe(bucketed, F.broadcast(hit.select(group, "_bucket").distinct()), [group, "_bucket"])
+        .groupBy(group, "_bucket", value)
+        .agg(F.count(F.lit(1)).alias("_m"))
+    )
+    within = Window.partitionBy(group, "_bucket").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    inside = inside.select(group, "_bucket", value, F.sum("_m").over(within).alias("_cum_in"))
+    return (
+        _join_null_safe(hit, inside, [group, "_bucket"])
+        .where(F.col("_before") + F.col("_cum_in") >= F.col("rank"))
+        .groupBy(group, "tag")
+        .agg(F.min(value).alias(value))
+    )
 
 
 def nearest_rank_percentiles(
     values: DataFrame, group: str, value: str, percents: list[int]
 ) -> DataFrame:
     """Per group: count of non-NULL values and, for each N in ``percents``, the
-    smallest value v with at least N% of the values <= v."""
-    cum = _cumulative(values.where(F.col(value).isNotNull()), group, value)
-    return cum.groupBy(group).agg(
-        F.max("_total").alias("claims"),
-        *[
-            F.min(F.when(F.col("_cum") * 100 >= F.col("_total") * p, F.col(value))).alias(f"p{p}")
+    smallest value v with at least N% of the values <= v (rank ceil(N * n / 100))."""
+    present = values.where(F.col(value).isNotNull()).select(group, value)
+    counts = present.groupBy(group).agg(F.count(F.lit(1)).alias("claims"))
+    targets = counts.select(
+        group,
+        F.explode(F.array(*[
+            F.struct(F.lit(f"p{p}").alias("tag"), F.ceil(F.col("claims") * p / F.lit(100)).cast("long").alias("rank"))
             for p in percents
-        ],
-    )
+        ])).alias("_t"),
+    ).select(group, "_t.tag", "_t.rank")
+    picked = values_at_ranks(present, group, value, targets)
+    wide = picked.groupBy(group).pivot("tag", [f"p{p}" for p in percents]).agg(F.first(value))
+    return _join_null_safe(counts, wide, [group])
 
 
 def exact_paid_percentiles_by_plan(fact_rows: DataFrame) -> DataFrame:
@@ -68,14 +105,19 @@ def procedure_medians(claims: DataFrame) -> DataFrame:
     values = claims.select(
         "procedure_id", to_cents("billed_amount").alias("billed_amount")
     ).where(F.col("procedure_id").isNotNull() & F.col("billed_amount").isNotNull())
-    cum = _cumulative(values, "procedure_id", "billed_amount")
-    lo = F.floor((F.col("_total") + 1) / 2)
-    hi = F.floor(F.col("_total") / 2) + 1
-    med = cum.groupBy("procedure_id").agg(
-        _value_at_rank(lo, "billed_amount").alias("_lo"),
-        _value_at_rank(hi, "billed_amount").alias("_hi"),
-        F.max("_total").alias("_total"),
-    )
+    counts = values.groupBy("procedure_id").agg(F.count(F.lit(1)).alias("_total"))
+    targets = counts.select(
+        "procedure_id",
+        F.explode(F.array(
+            F.struct(F.lit("lo").alias("tag"), F.floor((F.col("_total") + 1) / 2).cast("long").alias("rank")),
+            F.struct(F.lit("hi").alias("tag"), (F.floor(F.col("_total") / 2) + 1).cast("long").alias("rank")),
+        )).alias("_t"),
+    ).select("procedure_id", "_t.tag", "_t.rank")
+    picked = values_at_ranks(values, "procedure_id", "billed_amount", targets)
+    med = picked.groupBy("procedure_id").agg(
+        F.max(F.when(F.col("tag") == "lo", F.col("billed_amount"))).alias("_lo"),
+        F.max(F.when(F.col("tag") == "hi", F.col("billed_amount"))).alias("_hi"),
+    ).join(counts, "procedure_id")
     middle = F.when(F.col("_total") % 2 == 1, F.col("_lo")).otherwise(
         (F.col("_lo") + F.col("_hi")) / F.lit(2)
     )
