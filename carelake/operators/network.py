@@ -131,3 +131,19 @@ def provider_network_rank(
         if delta is not None and delta < tolerance * base:
             break
     return ranks.select("provider_id", F.col("rank").alias("network_rank"))
+
+
+# Reference SQL (DuckDB): components by recursive reachability over provider
+# pairs.  Fine as a small-data oracle; the Spark job never forms the pairs.
+SHARED_MEMBER_PROVIDER_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT member_id, provider_id FROM raw_claims
+  WHERE member_id IS NOT NULL AND provider_id IS NOT NULL),
+pairs AS (SELECT DISTINCT a.provider_id AS src, b.provider_id AS dst FROM e a JOIN e b USING (member_id)),
+nodes AS (SELECT DISTINCT provider_id FROM raw_claims WHERE provider_id IS NOT NULL),
+reach(src, dst) AS (
+  SELECT provider_id, provider_id FROM nodes
+  UNION
+  SELECT r.src, p.dst FROM reach r JOIN pairs p ON r.dst = p.src),
+comp AS (SELECT src AS provider_id, min(dst) AS component FROM reach GROUP BY src)
+SELECT provider_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp"""

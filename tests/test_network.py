@@ -77,3 +77,9 @@ def test_rank_matches_dense_power_iteration(spark, sf0001):
 
 def test_claim_keys_gap_free_in_byte_order(spark, odd):
     assert_same(reports.claim_surrogate_keys(spark, odd), odd, CLAIM_SURROGATE_KEYS_SQL)
+
+
+def test_components_match_reference_sql(spark, odd):
+    from carelake.operators.network import SHARED_MEMBER_PROVIDER_COMPONENTS_SQL
+
+    assert_same(reports.shared_member_provider_components(spark, odd), odd, SHARED_MEMBER_PROVIDER_COMPONENTS_SQL)
