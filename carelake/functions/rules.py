@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.functions.money import MONEY, col_of, half_up_div, to_micros
+from carelake.functions.money import MONEY, col_of, to_micros
 
 
 def trim_spaces(c: Column | str) -> Column:
