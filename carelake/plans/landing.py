@@ -27,6 +27,23 @@ def read_landing(spark: SparkSession, path: str, fmt: str, table: str) -> DataFr
     return landing.normalize_columns(spark.read.schema(schema).parquet(path))
 
 
+def load_table(
+    spark: SparkSession, path: str, fmt: str, table: str, store: catalog.TableStore, run_id: str
+) -> tuple[str, int]:
+    """Load one landing dataset as a new (uncommitted) version of a raw table.
+
+    Reads with the table's declared schema, writes the version, and checks the
+    stored row count against the landing count.  Returns (version path, rows).
+    """
+    df = read_landing(spark, path, fmt, table)
+    landed = df.count()
+    stored_path = store.write(table, df, run_id)
+    stored = spark.read.parquet(stored_path).count()
+    if stored != landed:
+        raise RuntimeError(f"{table}: {landed} rows landed but {stored} stored")
+    return stored_path, stored
+
+
 def ingest_raw_tables(spark: SparkSession, landing_dir: str, raw_layer: str | None = None) -> DataFrame:
     """Load the five landing datasets into the raw layer and report rows loaded.
 
@@ -43,12 +60,7 @@ def ingest_raw_tables(spark: SparkSession, landing_dir: str, raw_layer: str | No
     entries = []
     for table in RAW_TABLES:
         path, fmt = located[table]
-        df = read_landing(spark, path, fmt, table)
-        landed = df.count()
-        stored_path = store.write(table, df, run_id)
-        stored = spark.read.parquet(stored_path).count()
-        if stored != landed:
-            raise RuntimeError(f"{table}: {landed} rows landed but {stored} stored")
+        stored_path, stored = load_table(spark, path, fmt, table, store, run_id)
         entries.append((table, stored_path, stored))
     store.commit(run_id, entries)
     return spark.createDataFrame([(t, n) for t, _, n in entries], "table_name string, rows_loaded bigint")
