@@ -226,7 +226,7 @@ def top_within_groups(
     k: int,
     rank_name: str,
     rank_fn=F.row_number,
-    salt_buckets: int = 64,
+    salt_buckets: int | None = None,
     salt_cols: list[str] | None = None,
 ) -> DataFrame:
     """Rows ranked 1..k within each group, computed in two stages.
@@ -236,9 +236,13 @@ def top_within_groups(
     whose rank in the whole group is at most k also has rank at most k in its
     sub-group, so the sub-group top-k rows are the only candidates.  The final
     ranking runs over at most ``k * salt_buckets`` candidates per group.  This
-    holds for ``row_number`` with a total order and for ``rank``.
+    holds for ``row_number`` with a total order and for ``rank``.  By default
+    a group splits into as many sub-groups as the session has shuffle
+    partitions, so a hot group spreads like any other shuffle.
     """
     salt_cols = salt_cols or df.columns
+    if salt_buckets is None:
+        salt_buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salt_buckets))
     local = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
     candidates = (
