@@ -50,9 +50,9 @@ def provider_rows(stg_providers: DataFrame, stg_claims: DataFrame) -> DataFrame:
     )
 
 
-def dim_providers(stg_providers: DataFrame, stg_claims: DataFrame) -> DataFrame:
+def dim_providers(stg_providers: DataFrame, stg_claims: DataFrame, known_rows: int | None = None) -> DataFrame:
     return with_surrogate_key(
-        provider_rows(stg_providers, stg_claims), ["provider_id"], "provider_key"
+        provider_rows(stg_providers, stg_claims), ["provider_id"], "provider_key", known_rows
     )
 
 
@@ -76,8 +76,10 @@ def member_rows(stg_members: DataFrame, stg_claims: DataFrame) -> DataFrame:
     )
 
 
-def dim_members(stg_members: DataFrame, stg_claims: DataFrame) -> DataFrame:
-    return with_surrogate_key(member_rows(stg_members, stg_claims), ["member_id"], "member_key")
+def dim_members(stg_members: DataFrame, stg_claims: DataFrame, known_rows: int | None = None) -> DataFrame:
+    return with_surrogate_key(
+        member_rows(stg_members, stg_claims), ["member_id"], "member_key", known_rows
+    )
 
 
 def procedure_rows(stg_procedures: DataFrame, stg_claims: DataFrame) -> DataFrame:
@@ -94,9 +96,9 @@ def procedure_rows(stg_procedures: DataFrame, stg_claims: DataFrame) -> DataFram
     )
 
 
-def dim_procedures(stg_procedures: DataFrame, stg_claims: DataFrame) -> DataFrame:
+def dim_procedures(stg_procedures: DataFrame, stg_claims: DataFrame, known_rows: int | None = None) -> DataFrame:
     return with_surrogate_key(
-        procedure_rows(stg_procedures, stg_claims), ["procedure_id"], "procedure_key"
+        procedure_rows(stg_procedures, stg_claims), ["procedure_id"], "procedure_key", known_rows
     )
 
 
@@ -112,7 +114,7 @@ def diagnosis_rows(stg_diagnoses: DataFrame, stg_claims: DataFrame) -> DataFrame
     )
 
 
-def dim_diagnoses(stg_diagnoses: DataFrame, stg_claims: DataFrame) -> DataFrame:
+def dim_diagnoses(stg_diagnoses: DataFrame, stg_claims: DataFrame, known_rows: int | None = None) -> DataFrame:
     return with_surrogate_key(
-        diagnosis_rows(stg_diagnoses, stg_claims), ["diagnosis_id"], "diagnosis_key"
+        diagnosis_rows(stg_diagnoses, stg_claims), ["diagnosis_id"], "diagnosis_key", known_rows
     )

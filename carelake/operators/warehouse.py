@@ -93,22 +93,23 @@ class Warehouse:
         self.stg_claims.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    # dimensions
+    # dimensions: a dimension has exactly its staged entity's rows, so the raw
+    # table's count (read from Parquet footers) proves its size before numbering
     @cached_property
     def dim_providers(self) -> DataFrame:
-        return dims.dim_providers(self.stg_providers, self.staged_claims)
+        return dims.dim_providers(self.stg_providers, self.staged_claims, self.raw.providers.count())
 
     @cached_property
     def dim_members(self) -> DataFrame:
-        return dims.dim_members(self.stg_members, self.staged_claims)
+        return dims.dim_members(self.stg_members, self.staged_claims, self.raw.members.count())
 
     @cached_property
     def dim_procedures(self) -> DataFrame:
-        return dims.dim_procedures(self.stg_procedures, self.staged_claims)
+        return dims.dim_procedures(self.stg_procedures, self.staged_claims, self.raw.procedures.count())
 
     @cached_property
     def dim_diagnoses(self) -> DataFrame:
-        return dims.dim_diagnoses(self.stg_diagnoses, self.staged_claims)
+        return dims.dim_diagnoses(self.stg_diagnoses, self.staged_claims, self.raw.diagnoses.count())
 
     @cached_property
     def dim_dates(self) -> DataFrame:

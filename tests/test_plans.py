@@ -29,11 +29,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", LAZY_REPORTS)
-def test_plan_is_jvm_only_and_distributed(spark, sf0001, name):
-    plan = _plan(getattr(reports, name)(spark, sf0001))
-    for node in PYTHON_NODES:
-        assert node not in plan, (name, node)
+# Dimensions whose entity table is proven small are numbered in one task by design.
+SMALL_DIMENSIONS = {"dim_providers", "dim_members", "dim_procedures", "dim_diagnoses"}
+
+
+def _assert_single_partition_only_over_aggregates(name, plan):
     lines = [ln.strip(" :+-") for ln in plan.split("\n") if ln.strip()]
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
@@ -43,6 +43,28 @@ def test_plan_is_jvm_only_and_distributed(spark, sf0001, name):
             ) or below.startswith("ObjectHashAggregate(keys=[]"), (name, below)
 
 
+@pytest.mark.parametrize("name", LAZY_REPORTS)
+def test_plan_is_jvm_only_and_distributed(spark, sf0001, name):
+    plan = _plan(getattr(reports, name)(spark, sf0001))
+    for node in PYTHON_NODES:
+        assert node not in plan, (name, node)
+    if name not in SMALL_DIMENSIONS:
+        _assert_single_partition_only_over_aggregates(name, plan)
+
+
+def test_keys_distributed_unless_size_is_proven_small(spark):
+    from pyspark.sql import functions as F
+
+    from carelake.operators.keys import SINGLE_TASK_ROWS, with_surrogate_key
+
+    df = spark.range(5000).select(F.format_string("K%05d", (F.col("id") * 7919) % 5000).alias("k"), "id")
+    big = with_surrogate_key(df, ["k"], "key", known_rows=SINGLE_TASK_ROWS + 1)
+    _assert_single_partition_only_over_aggregates("distributed", _plan(big))
+    small = with_surrogate_key(df, ["k"], "key", known_rows=5000)
+    assert "Window" in _plan(small)
+    assert big.exceptAll(small).count() == 0 and small.exceptAll(big).count() == 0
+
+
 def test_report_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(reports.claims_outside_calendar(spark, sf0001))
     assert "ReadSchema: struct<service_date:date>" in plan
