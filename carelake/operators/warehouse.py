@@ -32,7 +32,8 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # hash of the whole row: deterministic, and even however skewed any one column is
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
     return df
 
 
