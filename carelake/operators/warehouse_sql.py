@@ -115,7 +115,12 @@ fact_rows AS (
          p.specialty AS provider_specialty, d.date_key AS service_date_key,
          d.year AS service_year, d.month AS service_month, d.is_weekend,
          CASE WHEN c.days_to_submit <= 7 THEN 'Fast' WHEN c.days_to_submit <= 14 THEN 'Normal'
-              WHEN c.days_to_submit <= 30 THEN 'Slow' ELSE 'Very Slow' END AS submission_speed
+              WHEN c.days_to_submit <= 30 THEN 'Slow' ELSE 'Very Slow' END AS submission_speed,
+         CAST(c.billed_amount - c.paid_amount AS DECIMAL(19,2)) AS write_off_amount,
+         CASE WHEN c.billed_amount >= 10000 THEN 'High Cost' WHEN c.billed_amount >= 1000 THEN 'Medium Cost'
+              WHEN c.billed_amount >= 100 THEN 'Standard Cost' ELSE 'Low Cost' END AS claim_size,
+         m.member_id IS NOT NULL AS has_member, p.provider_id IS NOT NULL AS has_provider,
+         pr.procedure_id IS NOT NULL AS has_procedure, dx.diagnosis_id IS NOT NULL AS has_diagnosis
   FROM stg_claims c
   LEFT JOIN stg_members m ON c.member_id = m.member_id
   LEFT JOIN stg_providers p ON c.provider_id = p.provider_id
@@ -123,9 +128,10 @@ fact_rows AS (
   LEFT JOIN stg_diagnoses dx ON c.diagnosis_id = dx.diagnosis_id
   LEFT JOIN calendar d ON c.service_date = d.date),
 claim_procedure_rows AS (
-  SELECT c.claim_id, c.billed_amount, pr.cpt_code, pr.category AS procedure_category,
+  SELECT c.claim_id, c.procedure_id, c.billed_amount, c.paid_amount, c.claim_status, c.is_paid,
+         pr.cpt_code, pr.procedure_name, pr.category AS procedure_category,
          pr.standard_cost, p.specialty AS provider_specialty,
-         c.billed_amount - pr.standard_cost AS cost_variance,
+         CAST(c.billed_amount - pr.standard_cost AS DECIMAL(19,2)) AS cost_variance,
          CASE WHEN c.billed_amount > pr.standard_cost * 1.5 THEN 'Above Standard'
               WHEN c.billed_amount < pr.standard_cost * 0.8 THEN 'Below Standard'
               ELSE 'Within Range' END AS cost_variance_category
