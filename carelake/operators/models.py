@@ -29,7 +29,7 @@ from carelake.sources.schemas import PROCEDURE_CATEGORIES, VALID_STATUSES
 SPLIT_DATE = "2026-01-01"
 
 
-def _rate_encoding(train: DataFrame, key: str, label: str, prior: float, strength: float = 20.0) -> DataFrame:
+def _rate_encoding(train: DataFrame, key: str, label: str, prior: float, strength: float = 100.0) -> DataFrame:
     """Smoothed label rate per key: (positives + strength * prior) / (rows + strength)."""
     return train.groupBy(key).agg(
         ((F.sum(label) + F.lit(strength * prior)) / (F.count(F.lit(1)) + F.lit(strength))).alias(f"{key}_rate")
