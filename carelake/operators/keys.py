@@ -11,10 +11,10 @@ rereads the table instead of re-sorting with new boundaries.  Each partition's
 row count then gives its running offset (one small row per partition), and a
 row's key is its partition's offset plus its position.
 
-A row hash is appended to the sort key as a tie breaker, so a key value shared
-by a large share of the rows (a hot id, or NULL) is still spread over many
-range partitions instead of landing in one task.  Ties may be numbered in any
-order, so this changes no result.
+A tie breaker is appended to the sort key, so a key value shared by a large
+share of the rows (a hot id, NULL, or a large group of identical copies) is
+still spread over many range partitions instead of landing in one task.  Ties
+may be numbered in any order, so this changes no result.
 """
 
 from __future__ import annotations
@@ -52,8 +52,13 @@ def with_surrogate_key(
             F.row_number().over(Window.orderBy(*order)).cast("long").alias(name), *cols
         )
     path = work_dir(spark, f"sorted-{name}")
+    # Identical rows share a content hash; mixing in each row's position lets
+    # the range partitioner split even a large group of copies.  The sorted
+    # pass is written once, so its tie order never has to be reproduced.
+    spread_tiebreak = F.xxhash64(F.col("_tiebreak"), F.monotonically_increasing_id()).alias("_tiebreak")
     (
         df.select(*cols, tiebreak)
+        .select(*cols, spread_tiebreak)
         .orderBy(*order)
         .select(*cols, F.monotonically_increasing_id().alias("_mid"))
         .write.parquet(path)

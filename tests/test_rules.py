@@ -135,6 +135,20 @@ def test_surrogate_key_gap_free_with_hot_key(spark):
     assert all(x is None for x in ids[len(non_null):])
 
 
+def test_surrogate_key_with_a_third_identical_copies(spark):
+    n = 30_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("SAME")).otherwise(F.format_string("K%06d", F.col("id"))).alias("k"),
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("v"),
+    ).repartition(5)
+    keyed = with_surrogate_key(df, ["k"], "key")
+    rows = keyed.collect()
+    assert sorted(r.key for r in rows) == list(range(1, n + 1))
+    ordered = [r.k for r in sorted(rows, key=lambda r: r.key)]
+    assert ordered == sorted(ordered)
+    assert keyed.drop("key").exceptAll(df).count() == 0 and df.exceptAll(keyed.drop("key")).count() == 0
+
+
 def test_calendar_row(spark):
     d = dim_dates(spark, "2020-01-01", "2020-01-10").where(F.col("date") == "2020-01-05").first()
     assert (d.date_key, d.day_of_week, d.month_name, d.day_name, d.quarter_name, d.is_weekend) == (
