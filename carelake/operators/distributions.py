@@ -217,3 +217,69 @@ FROM s JOIN m USING (procedure_id) WHERE m.med > 0 AND s.billed_amount > 3 * m.m
 
 
 DISTRIBUTION_SQL: dict[str, str] = _distribution_sql()
+
+
+def provider_peer_outliers(claims: DataFrame, providers: DataFrame, factor: int = 2) -> DataFrame:
+    """Providers billing a procedure at more than ``factor`` times their peers.
+
+    A provider's mean is the exact mean of its staged billed amounts for the
+    procedure (rounded half up to cents).  Peers are the providers of the same
+    staged specialty billing the same procedure; the peer median is the median
+    of their means (mean of the two middle ones for an even count), found with
+    the two-pass order statistics above.  Rows with a peer median above 0 and a
+    provider mean above ``factor`` times it are returned.
+    """
+    from carelake.functions.money import RATE, mean_money
+    from carelake.functions.rules import trim_spaces
+
+    specialty = providers.select("provider_id", trim_spaces("specialty").alias("specialty")).distinct()
+    means = (
+        claims.select("provider_id", "procedure_id", to_cents("billed_amount").alias("billed"))
+        .where(F.col("provider_id").isNotNull() & F.col("procedure_id").isNotNull() & F.col("billed").isNotNull())
+        .groupBy("provider_id", "procedure_id")
+        .agg(mean_money("billed").cast(RATE).alias("provider_mean"))
+        .join(specialty, "provider_id")
+        .withColumn("_peer", F.struct("specialty", "procedure_id"))
+    )
+    counts = means.groupBy("_peer").agg(F.count(F.lit(1)).alias("_total"))
+    targets = counts.select(
+        "_peer",
+        F.explode(F.array(
+            F.struct(F.lit("lo").alias("tag"), F.floor((F.col("_total") + 1) / 2).cast("long").alias("rank")),
+            F.struct(F.lit("hi").alias("tag"), (F.floor(F.col("_total") / 2) + 1).cast("long").alias("rank")),
+        )).alias("_t"),
+    ).select("_peer", "_t.tag", "_t.rank")
+    picked = values_at_ranks(means.select("_peer", "provider_mean"), "_peer", "provider_mean", targets)
+    medians = picked.groupBy("_peer").agg(
+        F.max(F.when(F.col("tag") == "lo", F.col("provider_mean"))).alias("_lo"),
+        F.max(F.when(F.col("tag") == "hi", F.col("provider_mean"))).alias("_hi"),
+    ).select("_peer", ((F.col("_lo") + F.col("_hi")) / F.lit(2)).cast(T.DecimalType(19, 3)).alias("peer_median"))
+    joined = _join_null_safe(means, medians, ["_peer"])
+    return joined.where(
+        (F.col("peer_median") > 0) & (F.col("provider_mean") > F.col("peer_median") * F.lit(factor))
+    ).select(
+        "specialty", "procedure_id", "provider_id", "provider_mean",
+        F.col("peer_median").cast("double").alias("peer_median"),
+        (F.col("provider_mean").cast("double") / F.col("peer_median").cast("double")).alias("ratio"),
+    )
+
+
+# Reference SQL (DuckDB) for the peer comparison.
+def _peer_sql() -> str:
+    from carelake.functions.sql_text import cents, mean_cents
+
+    return f"""
+WITH s AS (SELECT provider_id, procedure_id, {cents('billed_amount')} AS billed FROM raw_claims),
+m AS (SELECT provider_id, procedure_id, {mean_cents('billed')} AS provider_mean FROM s
+      WHERE provider_id IS NOT NULL AND procedure_id IS NOT NULL AND billed IS NOT NULL
+      GROUP BY provider_id, procedure_id),
+sp AS (SELECT DISTINCT provider_id, trim(specialty, ' ') AS specialty FROM raw_providers),
+j AS (SELECT sp.specialty, m.procedure_id, m.provider_id, m.provider_mean FROM m JOIN sp USING (provider_id)),
+med AS (SELECT specialty, procedure_id, median(CAST(provider_mean AS DECIMAL(19,3))) AS peer_median FROM j GROUP BY 1, 2)
+SELECT j.specialty, j.procedure_id, j.provider_id, j.provider_mean, CAST(med.peer_median AS DOUBLE) AS peer_median,
+       CAST(j.provider_mean AS DOUBLE) / CAST(med.peer_median AS DOUBLE) AS ratio
+FROM j JOIN med ON j.specialty IS NOT DISTINCT FROM med.specialty AND j.procedure_id = med.procedure_id
+WHERE med.peer_median > 0 AND j.provider_mean > 2 * med.peer_median"""
+
+
+PROVIDER_PEER_OUTLIERS_SQL = _peer_sql()

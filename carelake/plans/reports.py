@@ -387,3 +387,9 @@ def member_cost_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
         .groupBy("member_id").agg(F.sum("paid_amount").alias("total_paid"))
     )
     return analytics.member_cost_concentration(totals)
+
+
+def provider_peer_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Providers billing a procedure at more than twice their specialty peers' median."""
+    raw = _raw(spark, raw_dir)
+    return distributions.provider_peer_outliers(raw.claims, raw.providers)

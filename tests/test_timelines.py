@@ -75,3 +75,7 @@ def test_stratified_sample_bounds(spark, sf001):
     for s, n in have.items():
         k = got.get(s, 0)
         assert k <= n and abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1, (s, k, n)
+
+
+def test_provider_peer_outliers_odd(spark, odd):
+    assert_same(reports.provider_peer_outliers(spark, odd), odd, distributions.PROVIDER_PEER_OUTLIERS_SQL)
