@@ -3,14 +3,13 @@
 Jobs that cut lineage, keep streaming checkpoints or store intermediate tables
 write under the folder the cluster names in ``spark.checkpoint.dir``.  That
 folder must be visible to every executor, so it is read from the session and
-never invented, except on a ``local`` master (tests, notebooks) where a fresh
-temporary folder is the only sensible default.
+left as it is; only where nothing is set does a folder inside the session's
+warehouse, which all executors share as well, take its place.
 """
 
 from __future__ import annotations
 
 import datetime
-import tempfile
 import uuid
 
 from pyspark.sql import Column, SparkSession
@@ -29,12 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="carelake-checkpoint-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-    )
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
