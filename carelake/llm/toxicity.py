@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelake.llm.words import SPACE, Words, mix, words
 from carelake.session import shared_dir
@@ -138,21 +139,28 @@ def _descend(terms: np.ndarray, held: list, toxic: np.ndarray, share: float, see
     return Model(terms, float(bias), w, v)
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) for every row; NULL and empty texts get the share of toxic rows."""
-    source = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """Add ``score_col`` (0 to 1) to every row; one of that name is replaced.
+
+    NULL and empty texts get the share of toxic rows.  Rows may repeat and need no id.
+    """
+    source = docs.drop(score_col)
+    names = [*source.columns, score_col]
+    at = names.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words(batch.column(1)):
+            scores = [np.zeros(0)]
+            for part in words(batch.column(at)):
                 n = len(part.bounds) - 1
                 place, row = _known(part, model.terms)
                 logit = model.bias + np.bincount(row, model.weights[place], n)
                 for f in model.factors.T:
                     logit += 0.5 * (np.bincount(row, f[place], n) ** 2 - np.bincount(row, f[place] ** 2, n))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, n), pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))], names=["doc_id", "score"])
+                scores.append(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))], names=names)
 
-    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, score double")
+    return source.mapInArrow(run, T.StructType([*source.schema.fields, T.StructField(score_col, T.DoubleType())]))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -170,5 +178,5 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document of a folder, learning from its ``labels``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    scored = score(docs, fit_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    scored = score(docs.select("doc_id", "text"), fit_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet")))
     return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

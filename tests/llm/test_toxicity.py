@@ -33,7 +33,7 @@ def test_odd_rows(spark):
     rows = [("a", None, 1, 0), ("b", "", 2, 1), ("c", "long " * 100_000, 3, 0), ("d", "é", None, None), ("d", "é", None, None)]
     df = spark.createDataFrame(rows, schema)
     got = score(df, fit(df)).collect()
-    assert len(got) == 5 and all(0 <= r.score <= 1 for r in got)
+    assert len(got) == 5 and got[0].doc_id == 1 and all(0 <= r.score <= 1 for r in got)
     empty = df.limit(0)
     assert score(empty, fit(empty)).collect() == []
     assert score(df, fit(empty)).first().score == 0.5
