@@ -9,10 +9,11 @@ confirmed on the full sets.  A pair at the default threshold of 0.8 fails to
 share a band about three times in a million, and is rarer above it.
 
 Documents with equal sets are one node from the start, so groups of copies cost
-one node each.  Candidates are first taken between a band's members and its
-smallest node only; after those links are resolved into components, all pairs of
-a band that still lie in different components are compared, so no group of
-near copies is ever expanded into all its pairs.
+one node each.  Candidates are first taken between a band's members and one of
+them, drawn anew each round, and their links are resolved into components.  After
+a few rounds a group of near copies is mostly one component, and only pairs of a
+band that still lie in different components are compared one by one, so no group
+is ever expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _DRAW = np.random.default_rng(20240607).integers(0, 1 << 31, (2, MINIMA, 1), dty
 _LOW_BITS = 0x5555555555555555
 #: Estimates carry a standard error below 0.04; pairs this far under the threshold are not confirmed.
 SLACK = 0.16
+#: Rounds of one candidate per node before what is left is compared pair by pair.
+STAR_ROUNDS = 3
 
 
 def _minima(found: np.ndarray) -> np.ndarray:
@@ -143,8 +146,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Components (node, component) of the nodes that are linked with another."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("center"), F.count("*").alias("members")).where("members > 1")
-    members = banded.join(shared.select("band", "center"), "band").checkpoint()
+    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
+    members = banded.join(shared, "band").checkpoint()
     light = nodes.select("node", "n", "bits")
 
     def likely(pairs: DataFrame) -> DataFrame:
@@ -154,8 +157,6 @@ def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
         possible = 100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")
         return both.where(possible & (F.col("likeness") >= percent / 100 - SLACK)).select("node", "center", "likeness")
 
-    stars = likely(members.where("node != center").select("node", "center").distinct())
-    best = stars.groupBy("node").agg(F.max_by("center", F.struct("likeness", "center")).alias("center")).checkpoint()
     involved = members.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
     texts = source.join(involved.select("doc_id"), "doc_id", "left_semi").select("text")
     sets = texts.mapInArrow(_sets(size), "node long, found array<long>").dropDuplicates(["node"]).checkpoint()
@@ -167,21 +168,38 @@ def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
         met = pairs.join(first, "node").join(second, "center").withColumn("met", F.size(F.array_intersect("a", "b")))
         return met.where(100 * F.col("met") >= percent * (F.size("a") + F.size("b") - F.col("met"))).select("node", "center")
 
-    close = confirmed(best).checkpoint()
-    grouped = members.select("node", "band").join(connected_components(close), "node", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
-    split = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("band")
-    apart = grouped.join(split, "band").join(light, "node")
-    left = apart.select("band", *(F.col(c).alias(f"{c}1") for c in ("node", "component", "n", "bits")))
-    right = apart.select("band", *(F.col(c).alias(f"{c}2") for c in ("node", "component", "n", "bits")))
+    def apart(labels: DataFrame) -> DataFrame:
+        """Members, with their component, of the bands that more than one component shares."""
+        grouped = members.join(labels, "node")
+        split = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+        return grouped.join(split.select("band"), "band")
+
+    def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+        """Join the components that links (node, center) connect."""
+        one = links.join(labels, "node").select("center", F.col("component").alias("a"))
+        both = one.join(labels.withColumnRenamed("node", "center"), "center").select("a", F.col("component").alias("b"))
+        joined = connected_components(both).select(F.col("node").alias("component"), F.col("component").alias("to"))
+        return labels.join(joined, "component", "left").select("node", F.coalesce("to", "component").alias("component")).checkpoint()
+
+    labels = members.select("node", F.col("node").alias("component")).distinct().checkpoint()
+    for turn in range(STAR_ROUNDS):
+        rest = apart(labels).checkpoint()
+        drawn = F.min_by(F.struct("node", "component"), F.xxhash64("node", "band", F.lit(turn)))
+        stars = rest.join(rest.groupBy("band").agg(drawn.alias("drawn")), "band").where("component != drawn.component")
+        stars = likely(stars.select("node", F.col("drawn.node").alias("center")).distinct())
+        best = stars.groupBy("node").agg(F.max_by("center", F.struct("likeness", "center")).alias("center"))
+        labels = merged(labels, confirmed(best).checkpoint())
+    rest = apart(labels).join(light, "node").checkpoint()
+    left = rest.select("band", *(F.col(c).alias(f"{c}1") for c in ("node", "component", "n", "bits")))
+    right = rest.select("band", *(F.col(c).alias(f"{c}2") for c in ("node", "component", "n", "bits")))
     met = (
         (F.col("node1") < F.col("node2"))
         & (F.col("component1") != F.col("component2"))
         & (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2"))
         & (_estimate("bits1", "bits2") >= percent / 100 - SLACK)
     )
-    rest = left.join(right, (left["band"] == right["band"]) & met).select(F.col("node1").alias("node"), F.col("node2").alias("center")).distinct()
-    return connected_components(close.unionByName(confirmed(rest)))
+    pairs = left.join(right, (left["band"] == right["band"]) & met).select(F.col("node1").alias("node"), F.col("node2").alias("center")).distinct()
+    return merged(labels, confirmed(pairs).checkpoint())
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
