@@ -48,8 +48,7 @@ def _terms(part: Words) -> tuple[np.ndarray, np.ndarray]:
     row = np.repeat(np.arange(len(part.bounds) - 1), np.diff(part.bounds))
     hashes, rows = [part.hashes], [row]
     if len(row):
-        # A row's last word ends before the first byte of the next row's first word.
-        end = np.append(part.starts, len(part.data))[part.bounds[1:]][row]
+        end = part.cuts[1:][row]
         code, whole = np.zeros(len(row), np.uint64), np.ones(len(row), bool)
         for i in range(max(STEMS)):
             at = part.starts + i

@@ -43,13 +43,14 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Words of a slice of rows: row i has words[bounds[i]:bounds[i + 1]]."""
+    """Words of a slice of rows: row i has hashes[bounds[i]:bounds[i + 1]] and data[cuts[i]:cuts[i + 1]]."""
 
     first: int
     bounds: np.ndarray
     hashes: np.ndarray
     starts: np.ndarray
     data: np.ndarray
+    cuts: np.ndarray
 
 
 def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -86,7 +87,7 @@ def words(texts: pa.Array | pa.ChunkedArray) -> Iterator[Words]:
             hashes = mix(np.add.reduceat(values, starts) * _powers(_INVERSE, len(data))[starts])
         else:
             hashes = np.zeros(0, np.uint64)
-        yield Words(row, np.searchsorted(starts, bounds), hashes, starts, data)
+        yield Words(row, np.searchsorted(starts, bounds), hashes, starts, data, bounds)
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -100,3 +101,22 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
         joined = mix(joined + hashes[i : n - size + 1 + i] + np.uint64(i + 1))
     joined.sort()
     return joined[np.concatenate(([True], joined[1:] != joined[:-1]))]
+
+
+def word_bytes(part: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths of the chosen words of a slice, and their lower-cased bytes one after another."""
+    if not len(part.data):
+        return np.zeros(0, np.int64), part.data
+    inside = ~SPACE[part.data]
+    last = inside.copy()
+    last[:-1] &= ~inside[1:]
+    ends = part.cuts[part.cuts > 0] - 1
+    last[ends] = inside[ends]
+    starts, lengths = part.starts[which], (np.flatnonzero(last) + 1 - part.starts)[which]
+    return lengths, part.data[spans(starts, lengths)]
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of spans, one span after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
