@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Every document becomes its set of distinct word shingles.  160 hash functions
+Every document becomes its set of distinct word shingles.  320 hash functions
 each keep the smallest value over the set; 32 bands of 5 minima propose
-candidates, and the two low bits of every minimum, packed into five longs,
+candidates, and the two low bits of every minimum, packed into ten longs,
 estimate a candidate pair's similarity by counting equal fields (a quarter of
 unequal minima agree by chance, which the estimate takes off).  What passes is
 confirmed on the full sets.  A pair at the default threshold of 0.8 fails to
@@ -11,8 +11,8 @@ share a band about three times in a million, and is rarer above it.
 Documents with equal sets are one node from the start, so groups of copies cost
 one node each.  Candidates are first taken between a band's members and one of
 them, drawn anew each round, and their links are resolved into components.  After
-a few rounds a group of near copies is mostly one component, and only pairs of a
-band that still lie in different components are compared one by one, so no group
+a few rounds a group of near copies is mostly one component, and only the nodes of
+different components that still share a band are compared one by one, so no group
 is ever expanded into all its pairs.
 """
 
@@ -30,11 +30,11 @@ from carelake.operators.components import connected_components
 from carelake.session import shared_dir
 
 BANDS, ROWS = 32, 5
-MINIMA = BANDS * ROWS
+MINIMA = 320
 _DRAW = np.random.default_rng(20240607).integers(0, 1 << 31, (2, MINIMA, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _LOW_BITS = 0x5555555555555555
-#: Estimates carry a standard error below 0.04; pairs this far under the threshold are not confirmed.
-SLACK = 0.16
+#: Estimates near 0.8 carry a standard error of 0.027; pairs this far under the threshold are not confirmed.
+SLACK = 0.11
 #: Rounds of one candidate per node before what is left is compared pair by pair.
 STAR_ROUNDS = 3
 
@@ -70,7 +70,7 @@ def _signatures(size: int):
                     found = shingles(part.hashes[a:b], size)
                     least = _minima(found).astype(np.uint64)
                     joined = band.copy()
-                    for column in least.reshape(BANDS, ROWS).T:
+                    for column in least[: BANDS * ROWS].reshape(BANDS, ROWS).T:
                         joined = mix(joined ^ column) + band
                     n.append(len(found))
                     node.append(_node(found))
@@ -90,10 +90,10 @@ def _sets(size: int):
             for part in words(batch.column(0)):
                 found = [shingles(part.hashes[a:b], size) for a, b in zip(part.bounds[:-1], part.bounds[1:])]
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array([_node(x) for x in found], np.uint64).view(np.int64)), pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64))],
-                    names=["node", "found"],
-                )
+                nodes = np.array([_node(x) for x in found], np.uint64).view(np.int64)
+                # Half of each hash is plenty to tell the shingles of two documents apart.
+                halves = (np.concatenate(found) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.ListArray.from_arrays(ends, halves)], names=["node", "found"])
 
     return run
 
@@ -159,7 +159,7 @@ def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
 
     involved = members.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
     texts = source.join(involved.select("doc_id"), "doc_id", "left_semi").select("text")
-    sets = texts.mapInArrow(_sets(size), "node long, found array<long>").dropDuplicates(["node"]).checkpoint()
+    sets = texts.mapInArrow(_sets(size), "node long, found array<int>").dropDuplicates(["node"]).checkpoint()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Keep the pairs whose full sets are similar enough."""
@@ -189,16 +189,15 @@ def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
         stars = likely(stars.select("node", F.col("drawn.node").alias("center")).distinct())
         best = stars.groupBy("node").agg(F.max_by("center", F.struct("likeness", "center")).alias("center"))
         labels = merged(labels, confirmed(best).checkpoint())
-    rest = apart(labels).join(light, "node").checkpoint()
-    left = rest.select("band", *(F.col(c).alias(f"{c}1") for c in ("node", "component", "n", "bits")))
-    right = rest.select("band", *(F.col(c).alias(f"{c}2") for c in ("node", "component", "n", "bits")))
-    met = (
-        (F.col("node1") < F.col("node2"))
-        & (F.col("component1") != F.col("component2"))
-        & (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2"))
-        & (_estimate("bits1", "bits2") >= percent / 100 - SLACK)
-    )
-    pairs = left.join(right, (left["band"] == right["band"]) & met).select(F.col("node1").alias("node"), F.col("node2").alias("center")).distinct()
+    rest = apart(labels).checkpoint()
+    touching = rest.select("band", "component").distinct()
+    first, second = (touching.select("band", F.col("component").alias(f"component{i}")) for i in (1, 2))
+    touching = first.join(second, "band").where("component1 < component2").select("component1", "component2").distinct()
+    full = rest.select("node", "component").distinct().join(light, "node").checkpoint()
+    first, second = (full.select(*(F.col(c).alias(f"{c}{i}") for c in full.columns)) for i in (1, 2))
+    near = (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2")) & (_estimate("bits1", "bits2") >= percent / 100 - SLACK)
+    pairs = touching.join(first, "component1").join(second, (touching["component2"] == second["component2"]) & near)
+    pairs = pairs.select(F.col("node1").alias("node"), F.col("node2").alias("center"))
     return merged(labels, confirmed(pairs).checkpoint())
 
 
