@@ -190,14 +190,23 @@ def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
         best = stars.groupBy("node").agg(F.max_by("center", F.struct("likeness", "center")).alias("center"))
         labels = merged(labels, confirmed(best).checkpoint())
     rest = apart(labels).checkpoint()
-    touching = rest.select("band", "component").distinct()
-    first, second = (touching.select("band", F.col("component").alias(f"component{i}")) for i in (1, 2))
-    touching = first.join(second, "band").where("component1 < component2").select("component1", "component2").distinct()
+    sizes = rest.select("node", "component").distinct().groupBy("component").agg(F.count("*").alias("size"))
+    main = rest.join(sizes, "component").groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
+    beside = rest.join(main, "band").where("component != main").checkpoint()
     full = rest.select("node", "component").distinct().join(light, "node").checkpoint()
-    first, second = (full.select(*(F.col(c).alias(f"{c}{i}") for c in full.columns)) for i in (1, 2))
+
+    def sides(df: DataFrame) -> list[DataFrame]:
+        return [df.select(*(F.col(c).alias(f"{c}{i}") for c in df.columns)) for i in (1, 2)]
+
     near = (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2")) & (_estimate("bits1", "bits2") >= percent / 100 - SLACK)
-    pairs = touching.join(first, "component1").join(second, (touching["component2"] == second["component2"]) & near)
-    pairs = pairs.select(F.col("node1").alias("node"), F.col("node2").alias("center"))
+    # Each band's largest component meets each of the others once, however many bands they share.
+    first, second = sides(full)
+    touching = beside.select("component", "main").distinct()
+    pairs = touching.join(first, F.col("component") == F.col("component1")).join(second, (F.col("main") == F.col("component2")) & near)
+    # The others meet each other in their bands.
+    first, second = sides(beside.select("band", "node").join(full, "node"))
+    rest = first.join(second, (F.col("band1") == F.col("band2")) & (F.col("component1") < F.col("component2")) & near)
+    pairs = pairs.select("node1", "node2").unionByName(rest.select("node1", "node2")).toDF("node", "center").distinct()
     return merged(labels, confirmed(pairs).checkpoint())
 
 
