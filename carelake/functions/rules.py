@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.functions.money import MONEY, col_of, to_micros
+from carelake.functions.money import MONEY, col_of, to_micros, scaled_ratio
 
 
 def trim_spaces(c: Column | str) -> Column:
@@ -42,6 +42,8 @@ def micro_units(c: Column | str) -> Column:
     return F.round(F.round(col_of(c), 6) * F.lit(1e6)).try_cast("long")
 
 
+_WHOLE = T.DecimalType(30, 0)
+
 # Largest micro-unit amount (about $460M) for which 2 * |allowed| * 10**4 still fits a long.
 _MICRO_LIMIT = 460_000_000_000_000
 
@@ -64,11 +66,11 @@ def approval_rate_small(allowed_micros: str, billed_micros: str) -> Column:
 
 def approval_rate_large(allowed: Column | str, billed: Column | str) -> Column:
     """The rate for amounts beyond the long range of ``approval_rate_small``:
-    decimal division of the 6-decimal amounts, rounded half up to 2 places.
+    the same exact ratio of whole micro-units, in decimals.
     NULL unless billed rounds to a positive number of micro-units."""
-    a = to_micros(allowed)
-    b = to_micros(billed)
-    return F.when(b > 0, F.round(a * F.lit(100) / b, 2).cast(MONEY))
+    a = to_micros(allowed) * F.lit(1_000_000)
+    b = to_micros(billed) * F.lit(1_000_000)
+    return F.when(b > 0, scaled_ratio(a.cast(_WHOLE) * F.lit(100), b.cast(_WHOLE)).cast(MONEY))
 
 
 def approval_rate_pct(allowed: Column | str, billed: Column | str) -> Column:

@@ -95,6 +95,7 @@ def claim_procedure_rows(claim_rows: DataFrame) -> DataFrame:
         claim_rows.where(F.col("claim_id").isNotNull())
         .groupBy("claim_id")
         .agg(F.count(F.lit(1)).alias("_w"))
+        .where("_w > 1")  # the few repeated ids; any other claim counts once
     )
     return (
         claim_rows.join(per_id, "claim_id", "left")
@@ -194,12 +195,13 @@ def specialty_category_pivot(fcp_rows: DataFrame) -> DataFrame:
 
 def paid_rollup_state_city(fact_rows: DataFrame) -> DataFrame:
     """Paid totals by provider state and city, with state subtotals and a grand total."""
-    r = fact_rows.rollup(
+    cities = fact_rows.groupBy(
         F.col("provider_state").alias("state"), F.col("provider_city").alias("city")
-    ).agg(
+    ).agg(_rows().alias("claims"), F.sum("paid_amount").cast(TOTAL).alias("total_paid"))
+    r = cities.rollup("state", "city").agg(
         F.grouping_id().alias("_gid"),
-        _rows().alias("claims"),
-        F.sum("paid_amount").cast(TOTAL).alias("total_paid"),
+        F.sum("claims").alias("claims"),
+        F.sum("total_paid").cast(TOTAL).alias("total_paid"),
     )
     level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "state").otherwise("all")
     return r.select(level.alias("grouping_level"), "state", "city", "claims", "total_paid")

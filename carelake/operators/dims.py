@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from carelake.functions import rules
 from carelake.functions.money import RATE, TOTAL
 from carelake.operators import metrics
-from carelake.operators.keys import with_surrogate_key
 
 
 def _zero():
@@ -32,13 +31,13 @@ def _zero_count(name: str):
     return F.coalesce(F.col(name), F.lit(0).cast("long")).alias(name)
 
 
-def provider_rows(stg_providers: DataFrame, stg_claims: DataFrame) -> DataFrame:
-    """dim_providers without its surrogate key."""
+def provider_rows(stg_providers: DataFrame, stg_claims: DataFrame, *keys: str) -> DataFrame:
+    """The rows of dim_providers, with the surrogate key where ``keys`` names one of the staged rows."""
     m = metrics.provider_metrics(stg_claims)
     j = stg_providers.join(m, "provider_id", "left")
     total_paid = F.coalesce(F.col("total_paid"), _zero()).cast(TOTAL)
     return j.select(
-        "provider_id", "provider_name", "provider_type", "specialty", "npi_number",
+        *keys, "provider_id", "provider_name", "provider_type", "specialty", "npi_number",
         "address", "city", "state", "zip_code", "phone", "is_active",
         _zero_count("total_claims"),
         _zero_money("total_billed"),
@@ -50,19 +49,13 @@ def provider_rows(stg_providers: DataFrame, stg_claims: DataFrame) -> DataFrame:
     )
 
 
-def dim_providers(stg_providers: DataFrame, stg_claims: DataFrame, known_rows: int | None = None) -> DataFrame:
-    return with_surrogate_key(
-        provider_rows(stg_providers, stg_claims), ["provider_id"], "provider_key", known_rows
-    )
-
-
-def member_rows(stg_members: DataFrame, stg_claims: DataFrame) -> DataFrame:
-    """dim_members without its surrogate key."""
+def member_rows(stg_members: DataFrame, stg_claims: DataFrame, *keys: str) -> DataFrame:
+    """The rows of dim_members, with the surrogate key where ``keys`` names one of the staged rows."""
     m = metrics.member_metrics(stg_claims)
     j = stg_members.join(m, "member_id", "left")
     total_claims = F.coalesce(F.col("total_claims"), F.lit(0).cast("long"))
     return j.select(
-        "member_id", "first_name", "last_name",
+        *keys, "member_id", "first_name", "last_name",
         rules.full_name("first_name", "last_name").alias("full_name"),
         "gender", "date_of_birth", "age",
         rules.age_group("age").alias("age_group"),
@@ -76,18 +69,12 @@ def member_rows(stg_members: DataFrame, stg_claims: DataFrame) -> DataFrame:
     )
 
 
-def dim_members(stg_members: DataFrame, stg_claims: DataFrame, known_rows: int | None = None) -> DataFrame:
-    return with_surrogate_key(
-        member_rows(stg_members, stg_claims), ["member_id"], "member_key", known_rows
-    )
-
-
-def procedure_rows(stg_procedures: DataFrame, stg_claims: DataFrame) -> DataFrame:
-    """dim_procedures without its surrogate key."""
+def procedure_rows(stg_procedures: DataFrame, stg_claims: DataFrame, *keys: str) -> DataFrame:
+    """The rows of dim_procedures, with the surrogate key where ``keys`` names one of the staged rows."""
     m = metrics.procedure_metrics(stg_claims)
     j = stg_procedures.join(m, "procedure_id", "left")
     return j.select(
-        "procedure_id", "cpt_code", "procedure_name", "category", "standard_cost",
+        *keys, "procedure_id", "cpt_code", "procedure_name", "category", "standard_cost",
         _zero_count("times_performed"),
         _zero_money("avg_billed_amount", RATE),
         _zero_money("avg_paid_amount", RATE),
@@ -96,25 +83,13 @@ def procedure_rows(stg_procedures: DataFrame, stg_claims: DataFrame) -> DataFram
     )
 
 
-def dim_procedures(stg_procedures: DataFrame, stg_claims: DataFrame, known_rows: int | None = None) -> DataFrame:
-    return with_surrogate_key(
-        procedure_rows(stg_procedures, stg_claims), ["procedure_id"], "procedure_key", known_rows
-    )
-
-
-def diagnosis_rows(stg_diagnoses: DataFrame, stg_claims: DataFrame) -> DataFrame:
-    """dim_diagnoses without its surrogate key."""
+def diagnosis_rows(stg_diagnoses: DataFrame, stg_claims: DataFrame, *keys: str) -> DataFrame:
+    """The rows of dim_diagnoses, with the surrogate key where ``keys`` names one of the staged rows."""
     m = metrics.diagnosis_metrics(stg_claims)
     j = stg_diagnoses.join(m, "diagnosis_id", "left")
     return j.select(
-        "diagnosis_id", "icd10_code", "diagnosis_name", "category",
+        *keys, "diagnosis_id", "icd10_code", "diagnosis_name", "category",
         _zero_count("times_diagnosed"),
         _zero_money("total_treatment_cost"),
         "loaded_at",
     )
-
-
-def dim_diagnoses(stg_diagnoses: DataFrame, stg_claims: DataFrame, known_rows: int | None = None) -> DataFrame:
-    return with_surrogate_key(
-        diagnosis_rows(stg_diagnoses, stg_claims), ["diagnosis_id"], "diagnosis_key", known_rows
-    )

@@ -55,7 +55,7 @@ def values_at_ranks(values: DataFrame, group: str, value: str, targets: DataFram
         .select(group, "tag", "rank", "_bucket", (F.col("_cum") - F.col("_n")).alias("_before"))
     )
     inside = (
-        _join_null_safe(bucketed, F.broadcast(hit.select(group, "_bucket").distinct()), [group, "_bucket"])
+        _join_null_safe(bucketed, hit.select(group, "_bucket").distinct(), [group, "_bucket"])
         .groupBy(group, "_bucket", value)
         .agg(F.count(F.lit(1)).alias("_m"))
     )
@@ -189,10 +189,15 @@ def claim_stratum(status: Column) -> Column:
 
 def stratified_claim_sample(claims: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each row kept independently with probability ``fraction`` within each
-    status stratum (valid statuses, plus one stratum for all other values)."""
-    strata = VALID_STATUSES + ["other"]
-    with_stratum = claims.withColumn("_stratum", claim_stratum(F.col("claim_status")))
-    return with_stratum.sampleBy("_stratum", {s: fraction for s in strata}, seed).drop("_stratum")
+    status stratum (valid statuses, plus one stratum for all other values).
+
+    ``claims`` is read straight from files: a row's draw is a hash of the seed, its
+    stratum, its file's name and its place there, so the same files and seed give the
+    same sample however Spark splits them."""
+    drawn = F.xxhash64(
+        F.lit(seed), claim_stratum(F.col("claim_status")), F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    )
+    return claims.where(F.pmod(drawn, F.lit(1_000_000)) < round(fraction * 1_000_000))
 
 
 # Reference SQL (DuckDB) of the exact distribution reports over the raw tables.

@@ -28,29 +28,16 @@ from carelake.sources.schemas import CALENDAR_END, CALENDAR_START
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-# Row count up to which one task may number a table with a plain window.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def with_surrogate_key(
-    df: DataFrame, order_by: list[str], name: str, known_rows: int | None = None
-) -> DataFrame:
+def with_surrogate_key(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
     """Prepend ``name`` numbering all rows 1..N in ``order_by`` byte order, NULLs last.
 
-    When the caller has proven the row count (``known_rows``) to be at most
-    ``SINGLE_TASK_ROWS``, one task numbers the rows with a window, skipping
-    the sampling, writing and counting passes; any other size takes the
-    distributed path.  Both break ties by the row hash, so a recomputation
-    numbers distinct rows the same way.
+    Ties are broken by the row hash, so a recomputation numbers distinct rows the
+    same way.
     """
     spark = df.sparkSession
     cols = df.columns
     tiebreak = F.xxhash64(*[F.col(c) for c in cols]).alias("_tiebreak")
     order = [F.col(c).asc_nulls_last() for c in order_by] + [F.col("_tiebreak")]
-    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
-        return df.select(*cols, tiebreak).select(
-            F.row_number().over(Window.orderBy(*order)).cast("long").alias(name), *cols
-        )
     path = work_dir(spark, f"sorted-{name}")
     # Identical rows share a content hash; mixing in each row's position lets
     # the range partitioner split even a large group of copies.  The sorted

@@ -29,11 +29,16 @@ from carelake.sources.schemas import PROCEDURE_CATEGORIES, VALID_STATUSES
 SPLIT_DATE = "2026-01-01"
 
 
-def _rate_encoding(train: DataFrame, key: str, label: str, prior: float, strength: float = 100.0) -> DataFrame:
-    """Smoothed label rate per key: (positives + strength * prior) / (rows + strength)."""
-    return train.groupBy(key).agg(
-        ((F.sum(label) + F.lit(strength * prior)) / (F.count(F.lit(1)) + F.lit(strength))).alias(f"{key}_rate")
-    )
+def _with_rate(rows: DataFrame, train: DataFrame, key: str, prior: float, own: Column | None = None, strength: float = 100.0) -> DataFrame:
+    """Add the smoothed label rate of the row's key among training rows:
+    (positives + strength * prior) / (rows + strength).  For training rows, ``own`` is
+    their label, which is left out of their own rate."""
+    counts = train.groupBy(key).agg(F.sum("label").alias("_positive"), F.count(F.lit(1)).alias("_rows"))
+    positive, n = F.coalesce("_positive", F.lit(0.0)), F.coalesce("_rows", F.lit(0))
+    if own is not None:
+        positive, n = positive - F.when(F.col("_rows").isNotNull(), own).otherwise(0.0), n - F.col("_rows").isNotNull().cast("int")
+    rate = (positive + F.lit(strength * prior)) / (n + F.lit(strength))
+    return rows.join(counts, key, "left").withColumn(f"{key}_rate", rate).drop("_positive", "_rows")
 
 
 def _denial_features(claims: DataFrame, providers: DataFrame) -> DataFrame:
@@ -47,7 +52,7 @@ def _denial_features(claims: DataFrame, providers: DataFrame) -> DataFrame:
         F.coalesce((days > 30).cast("double"), F.lit(0.0)).alias("f_late"),
         F.coalesce((days < 0).cast("double"), F.lit(0.0)).alias("f_early"),
         F.col("submitted_date").isNull().cast("double").alias("f_no_submit"),
-        F.coalesce(F.least(F.greatest(days, F.lit(-30)), F.lit(400)), F.lit(0)).cast("double").alias("f_days"),
+        F.coalesce(F.signum(days) * F.log1p(F.abs(days)), F.lit(0.0)).alias("f_days"),
         F.log1p(F.greatest(billed, F.lit(0.0))).alias("f_log_billed"),
         F.coalesce(F.col("is_hospital"), F.lit(0.0)).alias("f_hospital"),
     )
@@ -66,14 +71,11 @@ def denial_risk_model(claims: DataFrame, providers: DataFrame, split_date: str =
     train = feats.where(F.col("service_date") < F.lit(split_date).cast("date"))
     score = feats.where(F.col("service_date") >= F.lit(split_date).cast("date"))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
-    encoded_cols = []
+    encoded_cols, learned = [], train
     for key in ["provider_id", "procedure_id", "diagnosis_id"]:
-        enc = _rate_encoding(train, key, "label", prior)
-        train = train.join(enc, key, "left")
-        score = score.join(enc, key, "left")
+        train = _with_rate(train, learned, key, prior, F.col("label"))
+        score = _with_rate(score, learned, key, prior)
         encoded_cols.append(f"{key}_rate")
-    fill = {c: prior for c in encoded_cols}
-    train, score = train.fillna(fill), score.fillna(fill)
     inputs = ["f_late", "f_early", "f_no_submit", "f_days", "f_log_billed", "f_hospital"] + encoded_cols
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw_features"),
@@ -87,13 +89,17 @@ def denial_risk_model(claims: DataFrame, providers: DataFrame, split_date: str =
     )
 
 
-def expected_payment_model(claims: DataFrame, split_date: str = SPLIT_DATE, min_rows: int = 20) -> DataFrame:
+def _drawn(value: Column, rows: Column, toward: float, strength: float) -> Column:
+    """A group's value, drawn toward the overall one the more the fewer rows it has."""
+    return (value * rows + F.lit(toward * strength)) / (rows + F.lit(strength))
+
+
+def expected_payment_model(claims: DataFrame, split_date: str = SPLIT_DATE, strength: float = 20.0) -> DataFrame:
     """Predict paid amounts of non-denied claims served from ``split_date`` on.
 
-    Learns the median paid/billed ratio per procedure (falling back to the
-    overall median for procedures with fewer than ``min_rows`` training rows)
-    and a per-provider median adjustment to it; expected_paid is billed times
-    the adjusted ratio.
+    Learns the median paid/billed ratio per procedure and a per-provider median
+    adjustment to it, each drawn toward the overall value as if ``strength`` more
+    rows had it; expected_paid is billed times the adjusted ratio.
     """
     rows = claims.where(
         F.col("claim_status").isin("Paid", "Approved")
@@ -105,12 +111,12 @@ def expected_payment_model(claims: DataFrame, split_date: str = SPLIT_DATE, min_
     overall = train.agg(F.percentile_approx("ratio", 0.5, 10_000)).first()[0] or 0.5
     by_proc = train.groupBy("procedure_id").agg(
         F.percentile_approx("ratio", 0.5, 10_000).alias("proc_ratio"), F.count(F.lit(1)).alias("_np")
-    ).select("procedure_id", F.when(F.col("_np") >= min_rows, F.col("proc_ratio")).alias("proc_ratio"))
+    ).select("procedure_id", _drawn(F.col("proc_ratio"), F.col("_np"), overall, strength).alias("proc_ratio"))
     base = F.coalesce(F.col("proc_ratio"), F.lit(overall))
     adjusted = train.join(by_proc, "procedure_id", "left").withColumn("rel", F.col("ratio") / base)
     by_prov = adjusted.groupBy("provider_id").agg(
         F.percentile_approx("rel", 0.5, 10_000).alias("prov_adj"), F.count(F.lit(1)).alias("_nv")
-    ).select("provider_id", F.when(F.col("_nv") >= min_rows, F.col("prov_adj")).alias("prov_adj"))
+    ).select("provider_id", _drawn(F.col("prov_adj"), F.col("_nv"), 1.0, strength).alias("prov_adj"))
     return (
         predict.join(by_proc, "procedure_id", "left")
         .join(by_prov, "provider_id", "left")

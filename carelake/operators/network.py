@@ -7,9 +7,8 @@ work on the bipartite member-provider edge list instead, one row per distinct
 (member, provider), so each iteration is two joins and two group-bys over
 edges, never over provider pairs.
 
-* Components: minimum-label propagation, provider -> member -> provider, until
-  no label changes.  The number of iterations is bounded by the network's
-  diameter.
+* Components: members and providers are the nodes of one graph, resolved by star
+  contraction in a number of rounds that grows with the logarithm of its size.
 * Rank: a damped random walk over the weighted provider graph, where the
   weight w(a, b) is the number of members shared.  The walk's flow into a
   provider v is sum over its members m of S(m) - |M(v)| * x(v), with
@@ -23,9 +22,12 @@ lost executor recomputes one iteration, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.components import connected_components
 from carelake.session import work_dir
 
 
@@ -44,42 +46,27 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def shared_member_provider_components(claims: DataFrame, max_iterations: int = 100) -> DataFrame:
+def shared_member_provider_components(claims: DataFrame) -> DataFrame:
     """provider_id, component (smallest provider id of its component) and size."""
-    spark = claims.sparkSession
-    folder = work_dir(spark, "components")
-    edges = _stored(member_provider_edges(claims), folder, "edges")
+    ends = member_provider_edges(claims).select(F.concat(F.lit("p"), "provider_id"), F.concat(F.lit("m"), "member_id"))
+    found = connected_components(ends).where(F.col("node").startswith("p"))
+    found = found.select(F.expr("substring(node, 2)").alias("provider_id"), F.col("component").alias("_group"))
     providers = claims.select("provider_id").where(F.col("provider_id").isNotNull()).distinct()
-    labels = _stored(providers.select("provider_id", F.col("provider_id").alias("label")), folder, "labels-0")
-    for i in range(1, max_iterations + 1):
-        member_label = edges.join(labels, "provider_id").groupBy("member_id").agg(
-            F.min("label").alias("m_label")
-        )
-        offered = edges.join(member_label, "member_id").groupBy("provider_id").agg(
-            F.min("m_label").alias("offer")
-        )
-        new = labels.join(offered, "provider_id", "left").select(
-            "provider_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        new = _stored(new, folder, f"labels-{i}")
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.select("provider_id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "provider_id", F.col("label").alias("component"), "component_size"
+    grouped = providers.join(found, "provider_id", "left").withColumn("_group", F.coalesce("_group", "provider_id"))
+    sizes = grouped.groupBy("_group").agg(
+        F.min("provider_id").alias("component"), F.count(F.lit(1)).alias("component_size")
     )
+    return grouped.join(sizes, "_group").select("provider_id", "component", "component_size")
 
 
 def provider_network_rank(
-    claims: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 200
+    claims: DataFrame, damping: float = 0.85, tolerance: float = 1e-5
 ) -> DataFrame:
     """provider_id and network_rank, the stationary damped walk over shared members.
 
     Iterates until the largest change of any rank is below ``tolerance`` times
-    the smallest possible rank, (1 - damping) / N.
+    the smallest possible rank, (1 - damping) / N.  Each round shrinks the change by
+    ``damping`` at least, so the loop ends.
     """
     spark = claims.sparkSession
     folder = work_dir(spark, "network-rank")
@@ -104,7 +91,7 @@ def provider_network_rank(
         return spark.createDataFrame([], "provider_id string, network_rank double")
     base = (1.0 - damping) / n
     ranks = _stored(nodes.select("provider_id", F.lit(1.0 / n).alias("rank")), folder, "rank-0")
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         x = ranks.join(nodes, "provider_id").select(
             "provider_id", "rank", "members",
             F.when(F.col("w_out") > 0, F.col("rank") / F.col("w_out")).otherwise(F.lit(0.0)).alias("x"),

@@ -16,27 +16,12 @@ from pyspark.sql import functions as F
 
 from carelake.functions import rules
 from carelake.operators import dims, facts, staging
-from carelake.operators.keys import dim_dates
+from carelake.operators.keys import dim_dates, with_surrogate_key
 from carelake.session import run_timestamp, work_dir
 from carelake.sources.raw import RawTables
 from carelake.sources.schemas import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its scan has fewer splits than cores.
-
-    A claims table stored as a few large files scans in a few tasks, and the
-    staging projection (rounding, exact rates) would then run on a few cores.
-    At cluster scale the input has far more splits than cores and this is a
-    no-op.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # hash of the whole row: deterministic, and even however skewed any one column is
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
-    return df
-
-
 class Warehouse:
     def __init__(
         self,
@@ -79,38 +64,52 @@ class Warehouse:
 
     @cached_property
     def stg_claims(self) -> DataFrame:
-        return staging.stg_claims(spread(self.raw.claims), self.loaded_at)
+        return staging.stg_claims(self.raw.claims, self.loaded_at)
 
     @cached_property
     def staged_claims(self) -> DataFrame:
         """Staged claims written once to the shared folder.
 
-        The keyed models read staged claims many times (four rollups, the
-        range-sort sampling and writing passes of each key, two facts); a
-        stored copy turns each of those into a pruned Parquet scan instead of
-        a recomputation of the staging projection, and cuts the lineage.
+        A build of all marts reads them for both facts and, twice each, for the
+        sorting of their keys; single models read ``stg_claims``.
         """
         path = work_dir(self.spark, "staged-claims")
         self.stg_claims.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    # dimensions: a dimension has exactly its staged entity's rows, so the raw
-    # table's count (read from Parquet footers) proves its size before numbering
+    # staged entities with their surrogate keys: all that the facts need of the dimensions
+    @cached_property
+    def keyed_providers(self) -> DataFrame:
+        return with_surrogate_key(self.stg_providers, ["provider_id"], "provider_key")
+
+    @cached_property
+    def keyed_members(self) -> DataFrame:
+        return with_surrogate_key(self.stg_members, ["member_id"], "member_key")
+
+    @cached_property
+    def keyed_procedures(self) -> DataFrame:
+        return with_surrogate_key(self.stg_procedures, ["procedure_id"], "procedure_key")
+
+    @cached_property
+    def keyed_diagnoses(self) -> DataFrame:
+        return with_surrogate_key(self.stg_diagnoses, ["diagnosis_id"], "diagnosis_key")
+
+    # dimensions
     @cached_property
     def dim_providers(self) -> DataFrame:
-        return dims.dim_providers(self.stg_providers, self.staged_claims, self.raw.providers.count())
+        return dims.provider_rows(self.keyed_providers, self.stg_claims, "provider_key")
 
     @cached_property
     def dim_members(self) -> DataFrame:
-        return dims.dim_members(self.stg_members, self.staged_claims, self.raw.members.count())
+        return dims.member_rows(self.keyed_members, self.stg_claims, "member_key")
 
     @cached_property
     def dim_procedures(self) -> DataFrame:
-        return dims.dim_procedures(self.stg_procedures, self.staged_claims, self.raw.procedures.count())
+        return dims.procedure_rows(self.keyed_procedures, self.stg_claims, "procedure_key")
 
     @cached_property
     def dim_diagnoses(self) -> DataFrame:
-        return dims.dim_diagnoses(self.stg_diagnoses, self.staged_claims, self.raw.diagnoses.count())
+        return dims.diagnosis_rows(self.keyed_diagnoses, self.stg_claims, "diagnosis_key")
 
     @cached_property
     def dim_dates(self) -> DataFrame:
@@ -133,15 +132,15 @@ class Warehouse:
     @cached_property
     def fact_claims(self) -> DataFrame:
         return facts.fact_claims(
-            self.staged_claims, self.dim_members, self.dim_providers,
-            self.dim_procedures, self.dim_diagnoses, self.dim_dates,
+            self.stg_claims, self.keyed_members, self.keyed_providers,
+            self.keyed_procedures, self.keyed_diagnoses, self.dim_dates,
         )
 
     @cached_property
     def fact_claim_procedures(self) -> DataFrame:
         return facts.fact_claim_procedures(
-            self.staged_claims, self.fact_claims, self.dim_members,
-            self.dim_providers, self.dim_procedures, self.dim_dates,
+            self.stg_claims, self.fact_claims, self.keyed_members,
+            self.keyed_providers, self.keyed_procedures, self.dim_dates,
         )
 
     def claim_rows(self, procedure: bool = False, calendar: bool = False) -> DataFrame:

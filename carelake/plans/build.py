@@ -83,7 +83,7 @@ def build_marts(
     dimensions, so their keys agree; the claim fact is written before the
     claim-procedure fact, which reads it.  After the commit the raw keys are
     tested (not NULL, unique); failures are logged and stored as the table
-    ``raw_key_tests`` of the same commit, and do not undo the build.
+    ``raw_key_tests`` in a commit of their own, and do not undo the build.
     """
     marts_dir = marts_dir or work_dir(spark, "marts")
     raw, source_run = _raw_from_store(spark, raw_dir)
@@ -109,13 +109,14 @@ def build_marts(
         wh.staged_claims, fact, stored["dim_members"], stored["dim_providers"],
         stored["dim_procedures"], stored["dim_dates"],
     ))
+    store.commit(run_id, entries, source_run)
     tables = raw.as_dict()
     key_tests = quality.check_keys_not_null(tables).unionByName(quality.check_keys_unique(tables))
     tests_path = store.write("raw_key_tests", key_tests, run_id)
     failing = spark.read.parquet(tests_path).where(F.col("status") == "FAIL").collect()
     for r in failing:
         log.warning("raw key test %s failed on %s.%s: %s", r.check_name, r.table_name, r.column_name, r.observed)
-    store.commit(run_id, entries + [("raw_key_tests", tests_path, 10)], source_run)
+    store.commit(catalog.new_run_id(), [("raw_key_tests", tests_path, 10)], source_run)
     return spark.createDataFrame([(n, c) for n, _, c in entries], "model_name string, row_count bigint")
 
 
@@ -144,6 +145,11 @@ def run_quality_checks(
     return results
 
 
+def quality_check_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The quality run with failures recorded but not raised: its stored results."""
+    return run_quality_checks(spark, raw_dir, enforce=False)
+
+
 def daily_refresh(
     spark: SparkSession,
     landing_dir: str,

@@ -66,11 +66,17 @@ def ingest_raw_tables(spark: SparkSession, landing_dir: str, raw_layer: str | No
     return spark.createDataFrame([(t, n) for t, _, n in entries], "table_name string, rows_loaded bigint")
 
 
-def raw_table_census(spark: SparkSession, raw_layer: str, prefix: str = "raw_") -> DataFrame:
+def declared_table_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the declared raw tables in a folder that holds other tables too."""
+    return raw_table_census(spark, folder, RAW_TABLES)
+
+
+def raw_table_census(spark: SparkSession, raw_layer: str, tables: list[str] | None = None) -> DataFrame:
     """Every table of the raw layer with its row count.
 
     A layer written by ``ingest_raw_tables`` is read through its commit log;
-    a plain folder of ``raw_*`` datasets is listed and each dataset counted.
+    a plain folder of datasets is listed and each dataset (of ``tables``, if given)
+    counted.  An empty layer has no rows.
     """
     store = catalog.TableStore(spark, raw_layer)
     if store.current():
@@ -78,7 +84,7 @@ def raw_table_census(spark: SparkSession, raw_layer: str, prefix: str = "raw_")
     names = sorted(
         r["dataset"]
         for r in catalog.list_files(spark, raw_layer)
-        .where(F.col("dataset").startswith(prefix))
+        .where(F.col("dataset").isin(tables) if tables else F.lit(True))
         .select("dataset").distinct().collect()
     )
     frames = [
@@ -89,8 +95,8 @@ def raw_table_census(spark: SparkSession, raw_layer: str, prefix: str = "raw_")
         .select(F.lit(n).alias("table_name"), "row_count")
         for n in names
     ]
-    out = frames[0]
-    for f in frames[1:]:
+    out = spark.createDataFrame([], "table_name string, row_count bigint")
+    for f in frames:
         out = out.unionByName(f)
     return out
 

@@ -116,9 +116,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     ``claims.csv`` and a folder ``claims/`` name the dataset ``claims``.
     """
     folder = folder.rstrip("/")
-    has_scheme = re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", folder) is not None
-    prefix = re.escape(folder) if has_scheme else r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?://[^/]*)?)?" + re.escape(folder)
-    pattern = (prefix if prefix.startswith("^") else "^" + prefix) + r"/(.*)$"
+    # Listed paths and the folder may write scheme and host differently; compare what follows.
+    scheme = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?://[^/]*)?)?"
+    pattern = scheme + re.escape(re.sub(scheme, "", folder)) + r"/(.*)$"
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

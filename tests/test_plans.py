@@ -52,17 +52,23 @@ def test_plan_is_jvm_only_and_distributed(spark, sf0001, name):
         _assert_single_partition_only_over_aggregates(name, plan)
 
 
-def test_keys_distributed_unless_size_is_proven_small(spark):
+def test_keys_are_numbered_across_tasks(spark):
     from pyspark.sql import functions as F
 
-    from carelake.operators.keys import SINGLE_TASK_ROWS, with_surrogate_key
+    from carelake.operators.keys import with_surrogate_key
 
     df = spark.range(5000).select(F.format_string("K%05d", (F.col("id") * 7919) % 5000).alias("k"), "id")
-    big = with_surrogate_key(df, ["k"], "key", known_rows=SINGLE_TASK_ROWS + 1)
-    _assert_single_partition_only_over_aggregates("distributed", _plan(big))
-    small = with_surrogate_key(df, ["k"], "key", known_rows=5000)
-    assert "Window" in _plan(small)
-    assert big.exceptAll(small).count() == 0 and small.exceptAll(big).count() == 0
+    keyed = with_surrogate_key(df, ["k"], "key")
+    _assert_single_partition_only_over_aggregates("keys", _plan(keyed))
+    assert keyed.where(F.col("key") != F.substring("k", 2, 5).cast("long") + 1).count() == 0
+
+
+def test_fact_reads_no_claim_rollup(spark, sf0001):
+    from carelake.operators.warehouse import Warehouse
+
+    warehouse = Warehouse.from_folder(spark, sf0001)
+    keyed = (warehouse.keyed_members, warehouse.keyed_providers, warehouse.keyed_procedures, warehouse.keyed_diagnoses)
+    assert not any("raw_claims" in _plan(df) for df in keyed)
 
 
 def test_report_scans_read_only_needed_columns(spark, sf0001):
