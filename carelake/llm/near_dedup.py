@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.words import mix, shingles, words
+from carelake.llm.words import mix, shingles, spans, words
 from carelake.operators.components import connected_components
 from carelake.session import shared_dir
 
@@ -37,6 +37,7 @@ _LOW_BITS = 0x5555555555555555
 SLACK = 0.11
 #: Rounds of one candidate per node before what is left is compared pair by pair.
 STAR_ROUNDS = 3
+BLOCK_NODES = 512
 
 
 def _minima(found: np.ndarray) -> np.ndarray:
@@ -200,14 +201,53 @@ def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
 
     near = (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2")) & (_estimate("bits1", "bits2") >= percent / 100 - SLACK)
     # Each band's largest component meets each of the others once, however many bands they share.
-    first, second = sides(full)
-    touching = beside.select("component", "main").distinct()
-    pairs = touching.join(first, F.col("component") == F.col("component1")).join(second, (F.col("main") == F.col("component2")) & near)
+    nodes_of = rest.select("component", "node").distinct()
+    small = beside.select("component", "main").distinct().join(nodes_of, "component").select("main", "node")
+    large = beside.select("main").distinct().join(nodes_of.withColumnRenamed("component", "main"), "main")
+    met = _met_in_blocks(small, large, sets, percent)
     # The others meet each other in their bands.
     first, second = sides(beside.select("band", "node").join(full, "node"))
     rest = first.join(second, (F.col("band1") == F.col("band2")) & (F.col("component1") < F.col("component2")) & near)
-    pairs = pairs.select("node1", "node2").unionByName(rest.select("node1", "node2")).toDF("node", "center").distinct()
-    return merged(labels, confirmed(pairs).checkpoint())
+    pairs = rest.select(F.col("node1").alias("node"), F.col("node2").alias("center")).distinct()
+    return merged(labels, confirmed(pairs).unionByName(met).checkpoint())
+
+
+def _met_in_blocks(small: DataFrame, large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """A link (node, center) from each node of ``small`` to one of ``large`` with the same ``main``, where there is one.
+
+    Both sides are dealt into blocks of about BLOCK_NODES, and every two blocks meet in
+    a group of their own, so a set travels once per block and not once per pair.
+    """
+    blocks = lambda df, name: df.groupBy("main").agg(F.ceil(F.count("*") / BLOCK_NODES).alias(name))
+    counts = blocks(small, "smalls").join(blocks(large, "larges"), "main")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    left = small.join(counts, "main").select("main", "node", own("smalls").alias("i"), every("larges").alias("j"), F.lit(True).alias("is_small"))
+    right = large.join(counts, "main").select("main", "node", every("smalls").alias("i"), own("larges").alias("j"), F.lit(False).alias("is_small"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        is_small, node = group["is_small"].to_numpy(), group["node"].to_numpy()
+        found = group["found"].chunk(0) if len(group) else group["found"]
+        values, ends = found.flatten().to_numpy(), np.concatenate([[0], np.cumsum(found.value_lengths().to_numpy())])
+        size = np.diff(ends)
+        row = np.repeat(np.arange(len(node)), size)
+        order = np.flatnonzero(~is_small[row])
+        order = order[np.argsort(values[order], kind="stable")]
+        held, row = values[order], row[order]
+        links = []
+        for i in np.flatnonzero(is_small):
+            own = values[ends[i] : ends[i + 1]]
+            first = np.searchsorted(held, own)
+            both = np.bincount(row[spans(first, np.searchsorted(held, own, "right") - first)], minlength=len(node))
+            close = np.flatnonzero(~is_small & (100 * both >= percent * (size[i] + size - both)))
+            if len(close):
+                links.append((node[i], node[close[0]]))
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"node": pa.array(a, pa.int64()), "center": pa.array(b, pa.int64())})
+
+    dealt = left.unionByName(right).join(sets, "node")
+    return dealt.groupBy("main", "i", "j").applyInArrow(compare, "node long, center long")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
