@@ -18,19 +18,23 @@ from pyspark.sql import functions as F
 from carelake.session import shared_dir
 
 
-def _hang(edges: DataFrame) -> DataFrame:
+#: Edges that one task takes; a small graph is then not spread over all shuffle partitions.
+TASK_EDGES = 100_000
+
+
+def _hang(edges: DataFrame, tasks: int) -> DataFrame:
     """Join each edge (u, v) with the smallest node among u and its neighbours."""
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    return edges.join(least.select("u", F.least("u", "m").alias("m")), "u")
+    return edges.join(least.select("u", F.least("u", "m").alias("m")), "u").coalesce(tasks)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return _hang(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return _hang(both, tasks).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    hung = _hang(edges)
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
+    hung = _hang(edges, tasks)
     moved = hung.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(hung.select("u", F.col("m").alias("v"))).distinct()
 
@@ -50,10 +54,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = (F.col(f"`{c}`") for c in edges.columns)
     ends = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(a.isNotNull() & b.isNotNull())
     ends = ends.distinct().checkpoint()
-    stars = ends.where("u != v")
-    before = _digest(stars)
+    before = _digest(ends.where("u != v"))
+    tasks = before[0] // TASK_EDGES + 1
+    stars = ends.where("u != v").coalesce(tasks)
     while True:
-        stars = _small_star(_large_star(stars)).checkpoint()
+        stars = _small_star(_large_star(stars, tasks), tasks).coalesce(tasks).checkpoint()
         now = _digest(stars)
         if now == before:
             break
