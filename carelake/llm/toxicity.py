@@ -149,15 +149,14 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [np.zeros(0)]
             for part in words(batch.column(at)):
                 n = len(part.bounds) - 1
                 place, row = _known(part, model.terms)
                 logit = model.bias + np.bincount(row, model.weights[place], n)
                 for f in model.factors.T:
                     logit += 0.5 * (np.bincount(row, f[place], n) ** 2 - np.bincount(row, f[place] ** 2, n))
-                scores.append(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))], names=names)
+                scores = pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
+                yield pa.RecordBatch.from_arrays([*batch.slice(part.first, n).columns, scores], names=names)
 
     return source.mapInArrow(run, T.StructType([*source.schema.fields, T.StructField(score_col, T.DoubleType())]))
 
