@@ -59,17 +59,34 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _fused(table: DataFrame, checks: list[list[Column]]) -> DataFrame:
+    """The rows of several aggregate checks on one table, from one scan of it."""
+    return table.agg(F.array(*[F.struct(*c) for c in checks]).alias("_rows")).select(F.inline("_rows"))
+
+
+def _row_count(table: str, minimum: int) -> list[Column]:
+    n = F.count(F.lit(1))
+    return _row("row_count", table, None, n, minimum, F.when(n < minimum, "FAIL").otherwise("PASS"))
+
+
+def _nulls(check: str, table: str, column: str) -> list[Column]:
+    n = F.count_if(F.col(column).isNull())
+    return _row(check, table, column, n, 0, _fail_above(n, 0))
+
+
+def _negative_amounts() -> list[Column]:
+    n = F.count_if((F.col("billed_amount") < 0) | (F.col("paid_amount") < 0))
+    return _row("negative_amounts", "raw_claims", None, n, 0, _fail_above(n, 0))
+
+
+def _overpaid() -> list[Column]:
+    n = F.count_if(F.col("paid_amount") > F.col("billed_amount"))
+    return _row("overpaid", "raw_claims", None, n, 0, F.when(n > 0, "WARN").otherwise("PASS"))
+
+
 def check_row_counts(tables: dict[str, DataFrame], minimums: dict[str, int] = MIN_ROWS) -> DataFrame:
     """FAIL for any table with fewer rows than its minimum (equal passes)."""
-    frames = []
-    for name, minimum in minimums.items():
-        n = F.count(F.lit(1))
-        frames.append(
-            tables[name].agg(
-                *_row("row_count", name, None, n, minimum, F.when(n < minimum, "FAIL").otherwise("PASS"))
-            )
-        )
-    return _union(frames)
+    return _union([_fused(tables[name], [_row_count(name, minimum)]) for name, minimum in minimums.items()])
 
 
 def check_critical_nulls(
@@ -80,31 +97,20 @@ def check_critical_nulls(
 
 
 def _null_counts(tables, columns, check_name) -> DataFrame:
-    frames = []
-    by_table: dict[str, list[str]] = {}
+    by_table: dict[str, list[list[Column]]] = {}
     for table, col in columns:
-        by_table.setdefault(table, []).append(col)
-    for table, cols in by_table.items():
-        counts = tables[table].agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]
-        )
-        for c in cols:
-            frames.append(counts.select(*_row(check_name, table, c, F.col(c), 0, _fail_above(F.col(c), 0))))
-    return _union(frames)
+        by_table.setdefault(table, []).append(_nulls(check_name, table, col))
+    return _union([_fused(tables[table], checks) for table, checks in by_table.items()])
 
 
 def check_negative_amounts(claims: DataFrame) -> DataFrame:
     """Rows with billed < 0 or paid < 0; a NULL amount is not negative."""
-    n = F.count_if((F.col("billed_amount") < 0) | (F.col("paid_amount") < 0))
-    return claims.agg(*_row("negative_amounts", "raw_claims", None, n, 0, _fail_above(n, 0)))
+    return _fused(claims, [_negative_amounts()])
 
 
 def check_overpaid(claims: DataFrame) -> DataFrame:
     """Rows paid more than billed (as stored doubles); warns, never fails."""
-    n = F.count_if(F.col("paid_amount") > F.col("billed_amount"))
-    return claims.agg(
-        *_row("overpaid", "raw_claims", None, n, 0, F.when(n > 0, "WARN").otherwise("PASS"))
-    )
+    return _fused(claims, [_overpaid()])
 
 
 def invalid_status(status: Column) -> Column:
@@ -174,11 +180,12 @@ def check_freshness(claims: DataFrame, as_of: str = DEFAULT_AS_OF, max_days: int
 def quality_suite(tables: dict[str, DataFrame]) -> DataFrame:
     """All run-time checks, each evaluated whatever the others find."""
     claims = tables["raw_claims"]
+    checks = {name: [_row_count(name, minimum)] for name, minimum in MIN_ROWS.items()}
+    for table, column in CRITICAL_COLUMNS:
+        checks[table].append(_nulls("critical_nulls", table, column))
+    checks["raw_claims"] += [_negative_amounts(), _overpaid()]
     return _union([
-        check_row_counts(tables),
-        check_critical_nulls(tables),
-        check_negative_amounts(claims),
-        check_overpaid(claims),
+        *[_fused(tables[name], rows) for name, rows in checks.items()],
         check_claim_statuses(claims),
         check_orphan_members(claims, tables["raw_members"]),
         check_orphan_providers(claims, tables["raw_providers"]),

@@ -74,3 +74,9 @@ def test_fact_reads_no_claim_rollup(spark, sf0001):
 def test_report_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(reports.claims_outside_calendar(spark, sf0001))
     assert "ReadSchema: struct<service_date:date>" in plan
+
+
+def test_check_suite_fuses_its_claim_scans(spark, sf0001):
+    """One aggregate over the claims, their distinct statuses and two orphan checks."""
+    plan = _plan(reports.quality_check_results(spark, sf0001)).split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "raw_claims" in line for line in plan.split("\n")) == 4
