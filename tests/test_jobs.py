@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import quality
+from carelake.operators.current_claims import latest_versions
 from carelake.plans import build, incremental, landing, quarantine
 from carelake.sources import catalog
 
@@ -100,20 +101,34 @@ def test_quality_report_only_when_checks_pass(spark):
 def test_incremental_resume_equals_full_recompute(spark, odd):
     claims = spark.read.parquet(f"{odd}/raw_claims.parquet")
     job = incremental.provider_rollup_job(spark, tempfile.mkdtemp(prefix="rollup-"))
-    job.run(claims, days_per_commit=100, max_commits=3)  # stopped after three commits
-    resumed = job.run(claims, days_per_commit=300)
-    full = incremental.merge_provider_rollup(
-        spark.createDataFrame([], incremental.PROVIDER_ROLLUP), incremental.summarize_providers(claims)
-    )
+    job.run(claims, max_days=100)  # stopped after a hundred days
+    assert len(job.log.current()) == 100
+    resumed = job.run(claims)
+    full = incremental.merge_provider_rollup(incremental.summarize_providers(claims.withColumn("batch", F.lit("all"))))
     assert _same(resumed, full)
-    before = job.ledger().count()
-    assert _same(job.run(claims), full) and job.ledger().count() == before
+    commits = job.log.commits().count()
+    assert _same(job.run(claims), full) and job.log.commits().count() == commits
+
+
+def test_late_rows_of_committed_days_are_merged(spark, odd):
+    claims = spark.read.parquet(f"{odd}/raw_claims.parquet")
+    late = F.pmod(F.xxhash64("claim_id", "provider_id", "billed_amount"), F.lit(50)) == 0
+    rollup = incremental.provider_rollup_job(spark, tempfile.mkdtemp(prefix="rollup-"))
+    upsert = incremental.claim_upsert_job(spark, tempfile.mkdtemp(prefix="upsert-"))
+    for job in (rollup, upsert):
+        job.run(claims.where(~late))
+    days = {str(r[0] or incremental.UNDATED) for r in claims.where(late).select("submitted_date").distinct().collect()}
+    full = incremental.merge_provider_rollup(incremental.summarize_providers(claims.withColumn("batch", F.lit("all"))))
+    first = {day: part[2] for day, part in rollup.log.current().items()}
+    assert _same(rollup.run(claims), full)
+    assert {day for day, part in rollup.log.current().items() if first.get(day) != part[2]} == days
+    assert _same(upsert.run(claims), latest_versions(claims))
 
 
 def test_upsert_keeps_latest_submission(spark, odd):
     claims = spark.read.parquet(f"{odd}/raw_claims.parquet")
     job = incremental.claim_upsert_job(spark, tempfile.mkdtemp(prefix="upsert-"))
-    job.run(claims, days_per_commit=50, max_commits=4)
+    job.run(claims, max_days=200)
     current = job.run(claims)
     ids = claims.where(F.col("claim_id").isNotNull()).select("claim_id").distinct()
     assert current.count() == ids.count()
