@@ -4,7 +4,8 @@
   smoothed historical denial rates of the claim's provider, procedure and
   diagnosis (target encoding computed with group-bys on the training rows).
 * Expected payment: the paid-to-billed ratio learned as robust group medians
-  (procedure, then a provider adjustment), applied to the billed amount.
+  (procedure and its category, then an adjustment by provider and specialty),
+  applied to the billed amount.
 * Utilisation clusters: k-means on per-member claim volume, paid amounts,
   patient share and procedure-category mix.
 
@@ -89,42 +90,47 @@ def denial_risk_model(claims: DataFrame, providers: DataFrame, split_date: str =
     )
 
 
-def _drawn(value: Column, rows: Column, toward: float, strength: float) -> Column:
-    """A group's value, drawn toward the overall one the more the fewer rows it has."""
-    return (value * rows + F.lit(toward * strength)) / (rows + F.lit(strength))
+def _with_typical(
+    rows: DataFrame, train: DataFrame, value: str, key: str, kind: str, start: float, strength: float, name: str
+) -> DataFrame:
+    """Add as ``name`` the median ``value`` of the row's ``key`` among training rows.
+
+    It is drawn toward the median of the row's ``kind``, and that toward ``start``, each
+    as if ``strength`` more rows had it; so a key or kind that is new gets the wider value.
+    """
+    typical = F.lit(start)
+    for by in (kind, key):
+        medians = train.groupBy(by).agg(F.percentile_approx(value, 0.5, 10_000).alias("_median"), F.count(F.lit(1)).alias("_rows"))
+        drawn = (F.coalesce(F.col("_median") * F.col("_rows"), F.lit(0.0)) + typical * strength) / (F.coalesce("_rows", F.lit(0)) + strength)
+        rows = rows.join(medians, by, "left").withColumn("_typical", drawn).drop("_median", "_rows")
+        typical = F.col("_typical")
+    return rows.withColumnRenamed("_typical", name)
 
 
-def expected_payment_model(claims: DataFrame, split_date: str = SPLIT_DATE, strength: float = 20.0) -> DataFrame:
+def expected_payment_model(
+    claims: DataFrame, procedures: DataFrame, providers: DataFrame, split_date: str = SPLIT_DATE, strength: float = 20.0
+) -> DataFrame:
     """Predict paid amounts of non-denied claims served from ``split_date`` on.
 
-    Learns the median paid/billed ratio per procedure and a per-provider median
-    adjustment to it, each drawn toward the overall value as if ``strength`` more
-    rows had it; expected_paid is billed times the adjusted ratio.
+    Learns the median paid/billed ratio per procedure within its category, and a median
+    adjustment to it per provider within its specialty; expected_paid is billed times
+    the adjusted ratio.
     """
+    categories = procedures.groupBy("procedure_id").agg(F.min("category").alias("category"))
+    specialties = providers.groupBy("provider_id").agg(F.min("specialty").alias("specialty"))
     rows = claims.where(
         F.col("claim_status").isin("Paid", "Approved")
         & (F.col("billed_amount") > 0) & (F.col("paid_amount") > 0)
     ).withColumn("ratio", F.col("paid_amount") / F.col("billed_amount"))
+    rows = rows.join(categories, "procedure_id", "left").join(specialties, "provider_id", "left")
     split = F.lit(split_date).cast("date")
-    train = rows.where(F.col("service_date") < split)
-    predict = rows.where(F.col("service_date") >= split)
+    train, predict = rows.where(F.col("service_date") < split), rows.where(F.col("service_date") >= split)
     overall = train.agg(F.percentile_approx("ratio", 0.5, 10_000)).first()[0] or 0.5
-    by_proc = train.groupBy("procedure_id").agg(
-        F.percentile_approx("ratio", 0.5, 10_000).alias("proc_ratio"), F.count(F.lit(1)).alias("_np")
-    ).select("procedure_id", _drawn(F.col("proc_ratio"), F.col("_np"), overall, strength).alias("proc_ratio"))
-    base = F.coalesce(F.col("proc_ratio"), F.lit(overall))
-    adjusted = train.join(by_proc, "procedure_id", "left").withColumn("rel", F.col("ratio") / base)
-    by_prov = adjusted.groupBy("provider_id").agg(
-        F.percentile_approx("rel", 0.5, 10_000).alias("prov_adj"), F.count(F.lit(1)).alias("_nv")
-    ).select("provider_id", _drawn(F.col("prov_adj"), F.col("_nv"), 1.0, strength).alias("prov_adj"))
-    return (
-        predict.join(by_proc, "procedure_id", "left")
-        .join(by_prov, "provider_id", "left")
-        .select(
-            "claim_id",
-            (F.col("billed_amount") * base * F.coalesce(F.col("prov_adj"), F.lit(1.0))).alias("expected_paid"),
-        )
-    )
+    by_procedure = ("ratio", "procedure_id", "category", overall, strength, "usual")
+    adjusted = _with_typical(train, train, *by_procedure).withColumn("relative", F.col("ratio") / F.col("usual"))
+    predict = _with_typical(predict, train, *by_procedure)
+    predict = _with_typical(predict, adjusted, "relative", "provider_id", "specialty", 1.0, strength, "adjustment")
+    return predict.select("claim_id", (F.col("billed_amount") * F.col("usual") * F.col("adjustment")).alias("expected_paid"))
 
 
 def _share(part: Column, whole: Column) -> Column:

@@ -344,7 +344,8 @@ def denial_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 def expected_payment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     from carelake.operators import models
 
-    return models.expected_payment_model(_raw(spark, raw_dir).claims)
+    raw = _raw(spark, raw_dir)
+    return models.expected_payment_model(raw.claims, raw.procedures, raw.providers)
 
 
 def member_utilization_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
