@@ -1,8 +1,8 @@
 """Learned models over claims, trained and applied with Spark MLlib.
 
 * Denial risk: logistic regression on filing delay, amount, provider type and
-  smoothed historical denial rates of the claim's provider, procedure and
-  diagnosis (target encoding computed with group-bys on the training rows).
+  smoothed historical denial rates of the claim's provider, procedure, diagnosis
+  and their categories (target encoding computed with group-bys on the training rows).
 * Expected payment: the paid-to-billed ratio learned as robust group medians
   (procedure and its category, then an adjustment by provider and specialty),
   applied to the billed amount.
@@ -59,7 +59,9 @@ def _denial_features(claims: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
-def denial_risk_model(claims: DataFrame, providers: DataFrame, split_date: str = SPLIT_DATE) -> DataFrame:
+def denial_risk_model(
+    claims: DataFrame, providers: DataFrame, procedures: DataFrame, diagnoses: DataFrame, split_date: str = SPLIT_DATE
+) -> DataFrame:
     """Train on labelled claims served before ``split_date``; score the rest.
 
     Labelled rows have one of the five valid statuses; the label is 'Denied'.
@@ -69,11 +71,13 @@ def denial_risk_model(claims: DataFrame, providers: DataFrame, split_date: str =
         "label", (F.col("claim_status") == "Denied").cast("double")
     )
     feats = _denial_features(labelled, providers)
+    for parent, key, kind in [(procedures, "procedure_id", "procedure_category"), (diagnoses, "diagnosis_id", "diagnosis_category")]:
+        feats = feats.join(parent.groupBy(key).agg(F.min("category").alias(kind)), key, "left")
     train = feats.where(F.col("service_date") < F.lit(split_date).cast("date"))
     score = feats.where(F.col("service_date") >= F.lit(split_date).cast("date"))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     encoded_cols, learned = [], train
-    for key in ["provider_id", "procedure_id", "diagnosis_id"]:
+    for key in ["provider_id", "procedure_id", "diagnosis_id", "procedure_category", "diagnosis_category"]:
         train = _with_rate(train, learned, key, prior, F.col("label"))
         score = _with_rate(score, learned, key, prior)
         encoded_cols.append(f"{key}_rate")

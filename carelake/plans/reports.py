@@ -338,7 +338,7 @@ def denial_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     from carelake.operators import models
 
     raw = _raw(spark, raw_dir)
-    return models.denial_risk_model(raw.claims, raw.providers)
+    return models.denial_risk_model(raw.claims, raw.providers, raw.procedures, raw.diagnoses)
 
 
 def expected_payment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
