@@ -31,10 +31,19 @@ DAY_FIRST = r"(?:0?[1-9]|[12]\d|3[01])\.(?:0?[1-9]|1[0-2])\.(?:19|20)\d\d(?![\d.
 MONTH_FIRST = r"(?:0?[1-9]|1[0-2])/(?:0?[1-9]|[12]\d|3[01])/(?:19|20)\d\d(?![\d/])"
 SSN = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
 CARD = r"\d(?:[ -]?\d){12,18}(?![0-9A-Za-z])"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}(?!\d)|\+\d{10,14}(?!\d)"
-#: In this order: where two forms begin at one place, the earlier one is taken.
-FORMS = [EMAIL, SECRET, IPV4, ISO_DATE, DAY_FIRST, MONTH_FIRST, SSN, CARD, PHONE]
-ANY = rf"(?<![0-9A-Za-z._%+-])(?:{'|'.join(FORMS)})"
+PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}(?!\d)|(?:\+|00(?=[1-9]\d{10,12}(?!\d)))\d{10,14}(?!\d)"
+START = r"(?<![0-9A-Za-z._%+-])"
+#: A card may also follow another number and a hyphen.
+CARD_START = r"(?<![0-9A-Za-z._%+])(?<!\D-)(?<!^-)"
+#: A group that a hyphen ties to the number before it begins no card, unless the card is in one piece.
+PRINTED_START = rf"(?:{START}|{CARD_START}(?=\d{{13,19}}(?![0-9A-Za-z])))"
+#: How cards are printed: in one piece, or in groups of 4-4-4-4(-3), 4-6-5, 4-6-4 or 4-3-3-3.
+PRINTED = r"^(?:\d+|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5}|\d{4}([ -])\d{3}\3\d{3}\3\d{3})$"
+ONE_SEPARATOR = r"^\d+(?:([ -])\d+(?:\1\d+)*)?$"
+#: Stands for the cards of a text that has none.
+NOTHING = "(?!)"
+#: Texts without a match hold no personal data.
+MAYBE = rf"{START}(?:{'|'.join([EMAIL, SECRET, IPV4, ISO_DATE, DAY_FIRST, MONTH_FIRST, SSN, PHONE])})|{CARD_START}{CARD}"
 
 #: 1900-01-01 to 2099-12-31 has 73,049 days.
 DAYS = (17, 4297)
@@ -87,7 +96,51 @@ def _card(value: Column, key: str) -> Column:
     inner = feistel(F.substring(digits, F.lit(2), n).cast("long"), _ten_to(half), _ten_to(n - half), key, "card")
     body = F.concat(F.substring(digits, 1, 1), F.lpad(inner.cast("string"), n, "0"))
     check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda c: F.call_function("luhn_check", F.concat(body, c.cast("string"))))[0]
-    return F.when(F.call_function("luhn_check", digits), _written_as(value, F.concat(body, check.cast("string")))).otherwise(value)
+    return _written_as(value, F.concat(body, check.cast("string")))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _valid_cards(text: Column, start: str) -> Column:
+    """From each number of a text on: the runs of whole numbers that pass the check of card numbers, short ones first."""
+    runs = F.regexp_extract_all(text, F.lit(rf"{start}(?=({CARD}))"), F.lit(1))
+    parts = lambda run: F.transform(
+        F.array(*(F.regexp_extract(run, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0) for n in range(13, 20))), lambda x: F.struct(x.alias("card"), (x == run).alias("whole"))
+    )
+    return F.filter(F.flatten(F.transform(runs, parts)), lambda x: (x["card"] != "") & F.call_function("luhn_check", _digits(x["card"])))
+
+
+def _cards(text: Column) -> Column:
+    """A pattern of the card numbers in a text.
+
+    A card can stand beside other numbers (its expiry date, a security code, a phone
+    number), so every run of whole numbers is checked.  Cards as they are printed come
+    first; other groupings are looked for in what those leave.
+    """
+    pattern = lambda cards: _let(
+        F.array_join(F.array_distinct(cards), "|"), lambda x: F.when(x == "", NOTHING).otherwise(F.concat(F.lit("(?:"), x, F.lit(")(?![0-9A-Za-z])")))
+    )
+    printed = pattern(F.transform(F.filter(_valid_cards(text, PRINTED_START), lambda x: x["card"].rlike(PRINTED)), lambda x: x["card"]))
+
+    def with_others(printed: Column) -> Column:
+        rest = F.regexp_replace(text, F.concat(F.lit(CARD_START), printed), F.lit("#"))
+        others = F.filter(_valid_cards(rest, CARD_START), lambda x: x["whole"] | x["card"].rlike(ONE_SEPARATOR))
+        return F.concat(printed, F.lit("|"), pattern(F.reverse(F.transform(others, lambda x: x["card"]))))
+
+    return F.when(text.rlike(CARD_START + CARD), _let(printed, with_others)).otherwise(NOTHING)
+
+
+def _any(cards: Column) -> Column:
+    """The pattern of all personal data in a text with these cards.
+
+    Where two forms begin at one place, the earlier one is taken.  A phone number ends before a card.
+    """
+    before_phone = "|".join([EMAIL, SECRET, IPV4, ISO_DATE, DAY_FIRST, MONTH_FIRST, SSN])
+    phone = PHONE.replace(r"|\d{2,4})(?:[ .-]", r"|(?!CARDS)\d{2,4})(?:[ .-](?!CARDS)")
+    return F.replace(F.lit(rf"{START}(?:{before_phone})|{CARD_START}(?:CARDS)|{START}(?:{phone})"), F.lit("CARDS"), cards)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -146,7 +199,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_a(DAY_FIRST), _date("d.M.yyyy")(value, key))
         .when(is_a(MONTH_FIRST), _date("M/d/yyyy")(value, key))
         .when(is_a(SSN), _ssn(value, key))
-        .when(is_a(CARD), _card(value, key))
+        .when(is_a(CARD) & F.call_function("luhn_check", _digits(value)), _card(value, key))
         .otherwise(_phone(value, key))
     )
 
@@ -157,11 +210,13 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     A NULL text stays NULL, an empty one empty.  Rows may repeat and need no id.
     """
     text = F.col(f"`{text_col}`")
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    between = F.split(text, ANY, -1)
-    new = F.transform(found, lambda v: pseudonym(v, key))
-    rebuilt = F.concat(between[0], F.array_join(F.zip_with(new, F.slice(between, 2, F.size(found)), lambda a, b: F.concat(a, b)), ""))
-    return docs.withColumn(text_col, F.when(text.rlike(ANY), rebuilt).otherwise(text))
+
+    def rebuilt(pattern: Column) -> Column:
+        found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
+        new = F.transform(found, lambda v: pseudonym(v, key))
+        return _let(between, lambda b: F.concat(b[0], F.array_join(F.zip_with(new, F.slice(b, 2, F.size(b) - 1), lambda x, y: F.concat(x, y)), "")))
+
+    return docs.withColumn(text_col, F.when(text.rlike(MAYBE), _let(_any(_cards(text)), rebuilt)).otherwise(text))
 
 
 def session_key() -> str:
