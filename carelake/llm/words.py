@@ -116,6 +116,16 @@ def word_bytes(part: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lengths, part.data[spans(starts, lengths)]
 
 
+def runs(inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of True, none of which goes on past a cut."""
+    inner = cuts[(cuts > 0) & (cuts < len(inside))]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    first[inner], last[inner - 1] = inside[inner], inside[inner - 1]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places of spans, one span after another."""
     ends = np.cumsum(lengths)
