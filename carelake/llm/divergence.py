@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.words import LOWER, runs, slices, spans
-from carelake.session import shared_dir
+from carelake.session import shared_dir, work_dir
 
 #: A term is kept if it occurs in so many documents of its language.
 MIN_DOCUMENTS = 30
@@ -196,6 +196,11 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
         F.coalesce("lang_total", F.lit(0)).alias("lang_total"),
         F.greatest(F.ceil(F.col("size") / SEGMENT_TERMS), F.lit(1)).alias("segments"),
     )
+    # One row a language.  Stored, its size is known before it is joined, so that Spark need not
+    # deal the terms out by language, which would bring a whole language into one task.
+    path = work_dir(docs.sparkSession, "languages")
+    sized.write.parquet(path)
+    sized = docs.sparkSession.read.parquet(path)
     # Every source has a tree in every segment, also where it lacks all of its terms.
     prior = F.lit(PRIOR) * F.col("size")
     heads = counts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sized, "lang").select(
