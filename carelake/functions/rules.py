@@ -76,7 +76,7 @@ def approval_rate_large(allowed: Column | str, billed: Column | str) -> Column:
 def approval_rate_pct(allowed: Column | str, billed: Column | str) -> Column:
     """Per-claim approval rate: allowed / billed * 100 rounded half up to 2
     places, from the raw amounts rounded half up to 6 decimals (not the cent
-    values).  0 when billed is 0, negative or NULL; NULL when allowed is NULL.
+    values).  0 when billed so rounded is 0, negative or NULL; otherwise NULL when allowed is NULL.
 
     The exact path needs the micro-unit amounts as named columns, so this
     expression is for frames that carry ``_allowed_micros`` and
@@ -95,7 +95,7 @@ def with_micro_units(df, allowed: str = "allowed_amount", billed: str = "billed_
 
 
 def approval_rate_combine(small: Column, large: Column, billed: Column | str) -> Column:
-    """The rate from whichever path applies; 0 when billed is not positive.
+    """The rate from whichever path applies; 0 when billed is not at least half a micro-unit.
 
     ``large`` is read twice on purpose: Catalyst then keeps the projection that
     computes it apart from this one instead of inlining the bulky decimal code
@@ -103,7 +103,8 @@ def approval_rate_combine(small: Column, large: Column, billed: Column | str) ->
     the JIT compiles.
     """
     rate = F.when(large.isNotNull(), large).otherwise(small)
-    return F.when(col_of(billed) > 0, rate).otherwise(F.lit(Decimal("0.00"))).cast(MONEY)
+    positive = F.coalesce(F.col("_billed_micros") > 0, col_of(billed) > 0)
+    return F.when(positive, rate).otherwise(F.lit(Decimal("0.00"))).cast(MONEY)
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:

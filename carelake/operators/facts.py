@@ -5,8 +5,19 @@ dimensions, claim size, submission speed and write-off.  Every join is a left
 outer equi-join on the natural id, so no claim is lost and a repeated
 dimension id multiplies the claim's rows, exactly as the warehouse defines it.
 
-``fact_claim_procedures`` joins staged claims to ``fact_claims`` on claim_id
-(for claim_key) and to the member, provider, procedure and date dimensions.
+``fact_claim_procedures`` has, for each staged claim, a row per fact_claims row
+with the same claim_id (for claim_key), multiplied again by repeated member,
+provider and procedure ids.
+
+Both facts are numbered before their joins run.  Repeated dimension ids are known
+beforehand, so it is known how many rows each claim will have, and running totals
+over one narrow row per claim_id say where its keys begin; the joins only add each
+row's place among its claim's.  As the rows of one claim_id have consecutive keys,
+the second fact never has to read the first: the claim's range of keys is enough.
+
+Staged claims and key ranges are stored in equal buckets by claim_id, so bringing
+them together moves no rows.  Claims without an id would all share a bucket; each
+distinct one has a range of its own instead.
 
 Join strategy is left to Catalyst and adaptive execution: a dimension whose
 measured size is under the broadcast threshold is broadcast, a larger one is
@@ -17,14 +28,19 @@ its date range, is broadcast explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from functools import reduce
+from operator import mul
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import rules
-from carelake.operators.keys import with_surrogate_key
+from carelake.operators.keys import content_hash, with_running_totals
+from carelake.session import work_dir
 
 FACT_CLAIMS_COLUMNS = [
-    "claim_id", "member_key", "provider_key", "procedure_key", "diagnosis_key",
+    "claim_key", "claim_id", "member_key", "provider_key", "procedure_key", "diagnosis_key",
     "service_date_key", "member_id", "provider_id", "procedure_id", "diagnosis_id",
     "service_date", "submitted_date", "days_to_submit", "claim_status", "is_paid",
     "is_denied", "billed_amount", "allowed_amount", "paid_amount",
@@ -32,99 +48,142 @@ FACT_CLAIMS_COLUMNS = [
     "submission_speed", "loaded_at",
 ]
 
+FACT_CLAIM_PROCEDURES_COLUMNS = [
+    "claim_procedure_key", "claim_key", "member_key", "provider_key", "procedure_key", "service_date_key",
+    "claim_id", "procedure_id", "cpt_code", "procedure_name", "procedure_category",
+    "standard_cost", "billed_amount", "paid_amount", "cost_variance",
+    "cost_variance_category", "claim_status", "is_paid", "loaded_at",
+]
+
+#: Equal claims without an id are dealt into so many ranges of keys.
+COPY_RANGES = 64
+
+
+def _in_buckets(df: DataFrame, name: str, sort: list[str]) -> DataFrame:
+    """Store ``df`` in buckets by ``_range`` and read it back, bucket by bucket.
+
+    The data lie in the shared folder; the catalog entry only lends Spark the layout
+    and goes again at once.
+    """
+    spark = df.sparkSession
+    buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"{name}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, "_range").write.bucketBy(buckets, "_range").sortBy("_range", *sort)
+    writer.option("path", work_dir(spark, name)).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
+def number_claims(stg_claims: DataFrame, **dimensions: DataFrame) -> DataFrame:
+    """Staged claims, stored once, with the ranges of keys that both facts give them.
+
+    ``dimensions`` are the keyed ``member``, ``provider``, ``procedure`` and ``diagnosis``
+    rows that the facts will join.  Added columns: ``_claims`` rows of fact_claims with this
+    claim_id, whose keys follow ``_first_claim``, this claim's own after ``_claims_before``
+    of them; ``_first_procedure`` and ``_procedures_before`` likewise for the second fact,
+    where each claim_key counts separately.
+    """
+    columns = stg_claims.columns
+    claims, repeats = stg_claims, {}
+    for name, rows in dimensions.items():
+        repeated = rows.groupBy(f"{name}_id").agg(F.count(F.lit(1)).alias(f"_{name}s")).where(f"_{name}s > 1")
+        claims = claims.join(repeated, f"{name}_id", "left")
+        repeats[name] = F.coalesce(f"_{name}s", F.lit(1))
+    copy = F.pmod(F.monotonically_increasing_id(), F.lit(COPY_RANGES))
+    unnamed = F.concat(F.lit("copy "), F.hex("_content"), F.lit(" "), copy)
+    claims = claims.withColumn("_content", content_hash(columns)).select(
+        *columns,
+        "_content",
+        F.when(F.col("claim_id").isNull(), unnamed).otherwise(F.concat(F.lit("claim "), "claim_id")).alias("_range"),
+        reduce(mul, repeats.values()).alias("_claim_rows"),
+        reduce(mul, (n for name, n in repeats.items() if name != "diagnosis")).alias("_procedure_rows"),
+    )
+    stored = _in_buckets(claims, "staged_claims", ["procedure_id", "_content"])
 
-def _calendar_keys(dim_dates: DataFrame) -> DataFrame:
-    return F.broadcast(
-        dim_dates.select(
-            F.col("date").alias("service_date"), F.col("date_key").alias("service_date_key")
-        )
+    unnamed_only = lambda c: F.min(F.when(F.col("claim_id").isNull(), F.col(c))).alias(c)
+    ranges = stored.groupBy("_range").agg(
+        F.min("claim_id").alias("claim_id"), unnamed_only("procedure_id"), unnamed_only("_content"),
+        F.sum("_claim_rows").alias("_claims"), F.sum("_procedure_rows").alias("_procedures"),
+    )
+    # A claim without an id meets no row of fact_claims and stands once in the second fact.
+    ranges = ranges.withColumn("_procedures", F.when(F.col("claim_id").isNull(), F.col("_procedures")).otherwise(F.col("_procedures") * F.col("_claims")))
+    order = [F.col(c).asc_nulls_last() for c in ("claim_id", "procedure_id", "_content", "_range")]
+    ranges = with_running_totals(ranges, order, {"_claims": "_first_claim", "_procedures": "_first_procedure"})
+    ranges = _in_buckets(ranges.select("_range", "_claims", "_first_claim", "_first_procedure"), "claim_keys", [])
+
+    earlier = Window.partitionBy("_range").orderBy(F.col("procedure_id").asc_nulls_last(), "_content")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
+    return stored.join(ranges, "_range").select(
+        *columns, "_claims", "_first_claim", before("_claim_rows").alias("_claims_before"),
+        "_first_procedure", before("_procedure_rows").alias("_procedures_before"), "_procedure_rows",
     )
 
 
-def fact_claim_rows(
-    stg_claims: DataFrame,
+def _with_dimensions(claims: DataFrame, dim_dates: DataFrame, dimensions: dict[str, DataFrame]) -> tuple[DataFrame, Column]:
+    """Join the dimensions; also return each row's place among those that its claim then has."""
+    place = F.lit(0)
+    for name, rows in dimensions.items():
+        same = Window.partitionBy(f"{name}_id")
+        rows = rows.where(F.col(f"{name}_id").isNotNull()).select(
+            "*",
+            (F.col(f"{name}_key") - F.min(f"{name}_key").over(same)).alias(f"_{name}_place"),
+            F.count(F.lit(1)).over(same).alias(f"_{name}s"),
+        )
+        claims = claims.join(rows, f"{name}_id", "left")
+        place = place * F.coalesce(f"_{name}s", F.lit(1)) + F.coalesce(f"_{name}_place", F.lit(0))
+    days = dim_dates.select(F.col("date").alias("service_date"), F.col("date_key").alias("service_date_key"))
+    return claims.join(F.broadcast(days), "service_date", "left"), place
+
+
+def fact_claims(
+    numbered_claims: DataFrame,
     dim_members: DataFrame,
     dim_providers: DataFrame,
     dim_procedures: DataFrame,
     dim_diagnoses: DataFrame,
     dim_dates: DataFrame,
 ) -> DataFrame:
-    """fact_claims without claim_key."""
-    j = (
-        stg_claims.join(dim_members.select("member_id", "member_key"), "member_id", "left")
-        .join(dim_providers.select("provider_id", "provider_key"), "provider_id", "left")
-        .join(dim_procedures.select("procedure_id", "procedure_key"), "procedure_id", "left")
-        .join(dim_diagnoses.select("diagnosis_id", "diagnosis_key"), "diagnosis_id", "left")
-        .join(_calendar_keys(dim_dates), "service_date", "left")
-    )
+    """The claim fact; ``numbered_claims`` come from ``number_claims`` over the same dimensions."""
+    rows, place = _with_dimensions(numbered_claims, dim_dates, {
+        "member": dim_members.select("member_id", "member_key"),
+        "provider": dim_providers.select("provider_id", "provider_key"),
+        "procedure": dim_procedures.select("procedure_id", "procedure_key"),
+        "diagnosis": dim_diagnoses.select("diagnosis_id", "diagnosis_key"),
+    })
     derived = {
+        "claim_key": F.col("_first_claim") + F.col("_claims_before") + place + 1,
         "write_off_amount": rules.write_off_amount("billed_amount", "paid_amount"),
         "claim_size": rules.claim_size("billed_amount"),
         "submission_speed": rules.submission_speed("days_to_submit"),
     }
-    return j.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_CLAIMS_COLUMNS])
+    return rows.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_CLAIMS_COLUMNS])
 
 
-def fact_claims(
-    stg_claims: DataFrame,
-    dim_members: DataFrame,
-    dim_providers: DataFrame,
-    dim_procedures: DataFrame,
-    dim_diagnoses: DataFrame,
-    dim_dates: DataFrame,
-) -> DataFrame:
-    rows = fact_claim_rows(
-        stg_claims, dim_members, dim_providers, dim_procedures, dim_diagnoses, dim_dates
-    )
-    return with_surrogate_key(rows, ["claim_id"], "claim_key")
-
-
-FACT_CLAIM_PROCEDURES_COLUMNS = [
-    "claim_key", "member_key", "provider_key", "procedure_key", "service_date_key",
-    "claim_id", "procedure_id", "cpt_code", "procedure_name", "procedure_category",
-    "standard_cost", "billed_amount", "paid_amount", "cost_variance",
-    "cost_variance_category", "claim_status", "is_paid", "loaded_at",
-]
-
-
-def fact_claim_procedure_rows(
-    stg_claims: DataFrame,
-    fact_claims: DataFrame,
+def fact_claim_procedures(
+    numbered_claims: DataFrame,
     dim_members: DataFrame,
     dim_providers: DataFrame,
     dim_procedures: DataFrame,
     dim_dates: DataFrame,
 ) -> DataFrame:
-    """fact_claim_procedures without claim_procedure_key."""
-    procs = dim_procedures.select(
-        "procedure_id", "procedure_key", "cpt_code", "procedure_name",
-        F.col("category").alias("procedure_category"), "standard_cost",
-    )
-    j = (
-        stg_claims.join(fact_claims.select("claim_id", "claim_key"), "claim_id", "left")
-        .join(dim_members.select("member_id", "member_key"), "member_id", "left")
-        .join(dim_providers.select("provider_id", "provider_key"), "provider_id", "left")
-        .join(procs, "procedure_id", "left")
-        .join(_calendar_keys(dim_dates), "service_date", "left")
-    )
+    """The claim-procedure fact, with the claim keys that ``fact_claims`` gives the same ``numbered_claims``."""
+    named = F.col("claim_id").isNotNull()
+    keys = F.sequence(F.col("_first_claim") + 1, F.col("_first_claim") + F.col("_claims"))
+    claims = numbered_claims.withColumn("claim_key", F.explode(F.when(named, keys).otherwise(F.array(F.lit(None).cast("long")))))
+    rows, place = _with_dimensions(claims, dim_dates, {
+        "member": dim_members.select("member_id", "member_key"),
+        "provider": dim_providers.select("provider_id", "provider_key"),
+        "procedure": dim_procedures.select(
+            "procedure_id", "procedure_key", "cpt_code", "procedure_name",
+            F.col("category").alias("procedure_category"), "standard_cost",
+        ),
+    })
+    times = F.when(named, F.col("_claims")).otherwise(1)
+    earlier = F.coalesce(F.col("claim_key") - F.col("_first_claim") - 1, F.lit(0)) * F.col("_procedure_rows")
     derived = {
+        "claim_procedure_key": F.col("_first_procedure") + F.col("_procedures_before") * times + earlier + place + 1,
         "cost_variance": rules.cost_variance("billed_amount", "standard_cost"),
         "cost_variance_category": rules.cost_variance_category("billed_amount", "standard_cost"),
     }
-    return j.select(
-        *[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_CLAIM_PROCEDURES_COLUMNS]
-    )
-
-
-def fact_claim_procedures(
-    stg_claims: DataFrame,
-    fact_claims: DataFrame,
-    dim_members: DataFrame,
-    dim_providers: DataFrame,
-    dim_procedures: DataFrame,
-    dim_dates: DataFrame,
-) -> DataFrame:
-    rows = fact_claim_procedure_rows(
-        stg_claims, fact_claims, dim_members, dim_providers, dim_procedures, dim_dates
-    )
-    return with_surrogate_key(rows, ["claim_id", "procedure_id"], "claim_procedure_key")
+    return rows.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_CLAIM_PROCEDURES_COLUMNS])

@@ -11,10 +11,13 @@ rereads the table instead of re-sorting with new boundaries.  Each partition's
 row count then gives its running offset (one small row per partition), and a
 row's key is its partition's offset plus its position.
 
-A tie breaker is appended to the sort key, so a key value shared by a large
-share of the rows (a hot id, NULL, or a large group of identical copies) is
-still spread over many range partitions instead of landing in one task.  Ties
-may be numbered in any order, so this changes no result.
+Rows with equal keys are ordered by a hash of their content, the load timestamp
+aside, so equal input always gets equal keys.  Only wholly equal rows are told
+apart by where they stand.  So a key value shared by a large share of the rows (a
+hot id, NULL, or a large group of identical copies) is still spread over many
+range partitions instead of landing in one task.
+
+``with_running_totals`` does the same for rows that stand for several others each.
 """
 
 from __future__ import annotations
@@ -28,48 +31,52 @@ from carelake.sources.schemas import CALENDAR_END, CALENDAR_START
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def with_surrogate_key(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
-    """Prepend ``name`` numbering all rows 1..N in ``order_by`` byte order, NULLs last.
+def content_hash(columns: list[str]) -> Column:
+    """A hash of a row's content, the same in every run: the load timestamp is left out."""
+    return F.xxhash64(*[F.col(c) for c in columns if c != "loaded_at"])
 
-    Ties are broken by the row hash, so a recomputation numbers distinct rows the
-    same way.
-    """
-    spark = df.sparkSession
+
+def _sorted_once(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` range-sorted and stored, with each row's sorted partition and position."""
+    path = work_dir(df.sparkSession, f"sorted-{name}")
+    df.orderBy(*order).select(*df.columns, F.monotonically_increasing_id().alias("_mid")).write.parquet(path)
+    position = F.bitwise_not(F.shiftleft(F.lit(-1).cast("long"), _POS_BITS)).bitwiseAND(F.col("_mid"))
+    stored = df.sparkSession.read.parquet(path)
+    return stored.select(*df.columns, F.shiftright("_mid", _POS_BITS).alias("_part"), position.alias("_pos"))
+
+
+def _before(amount: str) -> Column:
+    """Sum of ``amount`` over the partitions before each one; there is one small row per partition."""
+    return F.coalesce(F.sum(amount).over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def with_surrogate_key(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
+    """Prepend ``name`` numbering all rows 1..N in ``order_by`` byte order, NULLs last."""
     cols = df.columns
-    tiebreak = F.xxhash64(*[F.col(c) for c in cols]).alias("_tiebreak")
-    order = [F.col(c).asc_nulls_last() for c in order_by] + [F.col("_tiebreak")]
-    path = work_dir(spark, f"sorted-{name}")
-    # Identical rows share a content hash; mixing in each row's position lets
-    # the range partitioner split even a large group of copies.  The sorted
-    # pass is written once, so its tie order never has to be reproduced.
-    spread_tiebreak = F.xxhash64(F.col("_tiebreak"), F.monotonically_increasing_id()).alias("_tiebreak")
-    (
-        df.select(*cols, tiebreak)
-        .select(*cols, spread_tiebreak)
-        .orderBy(*order)
-        .select(*cols, F.monotonically_increasing_id().alias("_mid"))
-        .write.parquet(path)
-    )
-    stored = spark.read.parquet(path)
-    mid = F.col("_mid")
-    positioned = stored.select(
-        *cols,
-        F.shiftright(mid, _POS_BITS).alias("_part"),
-        F.bitwise_not(F.shiftleft(F.lit(-1).cast("long"), _POS_BITS)).bitwiseAND(mid).alias("_pos"),
-    )
-    # One row per sorted partition; the sizes of the partitions before it give its offset.
+    marked = df.select(*cols, content_hash(cols).alias("_content"), F.monotonically_increasing_id().alias("_place"))
+    order = [*(F.col(c).asc_nulls_last() for c in order_by), F.col("_content"), F.col("_place")]
+    positioned = _sorted_once(marked, order, name)
     sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    offsets = sizes.select("_part", _before("_n").alias("_offset"))
     keyed = positioned.join(F.broadcast(offsets), "_part")
     return keyed.select((F.col("_offset") + F.col("_pos") + 1).alias(name), *cols)
 
 
+def with_running_totals(df: DataFrame, order: list[Column], totals: dict[str, str]) -> DataFrame:
+    """Add, for each ``amount: name`` of ``totals``, the sum of ``amount`` over all rows before a row.
+
+    ``order`` must tell all rows apart, so that no task receives a large group of equal ones.
+    """
+    positioned = _sorted_once(df, order, "totals")
+    sums = positioned.groupBy("_part").agg(*[F.sum(a).alias(a) for a in totals])
+    offsets = sums.select("_part", *[_before(a).alias(f"_offset_{a}") for a in totals])
+    inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    own = positioned.select("*", *[F.coalesce(F.sum(a).over(inside), F.lit(0)).alias(n) for a, n in totals.items()])
+    return own.join(F.broadcast(offsets), "_part").select(
+        *df.columns, *[(F.col(n) + F.col(f"_offset_{a}")).alias(n) for a, n in totals.items()]
+    )
+
+
 def date_spine(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, column ``date``."""
     days = spark.sql(

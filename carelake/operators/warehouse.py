@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carelake.functions import rules
 from carelake.operators import dims, facts, staging
 from carelake.operators.keys import dim_dates, with_surrogate_key
-from carelake.session import run_timestamp, work_dir
+from carelake.session import run_timestamp
 from carelake.sources.raw import RawTables
 from carelake.sources.schemas import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
 
@@ -66,17 +66,6 @@ class Warehouse:
     def stg_claims(self) -> DataFrame:
         return staging.stg_claims(self.raw.claims, self.loaded_at)
 
-    @cached_property
-    def staged_claims(self) -> DataFrame:
-        """Staged claims written once to the shared folder.
-
-        A build of all marts reads them for both facts and, twice each, for the
-        sorting of their keys; single models read ``stg_claims``.
-        """
-        path = work_dir(self.spark, "staged-claims")
-        self.stg_claims.write.parquet(path)
-        return self.spark.read.parquet(path)
-
     # staged entities with their surrogate keys: all that the facts need of the dimensions
     @cached_property
     def keyed_providers(self) -> DataFrame:
@@ -129,18 +118,24 @@ class Warehouse:
         return dims.diagnosis_rows(self.stg_diagnoses, self.stg_claims)
 
     # facts
+    @cached_property
+    def numbered_claims(self) -> DataFrame:
+        return facts.number_claims(
+            self.stg_claims, member=self.keyed_members, provider=self.keyed_providers,
+            procedure=self.keyed_procedures, diagnosis=self.keyed_diagnoses,
+        )
+
     @cached_property
     def fact_claims(self) -> DataFrame:
         return facts.fact_claims(
-            self.stg_claims, self.keyed_members, self.keyed_providers,
+            self.numbered_claims, self.keyed_members, self.keyed_providers,
             self.keyed_procedures, self.keyed_diagnoses, self.dim_dates,
         )
 
     @cached_property
     def fact_claim_procedures(self) -> DataFrame:
         return facts.fact_claim_procedures(
-            self.stg_claims, self.fact_claims, self.keyed_members,
-            self.keyed_providers, self.keyed_procedures, self.dim_dates,
+            self.numbered_claims, self.keyed_members, self.keyed_providers, self.keyed_procedures, self.dim_dates,
         )
 
     def claim_rows(self, procedure: bool = False, calendar: bool = False) -> DataFrame:

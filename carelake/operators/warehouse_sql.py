@@ -15,8 +15,7 @@ def _warehouse_sql_ctes() -> str:
     a6 = f"CAST({dec('allowed_amount', 6, 24)} * 1000000 AS HUGEINT)"
     b6 = f"CAST({dec('billed_amount', 6, 24)} * 1000000 AS HUGEINT)"
     approval = (
-        f"CASE WHEN billed_amount > 0 THEN (CASE WHEN {b6} > 0 THEN "
-        f"CAST(CAST({half_up(f'{a6} * 10000', b6)} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) END) "
+        f"CASE WHEN {b6} > 0 THEN CAST(CAST({half_up(f'{a6} * 10000', b6)} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) "
         f"ELSE CAST(0 AS DECIMAL(18,2)) END"
     )
     return f"""

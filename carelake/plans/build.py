@@ -81,7 +81,7 @@ def build_marts(
 
     Dimensions are written first and the facts are built from the stored
     dimensions, so their keys agree; the claim fact is written before the
-    claim-procedure fact, which reads it.  After the commit the raw keys are
+    claim-procedure fact, whose claim keys come from the same numbering.  After the commit the raw keys are
     tested (not NULL, unique); failures are logged and stored as the table
     ``raw_key_tests`` in a commit of their own, and do not undo the build.
     """
@@ -101,14 +101,10 @@ def build_marts(
 
     for name in MART_ORDER[:5]:
         keep(name, getattr(wh, name))
-    fact = keep("fact_claims", facts.fact_claims(
-        wh.staged_claims, stored["dim_members"], stored["dim_providers"],
-        stored["dim_procedures"], stored["dim_diagnoses"], stored["dim_dates"],
-    ))
-    keep("fact_claim_procedures", facts.fact_claim_procedures(
-        wh.staged_claims, fact, stored["dim_members"], stored["dim_providers"],
-        stored["dim_procedures"], stored["dim_dates"],
-    ))
+    keyed = [stored[n] for n in ("dim_members", "dim_providers", "dim_procedures", "dim_diagnoses")]
+    claims = facts.number_claims(wh.stg_claims, **dict(zip(("member", "provider", "procedure", "diagnosis"), keyed)))
+    keep("fact_claims", facts.fact_claims(claims, *keyed, stored["dim_dates"]))
+    keep("fact_claim_procedures", facts.fact_claim_procedures(claims, *keyed[:3], stored["dim_dates"]))
     store.commit(run_id, entries, source_run)
     tables = raw.as_dict()
     key_tests = quality.check_keys_not_null(tables).unionByName(quality.check_keys_unique(tables))

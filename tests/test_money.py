@@ -48,5 +48,5 @@ def test_approval_rate_matches_decimal(spark):
     for r in got:
         a6 = Decimal(repr(r.a)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
         b6 = Decimal(repr(r.b)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
-        want = (a6 * 100 / b6).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if b6 > 0 else None
+        want = (a6 * 100 / b6).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if b6 > 0 else Decimal(0)
         assert r.r == want, (r.a, r.b, r.r, want)

@@ -15,8 +15,9 @@ from carelake.functions.money import to_cents
 from carelake.operators import dims, facts, staging
 from carelake.operators.keys import dim_dates, with_surrogate_key
 from carelake.plans import landing as landing_jobs
+from carelake.session import run_timestamp
 from carelake.sources import catalog, landing
-from carelake.sources.schemas import RAW_CLAIMS, RAW_PROCEDURES, RAW_PROVIDERS
+from carelake.sources.schemas import RAW_CLAIMS, RAW_DIAGNOSES, RAW_MEMBERS, RAW_PROCEDURES, RAW_PROVIDERS
 
 
 def col_values(df, expr):
@@ -50,6 +51,9 @@ def test_status_flags_are_exact(spark):
         (12345678.9, 98765432.1, Decimal("12.50")),
         (4e9, 6e9, Decimal("66.67")),
         (1.0, 3e9, Decimal("0.00")),
+        (0.0000001, 0.0000002, Decimal("0.00")),
+        (None, 0.0000002, Decimal("0.00")),
+        (0.000001, 0.0000005, Decimal("100.00")),
     ],
 )
 def test_approval_rate(spark, allowed, billed, expected):
@@ -160,39 +164,81 @@ def _claim(cid, member, provider, procedure, service, status="Paid", billed=100.
     return (cid, member, provider, procedure, "DX1", service, service, status, billed, paid, paid, 0.0)
 
 
-def test_fact_join_semantics(spark):
+def _repeated_ids(spark, loaded_at=None):
+    """Claims and keyed dimension rows with repeated, unknown and missing ids on either side."""
     d = datetime.date
     claims = staging.stg_claims(spark.createDataFrame([
         _claim("C1", "M1", "P1", "X1", d(2024, 1, 2)),
         _claim("C2", "M_UNKNOWN", "P1", "X_UNKNOWN", d(2027, 1, 1)),
-        _claim("C3", "M1", "P1", "X1", d(2024, 1, 3)),
-        _claim("C3", "M1", "P1", "X1", d(2024, 1, 4)),
-    ], RAW_CLAIMS))
-    members = staging.stg_members(spark.createDataFrame(
-        [("M1", "A", "B", "F", d(1990, 1, 1), None, None, None, None, None, None, "HMO", d(2020, 1, 1), True)],
-        "member_id string, first_name string, last_name string, gender string, date_of_birth date, "
-        "address string, city string, state string, zip_code string, phone string, email string, "
-        "plan_type string, enrollment_date date, is_active boolean",
-    ))
-    providers = staging.stg_providers(spark.createDataFrame(
-        [("P1", "N", "Clinic", "Urology", "1234567890", None, None, None, None, None, True)], RAW_PROVIDERS))
-    procs = staging.stg_procedures(spark.createDataFrame([("X1", "00001", "n", "Lab", 80.0)], RAW_PROCEDURES))
-    diags = staging.stg_diagnoses(spark.createDataFrame([("DX1", "A00", "d", "c")],
-                                                        "diagnosis_id string, icd10_code string, diagnosis_name string, category string"))
-    dm, dp = dims.dim_members(members, claims), dims.dim_providers(providers, claims)
-    dpr, ddx = dims.dim_procedures(procs, claims), dims.dim_diagnoses(diags, claims)
-    cal = dim_dates(spark)
-    fc = facts.fact_claims(claims, dm, dp, dpr, ddx, cal)
-    rows = {(r.claim_id, r.service_date): r for r in fc.collect()}
-    assert len(rows) == 4 and sorted(r.claim_key for r in rows.values()) == [1, 2, 3, 4]
-    unknown = rows[("C2", d(2027, 1, 1))]
+        _claim("C3", "M1", "P1", "X2", d(2024, 1, 3)),
+        _claim("C3", "M2", "P1", "X1", d(2024, 1, 4)),
+        _claim("C3", "M2", "P1", "X1", d(2024, 1, 4)),
+        _claim(None, "M2", "P1", "X1", d(2024, 1, 5)),
+        _claim(None, "M1", None, "X1", d(2024, 1, 5)),
+        *[_claim(None, None, None, None, None)] * 3,
+    ], RAW_CLAIMS).repartition(3), loaded_at)
+    person = lambda i, plan: (i, "A", "B", "F", d(1990, 1, 1), *[None] * 6, plan, d(2020, 1, 1), True)
+    members = staging.stg_members(spark.createDataFrame([person("M1", "HMO"), person("M2", "HMO"), person("M2", "PPO"), person(None, "PPO")], RAW_MEMBERS), loaded_at=loaded_at)
+    providers = staging.stg_providers(spark.createDataFrame([("P1", name, "Clinic", "Urology", "1234567890", *[None] * 5, True) for name in "NNO"], RAW_PROVIDERS), loaded_at)
+    procs = staging.stg_procedures(spark.createDataFrame([("X1", "00001", "n", "Lab", 80.0), ("X2", "00002", "n", "Lab", None)], RAW_PROCEDURES), loaded_at)
+    diags = staging.stg_diagnoses(spark.createDataFrame([("DX1", "A00", "d", "c"), ("DX1", "A01", "d", "c")], RAW_DIAGNOSES), loaded_at)
+    dims = {"member": members, "provider": providers, "procedure": procs, "diagnosis": diags}
+    return claims, {name: with_surrogate_key(df, [f"{name}_id"], f"{name}_key") for name, df in dims.items()}
+
+
+def _both_facts(claims, dims, days):
+    numbered = facts.number_claims(claims, **dims)
+    return facts.fact_claims(numbered, *dims.values(), days), facts.fact_claim_procedures(numbered, *list(dims.values())[:3], days)
+
+
+def test_fact_join_semantics(spark):
+    claims, dims = _repeated_ids(spark)
+    days = dim_dates(spark)
+    first, second = _both_facts(claims, dims, days)
+    plain = claims
+    for name, df in dims.items():
+        plain = plain.join(df.select(f"{name}_id", f"{name}_key"), f"{name}_id", "left")
+    ids = ["claim_id", "member_key", "provider_key", "procedure_key", "diagnosis_key", "service_date"]
+    assert sorted(map(str, first.select(ids).collect())) == sorted(map(str, plain.select(ids).collect()))
+    rows = sorted(first.collect())
+    assert [r.claim_key for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.claim_id for r in rows] == sorted([r.claim_id for r in rows], key=lambda c: (c is None, c))
+    unknown = next(r for r in rows if r.claim_id == "C2")
     assert unknown.member_key is None and unknown.service_date_key is None and unknown.procedure_key is None
-    fcp = facts.fact_claim_procedures(claims, fc, dm, dp, dpr, cal).collect()
-    assert len([r for r in fcp if r.claim_id == "C3"]) == 4
-    c2 = [r for r in fcp if r.claim_id == "C2"][0]
+
+    plain = claims.join(first.select("claim_id", "claim_key"), "claim_id", "left")
+    for name in ("member", "provider", "procedure"):
+        plain = plain.join(dims[name].select(f"{name}_id", f"{name}_key"), f"{name}_id", "left")
+    ids = ["claim_id", "claim_key", "member_key", "provider_key", "procedure_key", "procedure_id"]
+    assert sorted(map(str, second.select(ids).collect())) == sorted(map(str, plain.select(ids).collect()))
+    rows = sorted(second.collect(), key=lambda r: r.claim_procedure_key)
+    assert [r.claim_procedure_key for r in rows] == list(range(1, len(rows) + 1))
+    order = [(r.claim_id is None, r.claim_id or "", r.procedure_id is None, r.procedure_id or "") for r in rows]
+    assert order == sorted(order)
+    assert all(r.claim_key is None for r in rows if r.claim_id is None)
+    c2 = next(r for r in rows if r.claim_id == "C2")
     assert c2.cost_variance is None and c2.cost_variance_category == "Within Range"
 
 
+def test_equal_input_gives_equal_keys(spark):
+    builds = []
+    for year in (2024, 2025):
+        claims, dims = _repeated_ids(spark, run_timestamp(datetime.datetime(year, 1, 1)))
+        tables = [*dims.values(), *_both_facts(claims.repartition(year % 5 + 1), dims, dim_dates(spark))]
+        builds.append([sorted(map(str, t.drop("loaded_at").collect())) for t in tables])
+    assert builds[0] == builds[1]
+
+
+def test_claims_meet_their_keys_without_moving(spark):
+    claims, dims = _repeated_ids(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = facts.number_claims(claims, **dims)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
 def test_only_denied_provider_is_no_activity(spark):
     d = datetime.date(2024, 1, 1)
     claims = staging.stg_claims(spark.createDataFrame(
