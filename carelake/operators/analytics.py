@@ -22,6 +22,7 @@ from carelake.functions.money import (
     pct,
     pct_money,
 )
+from carelake.functions.sql_text import cents
 from carelake.sources.schemas import PROCEDURE_CATEGORIES
 
 
@@ -418,6 +419,36 @@ def provider_denial_trend(fact_rows: DataFrame) -> DataFrame:
     )
 
 
+def claims_by_calendar_day(dim_dates: DataFrame, stg_claims: DataFrame) -> DataFrame:
+    """Every day of the calendar with its claims and what was paid for them.
+
+    Days without care are rows too, so that gaps in the feed show and moving
+    averages over the rows are averages over days.
+    """
+    days = stg_claims.groupBy(F.col("service_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("paid_amount").cast(TOTAL).alias("total_paid")
+    )
+    zero = F.lit(0)
+    return dim_dates.drop("loaded_at").join(days, "date", "left").select(
+        *[c for c in dim_dates.columns if c != "loaded_at"],
+        F.coalesce("claims", zero).alias("claims"), F.coalesce("total_paid", zero).cast(TOTAL).alias("total_paid"),
+    )
+
+
+#: Reference SQL (DuckDB): the calendar dimension without its load timestamp.
+DIM_DATES_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day_of_month,
+       CAST(dayofweek(d) AS INTEGER) AS day_of_week, strftime(d, '%b') AS month_name, strftime(d, '%a') AS day_name,
+       'Q' || quarter(d) AS quarter_name, dayofweek(d) IN (0, 6) AS is_weekend
+FROM (SELECT CAST(range AS DATE) AS d FROM range(DATE '2020-01-01', DATE '2027-01-01', INTERVAL 1 DAY))"""
+
+#: Reference SQL (DuckDB): claims counted on each day of that calendar.
+CLAIMS_BY_CALENDAR_DAY_SQL = f"""
+SELECT d.*, count(c.service_date) AS claims, CAST(coalesce(sum({cents('c.paid_amount')}), 0) AS DECIMAL(28,2)) AS total_paid
+FROM ({DIM_DATES_SQL}) d LEFT JOIN raw_claims c ON c.service_date = d.date GROUP BY ALL"""
+
+
 def member_cost_concentration(member_totals: DataFrame, shares: tuple[int, ...] = (1, 5, 10)) -> DataFrame:
     """Share of all paid carried by the top 1, 5 and 10 percent of members.
 

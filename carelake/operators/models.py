@@ -6,6 +6,8 @@
 * Expected payment: the paid-to-billed ratio learned as robust group medians
   (procedure and its category, then an adjustment by provider and specialty),
   applied to the billed amount.
+* Member cost: a Tweedie regression, made for totals with many zeros, from a year of
+  claims to the paid total of the year after.
 * Utilisation clusters: k-means on per-member claim volume, paid amounts,
   patient share and procedure-category mix.
 
@@ -21,10 +23,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.money import TOTAL, to_cents
+from carelake.operators.current_claims import current_members, latest_versions, repaired
 from carelake.sources.schemas import PROCEDURE_CATEGORIES, VALID_STATUSES
 
 SPLIT_DATE = "2026-01-01"
@@ -137,6 +141,57 @@ def expected_payment_model(
     return predict.select("claim_id", (F.col("billed_amount") * F.col("usual") * F.col("adjustment")).alias("expected_paid"))
 
 
+FORECAST_FROM = "2026-07-01"
+
+
+def _known_claims(claims: DataFrame, day: Column) -> DataFrame:
+    """Claims served and filed before ``day``, each as its latest version filed by then."""
+    known = latest_versions(claims.where((F.col("submitted_date") < day) & (F.col("service_date") < day)))
+    paid = F.coalesce(to_cents("paid_amount"), F.lit(0)).cast("double")
+    return known.select(repaired("member_id").alias("member_id"), "service_date", paid.alias("paid"))
+
+
+def _member_year(people: DataFrame, claims: DataFrame, day: Column) -> DataFrame:
+    """What the year before ``day`` tells about each member."""
+    served = claims.where(F.col("service_date") >= F.add_months(day, -12))
+    recent = F.col("service_date") >= F.add_months(day, -3)
+    usage = served.groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("paid").alias("paid"), F.max("paid").alias("largest"), F.count_if(recent).alias("recent")
+    )
+    log = lambda c: F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)))
+    age = F.coalesce((F.year(day) - F.year("date_of_birth")).cast("double"), F.lit(40.0)) / 100
+    return people.join(usage, "member_id", "left").select(
+        "member_id", *[log(c).alias(f"log_{c}") for c in ("claims", "paid", "largest", "recent")], age.alias("age"), (age * age).alias("age_squared")
+    )
+
+
+def member_cost_forecast(members: DataFrame, claims: DataFrame, cutoff: str = FORECAST_FROM) -> DataFrame:
+    """Expected paid total of each member for services in the twelve months from ``cutoff``.
+
+    The model learns how the year before last led to last year's cost, and applies that to
+    last year.  Claims served or filed on or after ``cutoff`` are not read; those filed
+    after the first of the two years are not known to its features either.  One row per
+    repaired member id: ``member_id`` and ``predicted_paid``, never NULL or negative.
+    """
+    day = F.lit(cutoff).cast("date")
+    before = F.add_months(day, -12)
+    people = current_members(members).select("member_id", "date_of_birth")
+    known = _known_claims(claims, day)
+    cost = known.where(F.col("service_date") >= before).groupBy("member_id").agg(F.greatest(F.sum("paid"), F.lit(0.0)).alias("cost"))
+    train = _member_year(people, _known_claims(claims, before), before).join(cost, "member_id", "left").fillna(0.0, ["cost"])
+    score = _member_year(people, known, day)
+    if not train.where("cost > 0").limit(1).count():  # nothing was ever paid
+        return score.select("member_id", F.lit(0.0).alias("predicted_paid"))
+    inputs = [c for c in score.columns if c != "member_id"]
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=inputs, outputCol="features"),
+        GeneralizedLinearRegression(
+            family="tweedie", variancePower=1.5, linkPower=0.0, labelCol="cost", predictionCol="predicted_paid", regParam=0.01, maxIter=50
+        ),
+    ]).fit(train)
+    return model.transform(score).select("member_id", "predicted_paid")
+
+
 def _share(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
 

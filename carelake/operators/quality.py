@@ -195,23 +195,18 @@ def quality_suite(tables: dict[str, DataFrame]) -> DataFrame:
 class QualityCheckFailed(RuntimeError):
     """Raised after a check run when one or more checks FAIL."""
 
-    def __init__(self, failing: list[tuple[str, str, str | None]]):
+    def __init__(self, failing: list[str]):
         self.failing = failing
-        names = ", ".join(f"{c} on {t}" + (f".{col}" if col else "") for c, t, col in failing)
-        super().__init__(f"quality checks failed: {names}")
+        super().__init__(f"quality checks failed: {', '.join(failing)}")
 
 
-def enforce(results: DataFrame) -> None:
-    """Raise QualityCheckFailed naming every FAIL row; WARN rows pass.
+def failing_checks(results: DataFrame) -> list[str]:
+    """The name of every FAIL row, such as 'critical_nulls on raw_claims.claim_id'; WARN rows pass.
 
     Only FAIL rows reach the driver, and there is at most one per check.
     """
-    failing = [
-        (r["check_name"], r["table_name"], r["column_name"])
-        for r in results.where(F.col("status") == "FAIL").collect()
-    ]
-    if failing:
-        raise QualityCheckFailed(failing)
+    failing = results.where(F.col("status") == "FAIL").orderBy("check_name", "table_name", "column_name").collect()
+    return [f"{r.check_name} on {r.table_name}" + (f".{r.column_name}" if r.column_name else "") for r in failing]
 
 
 def quality_report(claims: DataFrame) -> DataFrame:

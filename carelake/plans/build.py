@@ -85,9 +85,13 @@ def build_marts(
     tested (not NULL, unique); failures are logged and stored as the table
     ``raw_key_tests`` in a commit of their own, and do not undo the build.
     """
-    marts_dir = marts_dir or work_dir(spark, "marts")
     raw, source_run = _raw_from_store(spark, raw_dir)
     wh = Warehouse(raw, as_of, calendar_start, calendar_end, run_ts)
+    return store_marts(spark, wh, marts_dir or work_dir(spark, "marts"), source_run)
+
+
+def store_marts(spark: SparkSession, wh: Warehouse, marts_dir: str, source_run: str | None = None) -> DataFrame:
+    """Store the seven marts of ``wh`` in one commit, then test the raw keys; report each model's rows."""
     store = catalog.TableStore(spark, marts_dir)
     run_id = catalog.new_run_id()
     stored: dict[str, DataFrame] = {}
@@ -106,7 +110,7 @@ def build_marts(
     keep("fact_claims", facts.fact_claims(claims, *keyed, stored["dim_dates"]))
     keep("fact_claim_procedures", facts.fact_claim_procedures(claims, *keyed[:3], stored["dim_dates"]))
     store.commit(run_id, entries, source_run)
-    tables = raw.as_dict()
+    tables = wh.raw.as_dict()
     key_tests = quality.check_keys_not_null(tables).unionByName(quality.check_keys_unique(tables))
     tests_path = store.write("raw_key_tests", key_tests, run_id)
     failing = spark.read.parquet(tests_path).where(F.col("status") == "FAIL").collect()
@@ -116,34 +120,45 @@ def build_marts(
     return spark.createDataFrame([(n, c) for n, _, c in entries], "model_name string, row_count bigint")
 
 
-def run_quality_checks(
-    spark: SparkSession, raw_dir: str, results_dir: str | None = None, enforce: bool = True
-) -> DataFrame:
-    """Run every check, store the results, then fail naming each FAIL.
+def judge(spark: SparkSession, tables: dict[str, DataFrame], results_dir: str, source_run: str | None = None) -> DataFrame:
+    """Run every check on the raw ``tables``, and store the results with a verdict on them.
 
-    The check results are stored before judging, so they survive the failure.
-    The summary report is computed and stored only when nothing fails.
+    The table ``verdict`` has one row: ``passed``, and ``failing``, which names each check
+    that found a FAIL.  It becomes current together with the ``check_results`` it is
+    about.  The summary report is stored only when nothing fails.  Returns the results.
     """
-    results_dir = results_dir or work_dir(spark, "quality")
-    raw, source_run = _raw_from_store(spark, raw_dir)
-    store = catalog.TableStore(spark, results_dir)
-    run_id = catalog.new_run_id()
-    path = store.write("check_results", quality.quality_suite(raw.as_dict()), run_id)
+    store, run_id = catalog.TableStore(spark, results_dir), catalog.new_run_id()
+    path = store.write("check_results", quality.quality_suite(tables), run_id)
     results = spark.read.parquet(path)
-    entries = [("check_results", path, results.count())]
-    failing = results.where(F.col("status") == "FAIL").limit(1).count() > 0
+    failing = quality.failing_checks(results)
+    verdict = spark.createDataFrame([(not failing, failing)], "passed boolean, failing array<string>")
+    entries = [("check_results", path, results.count()), ("verdict", store.write("verdict", verdict, run_id), 1)]
     if not failing:
-        report = store.write("quality_report", quality.quality_report(raw.claims), run_id)
-        entries.append(("quality_report", report, 1))
+        entries.append(("quality_report", store.write("quality_report", quality.quality_report(tables["raw_claims"]), run_id), 1))
     store.commit(run_id, entries, source_run)
-    if enforce:
-        quality.enforce(results)
     return results
 
 
-def quality_check_run(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The quality run with failures recorded but not raised: its stored results."""
-    return run_quality_checks(spark, raw_dir, enforce=False)
+def require_passed(spark: SparkSession, results_dir: str) -> None:
+    """Stop a job, naming each FAIL, if the last verdict stored in ``results_dir`` found any."""
+    verdict = catalog.TableStore(spark, results_dir).table("verdict").first()
+    if not verdict.passed:
+        raise quality.QualityCheckFailed(verdict.failing)
+
+
+def run_quality_checks(
+    spark: SparkSession, raw_dir: str, results_dir: str | None = None, enforce: bool = False
+) -> DataFrame:
+    """Run every check on a raw folder and store results and verdict; return the results.
+
+    With ``enforce``, a run that found any FAIL then ends in an error that names each.
+    """
+    results_dir = results_dir or work_dir(spark, "quality")
+    raw, source_run = _raw_from_store(spark, raw_dir)
+    results = judge(spark, raw.as_dict(), results_dir, source_run)
+    if enforce:
+        require_passed(spark, results_dir)
+    return results
 
 
 def daily_refresh(
@@ -151,13 +166,14 @@ def daily_refresh(
     landing_dir: str,
     root_dir: str | None = None,
     as_of: str = DEFAULT_AS_OF,
-    enforce: bool = True,
+    enforce: bool = False,
 ) -> DataFrame:
     """Load the raw tables, rebuild the marts, then run the quality checks.
 
     Each stage commits atomically, and the marts commit records the raw load it
     was built from, so a rerun after a stop at any point ends with the same
-    tables.  A failing check fails the run after the marts are stored.  The
+    tables.  A failing check marks the run as failed in its stored verdict (see ``judge``),
+    after the marts are stored; with ``enforce`` the run then ends in an error.  The
     result lists every stored table (five raw, seven marts) with its rows.
     """
     root_dir = (root_dir or work_dir(spark, "refresh")).rstrip("/")
@@ -172,12 +188,6 @@ def daily_refresh(
     return summary
 
 
-def daily_refresh_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The daily refresh with check failures recorded but not raised: the
-    table counts of one complete run."""
-    return daily_refresh(spark, landing_dir, enforce=False)
-
-
 # Reference SQL (DuckDB): the row counts these jobs report.
 def _count_sql() -> dict[str, str]:
     from carelake.operators.warehouse_sql import WAREHOUSE_SQL_CTES

@@ -78,6 +78,11 @@ def dim_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).dim_dates
 
 
+def claims_by_calendar_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.claims_by_calendar_day(wh.dim_dates, wh.stg_claims)
+
+
 def fact_claims(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).fact_claims
 
@@ -348,6 +353,13 @@ def expected_payment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return models.expected_payment_model(raw.claims, raw.procedures, raw.providers)
 
 
+def member_cost_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from carelake.operators import models
+
+    raw = _raw(spark, raw_dir)
+    return models.member_cost_forecast(raw.members, raw.claims)
+
+
 def member_utilization_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
     from carelake.operators import models
 

@@ -28,17 +28,15 @@ def test_integrity_odd(spark, odd, name):
     assert_same(df, odd, integrity.INTEGRITY_SQL[name])
 
 
-def test_enforce_names_every_failure(spark):
+def test_every_failure_is_named(spark):
     rows = [
         ("row_count", "raw_providers", None, 49, 50, "FAIL"),
         ("overpaid", "raw_claims", None, 3, 0, "WARN"),
         ("orphan_members", "raw_claims", "member_id", 2, 0, "FAIL"),
     ]
     df = spark.createDataFrame(rows, quality.CHECK_COLUMNS)
-    with pytest.raises(quality.QualityCheckFailed) as err:
-        quality.enforce(df)
-    assert {f[0] for f in err.value.failing} == {"row_count", "orphan_members"}
-    quality.enforce(df.where(F.col("status") != "FAIL"))
+    assert quality.failing_checks(df) == ["orphan_members on raw_claims.member_id", "row_count on raw_providers"]
+    assert quality.failing_checks(df.where(F.col("status") != "FAIL")) == []
 
 
 def test_row_count_threshold_edges(spark):

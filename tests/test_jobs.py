@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from carelake.operators import quality
 from carelake.operators.current_claims import latest_versions
-from carelake.plans import build, incremental, landing, quarantine
+from carelake.plans import build, incremental, landing, quarantine, releases
 from carelake.sources import catalog
+from carelake.sources.raw import RawTables
+from tests.compare import assert_same
 
 
 def _same(a, b):
@@ -68,15 +70,19 @@ def test_marts_reference_keys_of_the_same_build(spark, odd):
 
 def test_refresh_fails_after_storing_and_restart_converges(spark, odd):
     root = tempfile.mkdtemp(prefix="refresh-")
-    with pytest.raises(quality.QualityCheckFailed):
-        build.daily_refresh(spark, odd, root)
+    with pytest.raises(quality.QualityCheckFailed) as stopped:
+        build.daily_refresh(spark, odd, root, enforce=True)
+    verdict = catalog.TableStore(spark, f"{root}/quality").table("verdict").first()
+    assert not verdict.passed and verdict.failing == stopped.value.failing
+    with pytest.raises(quality.QualityCheckFailed):  # a later job that asks first
+        build.require_passed(spark, f"{root}/quality")
     marts = catalog.TableStore(spark, f"{root}/marts").current()
     raw = catalog.TableStore(spark, f"{root}/raw").current()
     assert set(build.MART_ORDER) <= set(marts)
     assert {m[3] for m in marts.values()} == {",".join(sorted({r[2] for r in raw.values()}))}
     # a stop after the next load, before its build: the rerun rebuilds from the newest load
     landing.ingest_raw_tables(spark, odd, f"{root}/raw")
-    summary = build.daily_refresh(spark, odd, root, enforce=False)
+    summary = build.daily_refresh(spark, odd, root)
     counts = {r.table_name: r.row_count for r in summary.collect()}
     assert counts["raw_claims"] == spark.read.parquet(f"{odd}/raw_claims.parquet").count()
     assert counts["fact_claims"] == marts["fact_claims"][1]
@@ -84,7 +90,9 @@ def test_refresh_fails_after_storing_and_restart_converges(spark, odd):
     rebuilt = catalog.TableStore(spark, f"{root}/marts").current()
     assert {m[3] for m in rebuilt.values()} == {",".join(sorted({r[2] for r in newest_raw.values()}))}
     results = catalog.TableStore(spark, f"{root}/quality").table("check_results")
-    assert results.where(F.col("status") == "FAIL").count() > 0
+    failing = results.where(F.col("status") == "FAIL")
+    verdict = catalog.TableStore(spark, f"{root}/quality").table("verdict").first()
+    assert 0 < failing.count() == len(verdict.failing)
 
 
 def test_quality_report_only_when_checks_pass(spark):
@@ -96,6 +104,19 @@ def test_quality_report_only_when_checks_pass(spark):
     results = build.run_quality_checks(spark, raw_dir, out)
     assert results.where(F.col("status") == "FAIL").count() == 0
     assert catalog.TableStore(spark, out).table("quality_report").count() == 1
+    assert tuple(catalog.TableStore(spark, out).table("verdict").first()) == (True, [])
+    build.require_passed(spark, out)
+
+
+def test_only_checked_marts_are_published(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="releases-")
+    assert_same(releases.publish_checked_marts(spark, sf0001, root), sf0001, releases.PUBLISH_CHECKED_MARTS_SQL)
+    marts = catalog.TableStore(spark, f"{root}/marts").current()
+    assert len({marts[m][2] for m in build.MART_ORDER}) == 1
+    raw = RawTables.load(spark, sf0001)
+    failing = releases.publish_if_passed(spark, raw, f"{root}/marts", f"{root}/again")
+    assert failing == catalog.TableStore(spark, f"{root}/again").table("verdict").first().failing
+    assert catalog.TableStore(spark, f"{root}/marts").current() == marts
 
 
 def test_incremental_resume_equals_full_recompute(spark, odd):

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from carelake.operators import models
+from carelake.operators.current_claims import latest_versions, repaired
 from carelake.plans import reports
+from carelake.sources.raw import RawTables
 from carelake.sources.schemas import VALID_STATUSES
 
 
@@ -41,6 +44,37 @@ def test_expected_payment_error(spark, sf001):
     assert median <= 0.20, median
 
 
+def test_member_cost_forecast(spark, sf001):
+    raw = RawTables.load(spark, sf001)
+    found = models.member_cost_forecast(raw.members, raw.claims).cache()
+    assert found.count() == raw.members.select(repaired("member_id")).distinct().count()
+    assert found.where("predicted_paid IS NULL OR predicted_paid < 0").count() == 0
+
+    def paid(first, last):
+        rows = latest_versions(raw.claims).where(F.col("service_date").between(first, last))
+        return rows.groupBy(repaired("member_id").alias("member_id")).agg(F.sum("paid_amount").alias(f"from_{first[:4]}"))
+
+    both = found.join(paid("2026-07-01", "2027-06-30"), "member_id", "left").join(paid("2025-07-01", "2026-06-30"), "member_id", "left").fillna(0.0)
+    error = lambda c: F.sqrt(F.avg((F.col(c) - F.col("from_2026")) ** 2))
+    model, naive = both.agg(error("predicted_paid"), error("from_2025")).first()
+    assert model <= 0.9 * naive, (model, naive)
+    tenth = both.orderBy(F.desc("predicted_paid")).limit(found.count() // 10)
+    assert tenth.agg(F.avg("from_2026")).first()[0] >= 1.5 * both.agg(F.avg("from_2026")).first()[0]
+
+
+def test_forecast_ignores_what_comes_after_the_cutoff(spark, sf0001):
+    raw = RawTables.load(spark, sf0001)
+    later = (F.col("service_date") >= "2026-07-01") | (F.col("submitted_date") >= "2026-07-01") | F.col("submitted_date").isNull()
+    changed = raw.claims.withColumn("paid_amount", F.when(later, F.lit(1e6)).otherwise(F.col("paid_amount")))
+    first, second = (
+        {r.member_id: round(r.predicted_paid, 4) for r in models.member_cost_forecast(raw.members, claims).collect()}
+        for claims in (raw.claims, changed.unionByName(changed.where(later)))
+    )
+    assert first == second
+    nothing = models.member_cost_forecast(raw.members, raw.claims.limit(0))
+    assert nothing.where("predicted_paid != 0").count() == 0 and nothing.count() == len(first)
+
+
 def test_clusters_cover_every_member(spark, sf001):
     out = reports.member_utilization_clusters(spark, sf001)
     members = spark.read.parquet(f"{sf001}/raw_members.parquet").select("member_id").distinct()

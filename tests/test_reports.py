@@ -29,3 +29,8 @@ def test_reports_odd(spark, odd, name):
 @pytest.mark.parametrize("name", ["procedure_cost_analysis", "care_by_geography", "top_providers"])
 def test_reports_sf001(spark, sf001, name):
     assert_same(getattr(reports, name)(spark, sf001), sf001, analytics.REPORT_SQL[name])
+
+
+def test_calendar(spark, odd):
+    assert_same(reports.dim_dates(spark, odd).drop("loaded_at"), odd, analytics.DIM_DATES_SQL)
+    assert_same(reports.claims_by_calendar_day(spark, odd), odd, analytics.CLAIMS_BY_CALENDAR_DAY_SQL)
