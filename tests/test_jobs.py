@@ -108,12 +108,12 @@ def test_quality_report_only_when_checks_pass(spark):
     build.require_passed(spark, out)
 
 
-def test_only_checked_marts_are_published(spark, sf0001):
+def test_only_checked_marts_are_published(spark, sf001):
     root = tempfile.mkdtemp(prefix="releases-")
-    assert_same(releases.publish_checked_marts(spark, sf0001, root), sf0001, releases.PUBLISH_CHECKED_MARTS_SQL)
+    assert_same(releases.publish_checked_marts(spark, sf001, root), sf001, releases.PUBLISH_CHECKED_MARTS_SQL)
     marts = catalog.TableStore(spark, f"{root}/marts").current()
     assert len({marts[m][2] for m in build.MART_ORDER}) == 1
-    raw = RawTables.load(spark, sf0001)
+    raw = RawTables.load(spark, sf001)
     failing = releases.publish_if_passed(spark, raw, f"{root}/marts", f"{root}/again")
     assert failing == catalog.TableStore(spark, f"{root}/again").table("verdict").first().failing
     assert catalog.TableStore(spark, f"{root}/marts").current() == marts
@@ -123,7 +123,7 @@ def test_incremental_resume_equals_full_recompute(spark, odd):
     claims = spark.read.parquet(f"{odd}/raw_claims.parquet")
     job = incremental.provider_rollup_job(spark, tempfile.mkdtemp(prefix="rollup-"))
     job.run(claims, max_days=100)  # stopped after a hundred days
-    assert len(job.log.current()) == 100
+    assert len(job.days()) == 100
     resumed = job.run(claims)
     full = incremental.merge_provider_rollup(incremental.summarize_providers(claims.withColumn("batch", F.lit("all"))))
     assert _same(resumed, full)
@@ -140,12 +140,39 @@ def test_late_rows_of_committed_days_are_merged(spark, odd):
         job.run(claims.where(~late))
     days = {str(r[0] or incremental.UNDATED) for r in claims.where(late).select("submitted_date").distinct().collect()}
     full = incremental.merge_provider_rollup(incremental.summarize_providers(claims.withColumn("batch", F.lit("all"))))
-    first = {day: part[2] for day, part in rollup.log.current().items()}
+    first = rollup.days()
     assert _same(rollup.run(claims), full)
-    assert {day for day, part in rollup.log.current().items() if first.get(day) != part[2]} == days
+    assert {day for day, part in rollup.days().items() if first.get(day) != part} == days
     assert _same(upsert.run(claims), latest_versions(claims))
 
 
+def test_only_touched_buckets_are_stored_again(spark, odd):
+    claims = spark.read.parquet(f"{odd}/raw_claims.parquet").where("claim_id IS NOT NULL")
+    last = F.lit(claims.agg(F.max("submitted_date")).first()[0])
+    new = claims.where(F.col("submitted_date") == last)
+    job = incremental.claim_upsert_job(spark, tempfile.mkdtemp(prefix="upsert-"))
+    job.run(claims.where(~F.col("submitted_date").eqNullSafe(last)))
+    before = job._table()
+    assert _same(job.run(claims), latest_versions(claims))
+    touched = {str(r[0]) for r in new.select(before.bucket()).distinct().collect()}
+    after = job._table().current
+    assert {b for b in after if b != "buckets" and after[b] != before.current.get(b)} == touched and len(touched) < before.buckets
+
+
+def test_corrected_and_withdrawn_rows_are_merged(spark, odd):
+    claims = spark.read.parquet(f"{odd}/raw_claims.parquet")
+    day = claims.where("submitted_date IS NOT NULL").agg(F.min("submitted_date")).first()[0]
+    corrected = claims.where(~F.col("submitted_date").eqNullSafe(F.lit(day))).withColumn(
+        "billed_amount", F.when(F.col("provider_id") == "PRV00001", F.lit(1.5)).otherwise(F.col("billed_amount"))
+    )
+    rollup = incremental.provider_rollup_job(spark, tempfile.mkdtemp(prefix="rollup-"))
+    rollup.run(claims)
+    full = incremental.merge_provider_rollup(incremental.summarize_providers(corrected.withColumn("batch", F.lit("all"))))
+    assert _same(rollup.run(corrected), full)
+    commits = rollup.log.commits().count()
+    assert _same(rollup.run(corrected), full) and rollup.log.commits().count() == commits
+
+
 def test_upsert_keeps_latest_submission(spark, odd):
     claims = spark.read.parquet(f"{odd}/raw_claims.parquet")
     job = incremental.claim_upsert_job(spark, tempfile.mkdtemp(prefix="upsert-"))
