@@ -38,6 +38,8 @@ SLACK = 0.11
 #: Rounds of one candidate per node before what is left is compared pair by pair.
 STAR_ROUNDS = 3
 BLOCK_NODES = 512
+#: Rows of an intermediate table that one task reads.
+TASK_ROWS = 100_000
 
 
 def _minima(found: np.ndarray) -> np.ndarray:
@@ -144,11 +146,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``; few tasks then read a small table, and leave few shuffle files behind."""
+    df = df.checkpoint()
+    return df.coalesce(df.count() // TASK_ROWS + 1)
+
+
 def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Components (node, component) of the nodes that are linked with another."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
-    members = banded.join(shared, "band").checkpoint()
+    members = _stored(banded.join(shared, "band"))
     light = nodes.select("node", "n", "bits")
 
     def likely(pairs: DataFrame) -> DataFrame:
@@ -169,32 +177,36 @@ def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
         met = pairs.join(first, "node").join(second, "center").withColumn("met", F.size(F.array_intersect("a", "b")))
         return met.where(100 * F.col("met") >= percent * (F.size("a") + F.size("b") - F.col("met"))).select("node", "center")
 
-    def apart(labels: DataFrame) -> DataFrame:
-        """Members, with their component, of the bands that more than one component shares."""
-        grouped = members.join(labels, "node")
+    def apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+        """Members, with their component, of the bands that more than one component shares.
+
+        Components only ever merge, so a band that has dropped out need not be looked at again.
+        """
+        grouped = members.select("node", "band").join(labels, "node")
         split = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-        return grouped.join(split.select("band"), "band")
+        return _stored(grouped.join(split.select("band"), "band"))
 
     def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
         """Join the components that links (node, center) connect."""
         one = links.join(labels, "node").select("center", F.col("component").alias("a"))
         both = one.join(labels.withColumnRenamed("node", "center"), "center").select("a", F.col("component").alias("b"))
         joined = connected_components(both).select(F.col("node").alias("component"), F.col("component").alias("to"))
-        return labels.join(joined, "component", "left").select("node", F.coalesce("to", "component").alias("component")).checkpoint()
+        return labels.join(joined, "component", "left").select("node", F.coalesce("to", "component").alias("component")).transform(_stored)
 
-    labels = members.select("node", F.col("node").alias("component")).distinct().checkpoint()
+    labels = _stored(members.select("node", F.col("node").alias("component")).distinct())
+    rest = members
     for turn in range(STAR_ROUNDS):
-        rest = apart(labels).checkpoint()
+        rest = apart(rest, labels)
         drawn = F.min_by(F.struct("node", "component"), F.xxhash64("node", "band", F.lit(turn)))
         stars = rest.join(rest.groupBy("band").agg(drawn.alias("drawn")), "band").where("component != drawn.component")
         stars = likely(stars.select("node", F.col("drawn.node").alias("center")).distinct())
         best = stars.groupBy("node").agg(F.max_by("center", F.struct("likeness", "center")).alias("center"))
-        labels = merged(labels, confirmed(best).checkpoint())
-    rest = apart(labels).checkpoint()
+        labels = merged(labels, _stored(confirmed(best)))
+    rest = apart(rest, labels)
     sizes = rest.select("node", "component").distinct().groupBy("component").agg(F.count("*").alias("size"))
     main = rest.join(sizes, "component").groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
-    beside = rest.join(main, "band").where("component != main").checkpoint()
-    full = rest.select("node", "component").distinct().join(light, "node").checkpoint()
+    beside = rest.join(main, "band").where("component != main").transform(_stored)
+    full = rest.select("node", "component").distinct().join(light, "node").transform(_stored)
 
     def sides(df: DataFrame) -> list[DataFrame]:
         return [df.select(*(F.col(c).alias(f"{c}{i}") for c in df.columns)) for i in (1, 2)]
@@ -209,7 +221,7 @@ def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
     first, second = sides(beside.select("band", "node").join(full, "node"))
     rest = first.join(second, (F.col("band1") == F.col("band2")) & (F.col("component1") < F.col("component2")) & near)
     pairs = rest.select(F.col("node1").alias("node"), F.col("node2").alias("center")).distinct()
-    return merged(labels, confirmed(pairs).unionByName(met).checkpoint())
+    return merged(labels, _stored(confirmed(pairs).unionByName(met)))
 
 
 def _met_in_blocks(small: DataFrame, large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
