@@ -41,7 +41,7 @@ def _pieces(folder: str, size: int):
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", folder), np.uint32(END_ID)).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", folder, special=True), np.uint32(END_ID)).astype("<u4")
                 at = _cut(len(ids), size)
                 for k, (a, b) in enumerate(zip(at, at[1:])):
                     row.append(i), piece.append(k), start.append(a), length.append(b - a), crc.append(zlib.crc32(ids[a:b].tobytes()))

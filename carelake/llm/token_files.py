@@ -99,7 +99,7 @@ def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
         for batch in batches:
             part, id_type = batch.column(2)[0].as_py() if len(batch) else part, batch.column(0).type
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", folder), np.uint32(END_ID))
+                ids = np.append(encode(text.as_py() or "", folder, special=True), np.uint32(END_ID))
                 if runs and size + len(ids) > SEGMENT_TOKENS:
                     yield close()
                     before, doc_ids, runs, size = before + size, [], [], 0

@@ -29,12 +29,11 @@ def test_two_pieces_replace_the_smallest():
 
 def test_pieces_hold_the_ids(spark):
     draw = random.Random(3)
-    texts = [None, "", " \n\n ", "long " * 30_000, "x" * 30_000, "<|endoftext|> é 漢字"] + [" ".join(draw.choices(["word", "naïve", "12", "\t"], k=draw.randrange(600))) for _ in range(60)]
+    texts = [None, "", " \n\n ", "long " * 30_000, "x" * 30_000, "<|endoftext|> é 漢字", "a <|endoftext|> b<|endoftext|><|endoftext|>\n c"] + [" ".join(draw.choices(["word", "naïve", "12", "\t"], k=draw.randrange(600))) for _ in range(60)]
     rows = [("z", i if i else None, t) for i, t in enumerate(texts)] + [("z", 9, texts[9])]
     df = spark.createDataFrame(rows, "piece string, doc_id long, text string").repartition(3)
     got = [r.asDict() for r in pack(df).collect()]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = []
     for _, i, t in rows:
         ids = np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4")

@@ -19,8 +19,7 @@ def test_codes_round_trip_and_random_access():
 
 def test_files_hold_every_document(spark, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = {5: "b c", 1: None, 9: "", 3: "naïve 漢字 <|endoftext|>\n", 12: "word " * 300_000, 40: "x y" * 70, 2: " "}
+    texts = {5: "b c", 1: None, 9: "", 3: "naïve 漢字 <|endoftext|>\n x<|endoftext|>", 12: "word " * 300_000, 40: "x y" * 70, 2: " "}
     df = spark.createDataFrame([(t, i, 0) for i, t in texts.items()], "text string, doc_id long, part int").repartition(3)
     write_tokens(df, str(tmp_path / "t"))
     want, start = [], 0
