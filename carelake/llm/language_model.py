@@ -1,20 +1,17 @@
-"""Scores of documents under a language model that predicts by partial matching.
-
-A text is its words and one end, and its first context is the kind of text it is:
-which of the corpus's commonest words it holds most.  A frequent word is a symbol of
-its own; one that its kind of text has not seen escapes to the counts of all texts.
-Any other word is looked up among all words of the training texts, and a new one
-escapes to its bytes, each of which is predicted from the longest context in a trie
-of up to five bytes.  A symbol that a context has not seen escapes to the next
-shorter one, where the symbols of the longer context are excluded; the chance to
-escape follows the number of different symbols seen (method C for words, D for bytes).  Byte contexts begin
-at the word, so a word's code length is worked out once however often it occurs.  As
-the kind is not told, the chances under all kinds are added up.
-
-Words are counted over all training documents.  What tasks get by broadcast is
-bounded at any size of the corpus: at most 2**20 words can make up 2**-20 of all
-tokens each, and at most 2**20 symbols of an order 2**-20 of all bytes each.  The
-counts of all other words reach their documents by a join.
+"""Scores of documents under a byte model that predicts by partial matching.
+
+A text is read as its lower-cased words with one space between them, and one end.
+Every byte is predicted from the five before it, across words; a text's first bytes
+have marks before them.  The training texts fill a trie of contexts of up to five
+bytes.  A byte that a context has not seen escapes to the next shorter context, where
+the bytes that the longer one has seen are excluded; the chance to escape follows the
+number of different bytes seen (method D).  Below the empty context all bytes are alike.
+
+So the chance of a byte depends on its last five and itself alone.  All contexts are
+kept, as tables: a document brings its own runs of six bytes, each once, and joins
+their chances.  Only how a chance travels depends on how common a run is: common runs
+and words reach the tasks by broadcast.  At most 2**21 runs can make up 2**-21 of all
+bytes each, and at most 2**20 words 2**-20 of all tokens.
 """
 
 from __future__ import annotations
@@ -27,163 +24,158 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.words import Words, word_bytes, words
+from carelake.llm.words import SPACE, Words, words
 from carelake.session import shared_dir
 
 ORDERS = 5
-KINDS = 16
-WORD_SHARE, BYTE_SHARE = 2.0**-20, 2.0**-20
-#: Symbols: 0 ends a word (and stands before it as context), a byte is its value and 1.
-SYMBOLS = 257
+WORD_SHARE, RUN_SHARE = 2.0**-20, 2.0**-21
+#: Bytes that no word holds: before a text, between words, after the last.
+BEGIN, BETWEEN, END = 9, 32, 10
+#: A task adds up its counts until it holds so many, and sends them on in batches.
+HELD, SENT = 1 << 21, 1 << 17
 
 
 @dataclass(frozen=True)
 class Model:
-    """``words``, ``counts``: frequent words by hash; ``marks``: places of the commonest among them.
+    """What training texts hold, as numbers and tables.
 
-    ``chances`` has log10 probabilities, a row for each kind of text: of every
-    frequent word, of any other word, and of the end.  ``new_word`` is that of a word
-    that training has not seen, if it is another word.  ``edges``: sorted codes of (order,
-    context, symbol).
-
-    ``nodes`` are the codes of the contexts; each has its ``total`` count, its number
-    of ``symbols``, and ``shared``: what the next shorter context counts for those symbols.
+    ``counts``: ``n`` of every word (by hash) and run of bytes (by code, ``is_run``).
+    ``edges``: ``n`` of each ``run`` of a context of ``order`` bytes and one more.
+    ``nodes``: each context's ``total``, its number of ``symbols``, and ``shared``, what
+    the next shorter context counts for those.  ``common_words`` and ``common_runs`` are
+    sorted; beside them stand counts and log10 chances.
     """
 
     tokens: int
     distinct: int
     texts: int
-    words: np.ndarray
-    counts: np.ndarray
-    marks: np.ndarray
-    kinds: np.ndarray
-    chances: np.ndarray
-    other_words: float
-    new_word: float
-    edges: np.ndarray
-    edge_counts: np.ndarray
-    nodes: np.ndarray
-    total: np.ndarray
-    symbols: np.ndarray
-    shared: np.ndarray
-
-
-def _stream(lengths: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of words with a mark before and an end after each, and each symbol's place in its word."""
-    ends = np.cumsum(lengths + 2)
-    symbols = np.zeros(ends[-1] if len(ends) else 0, np.int64)
-    place = np.arange(len(symbols)) - np.repeat(ends - lengths - 2, lengths + 2)
-    symbols[(place > 0) & (place <= np.repeat(lengths, lengths + 2))] = data.astype(np.int64) + 1
-    return symbols, place
-
-
-def _contexts(symbols: np.ndarray) -> list[np.ndarray]:
-    """For each order, the code of the symbols before each place."""
-    found = [np.zeros(len(symbols), np.int64)]
-    for order in range(1, ORDERS + 1):
-        before = np.zeros(len(symbols), np.int64)
-        before[order:] = symbols[:-order]
-        found.append(found[-1] + (before << (9 * (order - 1))))
-    return [(order << 54) | (code << 9) for order, code in enumerate(found)]
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: DataFrame
+    edges: DataFrame
+    nodes: DataFrame
+    common_words: np.ndarray
+    word_counts: np.ndarray
+    common_runs: np.ndarray
+    run_chances: np.ndarray
+
+
+def _runs(part: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each byte of a slice's texts, ends included, and its code: the byte and the five before it."""
+    rows = len(part.bounds) - 1
+    kept = ~SPACE[part.data]
+    later = np.ones(len(part.starts), bool)
+    later[part.bounds[:-1][np.diff(part.bounds) > 0]] = False
+    between = part.starts[later] - 1
+    kept[between] = True
+    data = part.data.copy()
+    data[between] = BETWEEN
+    lengths = np.diff(np.append(0, np.cumsum(kept))[part.cuts]) + ORDERS + 1
+    row, ends = np.repeat(np.arange(rows), lengths), np.cumsum(lengths)
+    place = np.arange(len(row)) - np.repeat(ends - lengths, lengths)
+    stream = np.full(len(row), BEGIN, np.int64)
+    stream[ends - 1] = END
+    coded = place >= ORDERS
+    inner = coded.copy()
+    inner[ends - 1] = False
+    stream[inner] = data[kept]
+    code = stream.copy()
+    for k in range(1, ORDERS + 1):
+        code[k:] |= stream[:-k] << (8 * k)
+    return row[coded], code[coded]
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order with the sums of their counts."""
+    joined, n = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(joined)
+    joined, n = joined[order], n[order]
+    first = np.flatnonzero(np.append(True, joined[1:] != joined[:-1])) if len(joined) else order
+    return joined[first], np.add.reduceat(n, first) if len(joined) else n
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = {False: ([], []), True: ([], [])}
+
+    def sent(is_run: bool) -> Iterator[pa.RecordBatch]:
+        keys, n = _summed(*held[is_run]) if held[is_run][0] else (np.zeros(0, np.int64),) * 2
+        held[is_run] = ([], [])
+        for i in range(0, len(keys), SENT):
+            part = keys[i : i + SENT]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), is_run)), pa.array(part), pa.array(n[i : i + SENT])], names=["is_run", "key", "n"])
+
     for batch in batches:
         for part in words(batch.column(0)):
-            hashes, first, n = np.unique(part.hashes, return_index=True, return_counts=True)
-            lengths, data = word_bytes(part, first)
-            offsets = pa.py_buffer(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32))
-            texts = pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), texts, pa.array(n)], names=["hash", "word", "n"])
+            for is_run, found in ((False, part.hashes.view(np.int64)), (True, _runs(part)[1])):
+                keys, n = held[is_run]
+                for values, more in zip((keys, n), np.unique(found, return_counts=True)):
+                    values.append(more)
+                if sum(map(len, keys)) > HELD:
+                    held[is_run] = tuple([x] for x in _summed(keys, n))
+                    if len(held[is_run][0][0]) > HELD // 2:
+                        yield from sent(is_run)
+    yield from sent(False)
+    yield from sent(True)
+
+
+def _levels(run: Column) -> Column:
+    """The ends of a run that are one to six bytes long, each with the length of its context."""
+    ends = [F.struct(F.lit(k).alias("order"), run.bitwiseAND(F.lit((1 << (8 * (k + 1))) - 1)).alias("run")) for k in range(ORDERS + 1)]
+    return F.explode(F.array(*ends)).alias("end")
+
+
+def _trie(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges and nodes of all orders from the counts of the longest runs."""
+    edges = runs.select(_levels(F.col("key")), "n").groupBy("end.order", "end.run").agg(F.sum("n").alias("n")).checkpoint()
+    above = edges.select((F.col("order") + 1).alias("order"), F.col("run").alias("shorter"), F.col("n").alias("above"))
+    below = edges.withColumn("shorter", F.expr("run & (shiftleft(1L, 8 * order) - 1)")).join(above, ["order", "shorter"], "left")
+    nodes = below.groupBy("order", F.shiftright("run", 8).alias("context")).agg(
+        F.sum("n").alias("total"), F.count("*").alias("symbols"), F.coalesce(F.sum("above"), F.lit(0)).alias("shared")
+    )
+    return edges, nodes.checkpoint()
 
 
-def _edge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), 20_000):
-            part = batch.slice(first, 20_000)
-            texts = part.column(0).to_pylist()
-            lengths = np.array([len(x) for x in texts])
-            symbols, place = _stream(lengths, np.frombuffer(b"".join(texts), np.uint8))
-            for order, context in enumerate(_contexts(symbols)):
-                coded = place >= max(order, 1)
-                edge, n = np.unique(context[coded] | symbols[coded], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(edge), pa.array(n)], names=["edge", "n"])
-
-
-def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """Learn from a DataFrame with one ``text`` column.  Also returns the counts (hash, n) of the words that are not frequent."""
+def train(texts: DataFrame) -> Model:
+    """Learn from a DataFrame with one ``text`` column."""
     shared_dir(texts.sparkSession)
-    counted = texts.mapInArrow(_word_counts, "hash long, word binary, n long")
-    vocabulary = counted.groupBy("hash", "word").agg(F.sum("n").alias("n")).checkpoint()
-    ends = texts.count()
-    distinct, running = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    tokens = running + ends
-    frequent = F.col("n") >= max(2.0, tokens * WORD_SHARE)
-    known = vocabulary.where(frequent).select("hash", "n").toArrow()
-    hashes, counts = known["hash"].to_numpy().view(np.uint64), known["n"].to_numpy()
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    marks = np.argsort(-counts, kind="stable")[:KINDS]
-    by_kind = texts.mapInArrow(_kind_counts(hashes, marks), "kind int, place int, n long").groupBy("kind", "place").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros((len(marks) + 1, len(hashes) + 2))
-    seen[by_kind["kind"].to_numpy(), by_kind["place"].to_numpy()] = by_kind["n"].to_numpy()
-    # A new word looks like the other words, however often those occur, so each counts once.
-    size = vocabulary.agg(F.coalesce(F.sum(F.length("word") + 1), F.lit(0))).first()[0]
-    edges = vocabulary.select("word").mapInArrow(_edge_counts, "edge long, n long").groupBy("edge").agg(F.sum("n").alias("n"))
-    kept = edges.where(F.col("n") >= size * BYTE_SHARE).toArrow()
-    others, different = running - counts.sum(), distinct - len(counts)
-    new_word = np.log10(max(different, 1) / max(others + different, 1))
-    share = np.log10((seen[:, -1] + 1) / (ends + len(seen)))
-    trie = _trie(kept["edge"].to_numpy(), kept["n"].to_numpy())
-    model = Model(tokens, distinct + (ends > 0), ends, hashes, counts, marks, share, _chances(seen), float(others + different), float(new_word), *trie)
-    return model, vocabulary.where(~frequent).select("hash", "n")
-
-
-def _kind(part: Words, place: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """For each row, which mark it holds most; a row without any is of the last kind."""
-    rows = len(part.bounds) - 1
-    row = np.repeat(np.arange(rows), np.diff(part.bounds))
-    held = np.stack([np.bincount(row[place == m], minlength=rows) for m in marks] + [np.full(rows, 0.5)], 1)
-    return held.argmax(axis=1)
+    counts = texts.mapInArrow(_counts, "is_run boolean, key long, n long").groupBy("is_run", "key").agg(F.sum("n").alias("n")).checkpoint()
+    sums = {r.is_run: r for r in counts.groupBy("is_run").agg(F.count("*").alias("distinct"), F.sum("n").alias("n")).collect()}
+    ended = F.col("is_run") & (F.col("key").bitwiseAND(F.lit(255)) == END)
+    ends = counts.where(ended).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    size = lambda is_run: sums[is_run].n if is_run in sums else 0
+    tokens, distinct = size(False) + ends, sums[False].distinct if False in sums else 0
+    edges, nodes = _trie(counts.where("is_run"))
+    common = counts.where(~F.col("is_run") & (F.col("n") >= tokens * WORD_SHARE)).select("key", "n").toArrow()
+    seen = _seen(edges.where(F.col("n") >= size(True) * RUN_SHARE), nodes).toArrow()
+    hashes, runs = common["key"].to_numpy(), seen["key"].to_numpy()
+    by_hash, by_run = np.argsort(hashes), np.argsort(runs)
+    return Model(
+        tokens, distinct + (ends > 0), ends, counts, edges, nodes,
+        hashes[by_hash], common["n"].to_numpy()[by_hash], runs[by_run], seen["chance"].to_numpy()[by_run],
+    )
 
 
-def _kind_counts(hashes: np.ndarray, marks: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words(batch.column(0)):
-                place, known = _find(hashes, part.hashes)
-                place = np.where(known, place, len(hashes))
-                kind = _kind(part, place, marks)
-                coded = np.concatenate([np.repeat(kind, np.diff(part.bounds)) * (len(hashes) + 2) + place, kind * (len(hashes) + 2) + len(hashes) + 1])
-                code, n = np.unique(coded, return_counts=True)
-                kind, place = np.divmod(code, len(hashes) + 2)
-                yield pa.RecordBatch.from_arrays([pa.array(kind, pa.int32()), pa.array(place, pa.int32()), pa.array(n)], names=["kind", "place", "n"])
-
-    return run
-
-
-def _chances(seen: np.ndarray) -> np.ndarray:
-    """log10 probabilities of each kind's symbols; what a kind lacks escapes to the counts of all."""
-    every = seen.sum(axis=0) + 1
-    found = seen > 0
-    total, different = seen.sum(axis=1, keepdims=True), np.maximum(found.sum(axis=1, keepdims=True), 1)
-    rest = np.maximum(every.sum() - (every * found).sum(axis=1, keepdims=True), 1)
-    return np.log10(np.where(found, seen, different * every / rest) / (total + different)).astype(np.float32)
-
-
-def _trie(edges: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Edges in order, their counts, and the nodes with what prediction needs of them."""
-    order = np.argsort(edges)
-    edges, n = edges[order], n[order].astype(float)
-    nodes, first = np.unique(edges >> 9, return_index=True)
-    total = np.add.reduceat(n, first) if len(edges) else n
-    symbols = np.diff(np.append(first, len(edges))).astype(float)
-    level, context = edges >> 54, (edges >> 9) & ((1 << 45) - 1)
-    shorter = np.maximum(level - 1, 0)
-    parent = (shorter << 54) | ((context & ((1 << (9 * shorter)) - 1)) << 9) | (edges & 511)
-    above = np.where(level > 0, n[np.searchsorted(edges, parent)] if len(edges) else n, 0)
-    shared = np.add.reduceat(above, first) if len(edges) else n
-    return edges, n, nodes, total, symbols, shared
+def _seen(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Chances of runs that training has seen whole."""
+    longest = edges.where(F.col("order") == ORDERS).withColumn("context", F.shiftright("run", 8))
+    return longest.join(nodes, ["order", "context"]).select(F.col("run").alias("key"), F.log10((F.col("n") - 0.5) / F.col("total")).alias("chance"))
+
+
+def _escaped(runs: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Chances of runs (``key``) that training has not seen whole, from their shorter contexts."""
+    ends = runs.select("key", _levels(F.col("key"))).select("key", "end.*").withColumn("context", F.shiftright("run", 8))
+    found = ends.join(edges, ["order", "run"], "left").join(nodes, ["order", "context"], "left")
+    fields = ("n", "total", "symbols", "shared")
+    wide = found.groupBy("key").agg(*[F.max(F.when(F.col("order") == k, F.col(f))).alias(f"{f}{k}") for k in range(ORDERS + 1) for f in fields])
+    col, zero = (lambda f, k: F.col(f"{f}{k}")), (lambda c: F.coalesce(c, F.lit(0)))
+    chance, unseen = F.lit(0.0), F.lit(True)
+    for k in range(ORDERS, -1, -1):
+        longer = k < ORDERS
+        total = col("total", k) - (zero(col("shared", k + 1)) if longer else 0)
+        different = col("symbols", k) - (zero(col("symbols", k + 1)) if longer else 0)
+        # A context whose every byte is excluded is passed at no cost.
+        part = F.when(col("n", k).isNotNull(), col("n", k) - 0.5).otherwise(different / 2) / total
+        chance = chance + F.when(unseen & (total > 0), F.log10(part)).otherwise(0.0)
+        unseen = unseen & col("n", k).isNull()
+    return wide.select("key", (chance - F.when(unseen, float(np.log10(256))).otherwise(0.0)).alias("chance"))
 
 
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,52 +186,25 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place, table[place] == values
 
 
-def _spelled(model: Model, lengths: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """log10 probability of each word by its bytes."""
-    symbols, place = _stream(lengths, data)
-    contexts = _contexts(symbols)
-    score = np.zeros(len(symbols))
-    todo = np.flatnonzero(place > 0)
-    left_total, left_symbols = np.zeros(len(symbols)), np.zeros(len(symbols))
-    for order in range(ORDERS, -1, -1):
-        here = todo[place[todo] >= order]
-        node, known = _find(model.nodes, contexts[order][here] >> 9)
-        here, node = here[known], node[known]
-        edge, seen = _find(model.edges, contexts[order][here] | symbols[here])
-        total, different = model.total[node] - left_total[here], np.maximum(model.symbols[node] - left_symbols[here], 1)
-        # A context whose every symbol is excluded is passed at no cost.
-        counted = model.edge_counts[edge] if len(model.edges) else total
-        chance = np.where(seen, counted - 0.5, np.where(total > 0, different / 2, 1)) / np.maximum(total, 1)
-        score[here] += np.log10(chance)
-        left_total[here], left_symbols[here] = model.shared[node], model.symbols[node]
-        done = np.zeros(len(symbols), bool)
-        done[here[seen]] = True
-        todo = todo[~done[todo]]
-    score[todo] -= np.log10(SYMBOLS)
-    return np.add.reduceat(score, np.cumsum(lengths + 2) - lengths - 2) if len(lengths) else score
-
-
-def _scored(model: Model, part: Words) -> tuple:
-    """For each row of a slice: tokens, frequent ones, their log10(count + 1), score; and its other words with theirs."""
-    hashes, first, at = np.unique(part.hashes, return_index=True, return_inverse=True)
-    place, frequent = _find(model.words, hashes)
-    place = np.where(frequent, place, len(model.words))
-    spelled = np.zeros(len(hashes))
-    spelled[~frequent] = model.new_word + _spelled(model, *word_bytes(part, first[~frequent]))
-    count = np.append(model.counts, 0)[place]
-    rows = len(part.bounds) - 1
-    row = np.repeat(np.arange(rows), np.diff(part.bounds))
-    per_row = lambda values: np.bincount(row, values[at], rows)
-    under = np.stack([share + chance[-1] + per_row(chance[place]) for share, chance in zip(model.kinds, model.chances)])
-    best = under.max(axis=0)
-    score = best + np.log10((10 ** (under - best)).sum(axis=0)) + per_row(spelled)
-    rare = ~frequent[at]
-    ends = np.searchsorted(row[rare], np.arange(rows + 1)).astype(np.int32)
-    others = [pa.ListArray.from_arrays(ends, x) for x in (part.hashes[rare].view(np.int64), spelled[at][rare].astype(np.float32))]
-    return np.diff(part.bounds) + 1, per_row(frequent.astype(float)), per_row(np.log10(count + 1)), score, *others
-
-
-def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _looked_up(table: np.ndarray, values: np.ndarray, row: np.ndarray, keys: np.ndarray, rows: int) -> tuple:
+    """For each row, how many keys the table has and the sum of their values; the row, key and count of all others."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    place, known = _find(table, distinct)
+    value = np.where(known, values[place], 0.0) if len(table) else np.zeros(len(distinct))
+    known = known[at]
+    rest, left = row[~known], keys[~known]
+    order = np.lexsort((left, rest))
+    rest, left = rest[order], left[order]
+    first = np.flatnonzero(np.append(True, (rest[1:] != rest[:-1]) | (left[1:] != left[:-1]))) if len(rest) else order
+    return np.bincount(row[known], minlength=rows), np.bincount(row, value[at], rows), rest[first], left[first], np.diff(np.append(first, len(rest)))
+
+
+def _listed(row: np.ndarray, keys: np.ndarray, n: np.ndarray, rows: int) -> list[pa.Array]:
+    ends = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
+    return [pa.ListArray.from_arrays(ends, x) for x in (pa.array(keys), pa.array(n.astype(np.int32)))]
+
+
+def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every row of ``docs`` with what ``train`` returned.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those seen in
@@ -248,27 +213,42 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_i
     Repeated rows each get a result; further columns are not read.
     """
     source = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    texts, common_words, common_runs, run_chances = model.texts, model.common_words, model.common_runs, model.run_chances
+    gains = np.log10(model.word_counts + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words(batch.column(1)):
-                n, known, base, total, *others = _scored(model, part)
-                columns = [pa.array(n), pa.array(known.astype(np.int64) + int(model.texts > 0)), pa.array(base + np.log10(model.texts + 1)), pa.array(total)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(n)), *columns, *others], names=["doc_id", "n_tokens", "n_known", "base", "score", "hash", "spelled"])
-
+                n = np.diff(part.bounds)
+                known, base, *rare = _looked_up(common_words, gains, np.repeat(np.arange(len(n)), n), part.hashes.view(np.int64), len(n))
+                _, total, *rare_runs = _looked_up(common_runs, run_chances, *_runs(part), len(n))
+                columns = [pa.array(n + 1), pa.array(known + int(texts > 0)), pa.array(base + np.log10(texts + 1)), pa.array(total)]
+                columns += _listed(*rare, len(n)) + _listed(*rare_runs, len(n))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(n)), *columns], names=names)
+
+    names = ["doc_id", "n_tokens", "n_known", "base", "score", "words", "word_n", "runs", "run_n"]
     kind = source.schema["doc_id"].dataType.simpleString()
-    scored = source.mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, base double, score double, hash array<long>, spelled array<float>")
-    scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    # So far each of these words was taken for a new one; those that training has seen get their own chance.
-    seen = scored.select("row", F.explode(F.arrays_zip("hash", "spelled")).alias("word")).select("row", "word.*").join(counts, "hash")
-    added = seen.groupBy("row").agg(
-        F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"), F.sum(F.log10(F.col("n") / F.lit(max(model.other_words, 1.0))) - F.col("spelled")).alias("better")
+    scored = source.mapInArrow(
+        run, f"doc_id {kind}, n_tokens long, n_known long, base double, score double, words array<long>, word_n array<int>, runs array<long>, run_n array<int>"
     )
+    scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+
+    def rest(keys: str, n: str) -> DataFrame:
+        return scored.select("row", F.explode(F.arrays_zip(F.col(keys).alias("key"), F.col(n).alias("times"))).alias("x")).select("row", "x.*")
+
+    rare_words = rest("words", "word_n").join(model.counts.where(~F.col("is_run")), "key")
+    rare_runs = rest("runs", "run_n")
+    seen = _seen(model.edges, model.nodes)
+    new = rare_runs.select("key").distinct().join(seen, "key", "left_anti")
+    chances = seen.unionByName(_escaped(new, model.edges, model.nodes))
+    added = rare_words.select("row", F.col("times").alias("more"), (F.col("times") * F.log10(F.col("n") + 1)).alias("gain"), F.lit(0.0).alias("chance"))
+    added = added.unionByName(rare_runs.join(chances, "key").select("row", F.lit(0).alias("more"), F.lit(0.0).alias("gain"), (F.col("times") * F.col("chance")).alias("chance")))
+    added = added.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more", "gain", "chance")])
     none = F.lit(float(np.log10(model.tokens + model.distinct + 1)))
     zero = lambda c: F.coalesce(c, F.lit(0))
-    return scored.drop("hash", "spelled").join(added, "row", "left").select(
+    return scored.select("row", "doc_id", "n_tokens", "n_known", "base", "score").join(added, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + zero("more")).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("gain") - F.col("n_tokens") * none).alias("base_score"), (F.col("score") + zero("better")).alias("score"),
+        (F.col("base") + zero("gain") - F.col("n_tokens") * none).alias("base_score"), (F.col("score") + zero("chance")).alias("score"),
     )
 
 
@@ -280,5 +260,5 @@ def held_out(doc_id: Column) -> Column:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all of a folder's ``documents``, learning from those that are not held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    model, counts = train(docs.where(~held_out(F.col("doc_id"))).select("text"))
-    return score(docs, model, counts).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    model = train(docs.where(~held_out(F.col("doc_id"))).select("text"))
+    return score(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

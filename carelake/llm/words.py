@@ -103,19 +103,6 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return joined[np.concatenate(([True], joined[1:] != joined[:-1]))]
 
 
-def word_bytes(part: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lengths of the chosen words of a slice, and their lower-cased bytes one after another."""
-    if not len(part.data):
-        return np.zeros(0, np.int64), part.data
-    inside = ~SPACE[part.data]
-    last = inside.copy()
-    last[:-1] &= ~inside[1:]
-    ends = part.cuts[part.cuts > 0] - 1
-    last[ends] = inside[ends]
-    starts, lengths = part.starts[which], (np.flatnonzero(last) + 1 - part.starts)[which]
-    return lengths, part.data[spans(starts, lengths)]
-
-
 def runs(inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of True, none of which goes on past a cut."""
     inner = cuts[(cuts > 0) & (cuts < len(inside))]

@@ -1,15 +1,15 @@
-"""Language model: exact word statistics, valid probabilities, better than word frequencies."""
+"""Language model: exact word statistics, and chances equal to those of a plain byte model."""
 
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.llm.language_model import SYMBOLS, _spelled, score, train
+from carelake.llm import language_model
+from carelake.llm.language_model import ORDERS, score, train
 
 
 def sentences(n, seed):
@@ -21,36 +21,81 @@ def sentences(n, seed):
     return [text(draw.choice(languages)).capitalize() for _ in range(n)]
 
 
-def test_word_statistics_and_gain(spark):
-    learned, fresh = sentences(1200, 1) + [None, "", " \n"], sentences(60, 2) + [None, "", "zq \t ZQ", "x" * 50_000, "a " * 50_000]
-    as_df = lambda texts: spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string").repartition(3)
-    model, counts = train(as_df(learned).select("text"))
-    split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None]
-    seen = Counter(w for t in learned for w in split(t))
+def split(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+class PlainModel:
+    """Partial matching with dictionaries, one byte after another."""
+
+    def __init__(self, texts):
+        self.seen = defaultdict(Counter)
+        for text in texts:
+            for context, symbol in self.steps(text):
+                for k in range(ORDERS + 1):
+                    self.seen[context[ORDERS - k :]][symbol] += 1
+
+    @staticmethod
+    def steps(text):
+        data = b"\t" * ORDERS + " ".join(split(text)).encode() + b"\n"
+        return [(data[i - ORDERS : i], data[i]) for i in range(ORDERS, len(data))]
+
+    def chance(self, context, symbol):
+        chance, excluded = 1.0, set()
+        for k in range(ORDERS, -1, -1):
+            left = {s: n for s, n in self.seen.get(context[ORDERS - k :], {}).items() if s not in excluded}
+            if not left:
+                continue
+            total = sum(left.values())
+            if symbol in left:
+                return chance * (left[symbol] - 0.5) / total
+            chance *= len(left) / 2 / total
+            excluded |= set(left)
+        return chance / 256
+
+    def score(self, text):
+        return sum(math.log10(self.chance(*step)) for step in self.steps(text))
+
+
+def as_df(spark, texts):
+    return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string").repartition(3)
+
+
+@pytest.mark.parametrize("share", [None, 0.01])
+def test_scores_equal_a_plain_model(spark, monkeypatch, share):
+    """However many runs and words travel by broadcast, every token gets the same chance."""
+    if share:
+        monkeypatch.setattr(language_model, "RUN_SHARE", share)
+        monkeypatch.setattr(language_model, "WORD_SHARE", share)
+    learned = sentences(300, 1) + [None, "", " \n", "a\0b \t c "]
+    fresh = sentences(40, 2) + [None, "", "zq \t ZQ", " a  b ", "日本 語", "x" * 20_000, "a " * 20_000] + learned[:5]
+    model, plain = train(as_df(spark, learned).select("text")), PlainModel(learned)
+    seen = Counter(w for t in learned for w in [*split(t), None])
     tokens, distinct = sum(seen.values()), len(seen)
-    got = {r.doc_id: r for r in score(as_df(fresh), model, counts).collect()}
+    got = {r.doc_id: r for r in score(as_df(spark, fresh), model).collect()}
     assert len(got) == len(fresh)
     for i, text in enumerate(fresh):
-        found, r = split(text), got[i]
+        found, r = [*split(text), None], got[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(found), sum(w in seen for w in found), tokens)
         assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (tokens + distinct + 1)) for w in found))
-        assert r.score < 0
-    assert sum(got[i].score for i in range(60)) > sum(got[i].base_score for i in range(60))
+        assert r.score == pytest.approx(plain.score(text))
+
+
+def test_better_than_word_frequencies_on_new_texts(spark):
+    model = train(as_df(spark, sentences(1200, 1)).select("text"))
+    r = score(as_df(spark, sentences(60, 2)), model).agg(F.sum("score"), F.sum("base_score")).first()
+    assert r[0] > r[1]
 
 
-def test_byte_probabilities_add_up(spark):
-    """All one- and two-letter words, those that go on included, cannot have more than the whole chance."""
-    model, _ = train(spark.createDataFrame([("ab ac ad ba bab abba cab dab",)], "text string"))
-    alphabet = range(256)
-    one = _spelled(model, np.ones(256, int), np.array(alphabet, np.uint8))
-    two = _spelled(model, np.full(65536, 2), np.array([(a, b) for a in alphabet for b in alphabet], np.uint8).ravel())
-    total = (10**one).sum() + (10**two).sum()
-    assert 0.2 < total <= 1 and SYMBOLS == 257
+def test_chances_of_all_bytes_add_up_to_one():
+    plain = PlainModel(["ab ac ad ba bab abba cab dab"])
+    for context in (b"ab ac", b"zzzab", b"\t\t\t\t\t", b"zzzzz"):
+        assert 0.9 < sum(plain.chance(context, s) for s in range(256)) <= 1 + 1e-9
 
 
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    model, counts = train(df.limit(0).select("text"))
-    r = score(df, model, counts).first()
-    assert (r.n_tokens, r.n_known, r.train_tokens) == (3, 0, 0) and r.score < 0
-    assert score(df.limit(0), model, counts).select(F.count("*")).first()[0] == 0
+    model = train(df.limit(0).select("text"))
+    r = score(df, model).first()
+    assert (r.n_tokens, r.n_known, r.train_tokens) == (3, 0, 0) and r.score == pytest.approx(-4 * math.log10(256))
+    assert score(df.limit(0), model).select(F.count("*")).first()[0] == 0
