@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -35,7 +35,7 @@ def normalize_columns(df: DataFrame, case: str = "lower") -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV.  With a schema, fields are typed as declared and a row
     that does not fit fails the read; without one, types are inferred."""
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS)
     if schema is None:
         return normalize_columns(reader.option("inferSchema", "true").csv(path))
     return (
@@ -48,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV to ``path``, replacing an earlier landing file there."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def _empty_as_null(df: DataFrame) -> DataFrame:
