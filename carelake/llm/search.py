@@ -1,15 +1,21 @@
 """Exact top-k search by BM25 over an inverted index in shards.
 
 A shard holds up to 16,384 documents, laid out by their commonest word so that
-neighbours are alike, in blocks of 32.  Its postings are sorted by word and document,
-and each word's largest count share in each block bounds what any document there can
-gain from it.  A query first scores the few blocks with the highest bounds in full;
-after that only blocks whose bound reaches the k-th best score so far are scored, so
-nothing that could belong in the top k is passed over.
+neighbours are alike, in blocks of 32.  Its postings are sorted by word and document.
+A word's largest gain in a shard, and for common words in each block, bounds what any
+document there can get from it.
+
+Every query is first scored in full in one shard, which the queries share out evenly.
+Its k-th best score there is a floor: nothing below it can belong in the top k.  In all
+other shards the common words whose bounds together stay under the floor are left out at
+first.  Their block bounds then tell which documents can still reach it, and only those
+are scored in full, so nothing that could belong in the top k is passed over.
 
 Word frequencies, the number of documents and their mean length are taken over all
 shards before the search, so scores are comparable and the shards' best merge exactly.
-Queries go to all shards in blocks of bounded size.
+Gains are rounded to whole units, as fine as a query's total allows, so that equal texts
+score the same in whatever order they are added up.  Queries go to all shards in blocks
+of bounded size.
 """
 
 from __future__ import annotations
@@ -26,6 +32,10 @@ from carelake.session import work_dir
 
 SHARD_DOCS, SHARD_WORDS, BLOCK = 16_384, 8_000_000, 32
 QUERY_BLOCK = 4096
+# At most this many words of a shard, each in an eighth of its documents or more, can be left out at first.
+COMMON_WORDS = 256
+# The share of the floor that left-out words may add up to: more leaves fewer postings but more documents to check.
+LEFT_OUT = 0.7
 K1, B = 1.2, 0.75
 
 _SHARD = "ids binary, lengths binary, terms binary, starts binary, docs binary, counts binary"
@@ -84,8 +94,9 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = [_read(batch, i)[1] for i in range(len(batch))]
-        yield pa.RecordBatch.from_arrays([pa.array([len(x) for x in sizes], pa.int64()), pa.array([int(x.sum()) for x in sizes], pa.int64())], names=["docs", "words"])
+        shards = [_read(batch, i)[:2] for i in range(len(batch))]
+        columns = [[int(ids.min()) for ids, _ in shards], [len(ids) for ids, _ in shards], [int(lengths.sum()) for _, lengths in shards]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["first_id", "docs", "words"])
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,64 +117,76 @@ def _best(scores: np.ndarray, docs: np.ndarray, ids: np.ndarray, k: int) -> np.n
     return np.stack([docs[order].astype(float), scores[order]])
 
 
-def _search(queries: np.ndarray, cuts: np.ndarray, terms: np.ndarray, weights: np.ndarray, mean: float, k: int):
-    """Search all shards of a partition for a block of queries: query i has terms[cuts[i]:cuts[i + 1]]."""
+class _Shard:
+    """A shard with the gain of each posting and the bounds that searches need."""
+
+    def __init__(self, batch: pa.RecordBatch, i: int, mean: float):
+        self.ids, lengths, self.terms, self.starts, docs, counts = _read(batch, i)
+        self.docs = docs
+        self.gains = (counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[docs] / mean))).astype(np.float32)
+        self.sizes = np.diff(self.starts)
+        self.most = np.maximum.reduceat(self.gains, self.starts[:-1]) if len(self.terms) else self.gains
+        common = np.argsort(-self.sizes, kind="stable")[:COMMON_WORDS]
+        common = common[self.sizes[common] >= len(self.ids) / 8]
+        self.row = np.full(len(self.terms), -1)
+        self.row[common] = np.arange(len(common))
+        blocks = -(-len(self.ids) // BLOCK)
+        self.table = np.zeros((len(common), blocks * BLOCK), np.float32)
+        at = spans(self.starts[common], self.sizes[common])
+        self.table[np.repeat(np.arange(len(common)), self.sizes[common]), self.docs[at]] = self.gains[at]
+        self.block_most = self.table.reshape(len(common), blocks, BLOCK).max(axis=2)
+
+    def best(self, own: np.ndarray, weight: np.ndarray, floor: float, k: int) -> np.ndarray:
+        """The k best documents and their scores, of those that reach ``floor``, for the words at ``own``."""
+        bound = np.rint(weight * self.most[own])
+        order = np.argsort(bound / self.sizes[own])
+        common = self.row[own[order]] >= 0
+        out = common & (np.cumsum(np.where(common, bound[order], 0)) < floor * LEFT_OUT)
+        used, left = order[~out], order[out]
+        lists = [slice(a, b) for a, b in zip(self.starts[own[used]].tolist(), self.starts[own[used] + 1].tolist())]
+        docs = np.concatenate([self.docs[x] for x in lists] or [self.docs[:0]])
+        gains = np.concatenate([self.gains[x] for x in lists] or [self.gains[:0]])
+        scores = np.bincount(docs, np.rint(np.repeat(weight[used], self.sizes[own[used]]) * gains), len(self.ids))
+        found = np.flatnonzero(scores)
+        if len(left):
+            rows, share = self.row[own[left]], weight[left][:, None]
+            reach = np.rint(share * self.block_most[rows]).sum(axis=0)
+            found = np.flatnonzero(scores + np.repeat(reach, BLOCK)[: len(scores)] >= floor)
+            scores[found] += np.rint(share * self.table[rows[:, None], found]).sum(axis=0)
+        found = found[scores[found] >= floor]
+        return _best(scores[found], found, self.ids, k)
+
+
+def _search(queries: np.ndarray, cuts: np.ndarray, terms: np.ndarray, weights: np.ndarray, floors: np.ndarray, homes: np.ndarray | None, mean: float, k: int):
+    """Search all shards of a partition for a block of queries: query i has terms[cuts[i]:cuts[i + 1]].
+
+    With ``homes``, a shard answers only the queries whose home is its smallest id.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A power of two for each query that keeps sums of whole units exact.
+        totals = np.add.reduceat(weights, cuts[:-1]) if len(queries) else weights
+        units = np.exp2(np.ceil(np.log2(totals * (K1 + 1))) - 52)
         for batch in batches:
             for i in range(len(batch)):
-                ids, lengths, held, starts, docs, counts = _read(batch, i)
-                docs = docs.astype(np.int64)
-                gains = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[docs] / mean))
-                # Runs of postings of one word in one block, with the largest gain of each.
-                run_key = np.repeat(np.arange(len(held)), np.diff(starts)) * (1 << 16) + docs // BLOCK
-                runs = np.flatnonzero(np.append(True, np.diff(run_key) > 0)) if len(docs) else np.zeros(0, np.int64)
-                most = np.maximum.reduceat(gains, runs) if len(runs) else gains
-                block_of = docs[runs] // BLOCK
-                run_starts, runs = np.searchsorted(runs, starts), np.append(runs, len(docs))
-                place = np.searchsorted(held, terms)
-                here = place < len(held)
-                here[here] = held[place[here]] == terms[here]
-                found = []
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    own = place[a:b][here[a:b]]
-                    weight = weights[a:b][here[a:b]]
-                    n = run_starts[own + 1] - run_starts[own]
-                    chosen, weight = spans(run_starts[own], n), np.repeat(weight, n)
-                    blocks = block_of[chosen]
-                    bounds = np.bincount(blocks, weight * most[chosen], len(ids) // BLOCK + 1)
-                    found.append(_evaluate(bounds, blocks, chosen, weight, runs, docs, gains, ids, k))
-                size = np.array([f.shape[1] for f in found])
-                ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-                best, scores = np.concatenate(found, axis=1) if found else np.zeros((2, 0))
-                hits = pa.StructArray.from_arrays([pa.array(-scores), pa.array(ids[best.astype(np.int64)])], names=["rank_by", "doc_id"])
-                yield pa.RecordBatch.from_arrays([pa.array(queries), pa.ListArray.from_arrays(ends, hits)], names=["query_id", "hits"])
+                shard = _Shard(batch, i, mean)
+                asking = np.arange(len(queries)) if homes is None else np.flatnonzero(homes == shard.ids.min())
+                place = np.searchsorted(shard.terms, terms)
+                here = place < len(shard.terms)
+                here[here] = shard.terms[place[here]] == terms[here]
+                found = [np.zeros((2, 0))]
+                for q in asking:
+                    own = slice(cuts[q], cuts[q + 1])
+                    best = shard.best(place[own][here[own]], weights[own][here[own]] / units[q], floors[q] / units[q], k)
+                    found.append(best * [[1], [units[q]]])
+                ends = np.cumsum([f.shape[1] for f in found]).astype(np.int32)
+                best, scores = np.concatenate(found, axis=1)
+                hits = pa.StructArray.from_arrays([pa.array(-scores), pa.array(shard.ids[best.astype(np.int64)])], names=["rank_by", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(queries[asking]), pa.ListArray.from_arrays(ends, hits)], names=["query_id", "hits"])
 
     return run
 
 
-def _evaluate(bounds, blocks, chosen, weight, runs, docs, gains, ids, k) -> np.ndarray:
-    """Score the blocks with the highest bounds, then those that can still reach the k-th best."""
-    todo = bounds > 0
-    first = np.zeros(len(bounds), bool)
-    first[np.argsort(-bounds)[: 2 + k // BLOCK]] = True
-    found, least = np.zeros((2, 0)), 0.0
-    for part in (first, ~first):
-        part = part & todo & (bounds >= least * (1 - 1e-9))
-        if not part.any():
-            continue
-        taken = part[blocks]
-        own = chosen[taken]
-        n = runs[own + 1] - runs[own]
-        at = spans(runs[own], n)
-        scores = np.bincount(docs[at], np.repeat(weight[taken], n) * gains[at], len(ids))
-        scored = np.flatnonzero(scores)
-        both = np.concatenate([found, [scored.astype(float), scores[scored]]], axis=1)
-        found = _best(both[1], both[0].astype(np.int64), ids, k)
-        least = found[1, -1] if found.shape[1] == k else 0.0
-    return found
-
-
 def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ``k`` rows of ``docs`` that score highest for the whole text of each row of ``queries``.
 
@@ -177,7 +200,10 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_i
     source, asked = (d.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text")) for d in (docs, queries))
     source.mapInArrow(_indexed, _SHARD).write.parquet(f"{path}/index")
     index = spark.read.parquet(f"{path}/index")
-    n, size = index.mapInArrow(_sizes, "docs long, words long").agg(F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    # One row for each shard, that is for thousands of documents.
+    shards = index.mapInArrow(_sizes, "first_id long, docs long, words long").toArrow()
+    firsts, n, size = (shards[c].to_numpy() for c in ("first_id", "docs", "words"))
+    n, size = int(n.sum()), int(size.sum())
     held = index.mapInArrow(_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     rarity = F.log1p((n - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighed = asked.mapInArrow(_terms, "query_id long, term long, uses long").distinct().join(held, "term")
@@ -191,8 +217,13 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_i
         ids, terms, weights = (table[c].to_numpy() for c in ("query_id", "term", "weight"))
         order = np.lexsort((terms.view(np.uint64), ids))
         asking, cuts = np.unique(ids[order], return_index=True)
-        search = _search(asking, np.append(cuts, len(ids)), terms[order].view(np.uint64), weights[order], max(size, 1) / max(n, 1), k)
-        hits = index.mapInArrow(search, "query_id long, hits array<struct<rank_by: double, doc_id: long>>")
+        given = (asking, np.append(cuts, len(ids)), terms[order].view(np.uint64), weights[order])
+        homes = firsts[np.arange(len(asking)) % len(firsts)] if len(firsts) else asking
+        floors, mean, hit = np.zeros(len(asking)), max(size, 1) / max(n, 1), "query_id long, hits array<struct<rank_by: double, doc_id: long>>"
+        first = index.mapInArrow(_search(*given, floors, homes, mean, k), hit).where(F.size("hits") == k)
+        reached = first.select("query_id", (-F.element_at("hits", -1)["rank_by"]).alias("floor")).toArrow()
+        np.maximum.at(floors, np.searchsorted(asking, reached["query_id"].to_numpy()), reached["floor"].to_numpy())
+        hits = index.mapInArrow(_search(*given, floors, None, mean, k), hit)
         found = hits if found is None else found.unionByName(hits)
     merged = found.groupBy("query_id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("hits"))), 1, k).alias("hits"))
     ranked = merged.select("query_id", F.posexplode("hits").alias("place", "hit"))
