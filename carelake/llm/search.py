@@ -32,10 +32,10 @@ from carelake.session import work_dir
 
 SHARD_DOCS, SHARD_WORDS, BLOCK = 16_384, 8_000_000, 32
 QUERY_BLOCK = 4096
-# At most this many words of a shard, each in an eighth of its documents or more, can be left out at first.
-COMMON_WORDS = 256
+# At most this many words of a shard, each in this share of its documents or more, can be left out at first.
+COMMON_WORDS, COMMON_SHARE = 512, 1 / 16
 # The share of the floor that left-out words may add up to: more leaves fewer postings but more documents to check.
-LEFT_OUT = 0.7
+LEFT_OUT = 0.8
 K1, B = 1.2, 0.75
 
 _SHARD = "ids binary, lengths binary, terms binary, starts binary, docs binary, counts binary"
@@ -127,7 +127,7 @@ class _Shard:
         self.sizes = np.diff(self.starts)
         self.most = np.maximum.reduceat(self.gains, self.starts[:-1]) if len(self.terms) else self.gains
         common = np.argsort(-self.sizes, kind="stable")[:COMMON_WORDS]
-        common = common[self.sizes[common] >= len(self.ids) / 8]
+        common = common[self.sizes[common] >= len(self.ids) * COMMON_SHARE]
         self.row = np.full(len(self.terms), -1)
         self.row[common] = np.arange(len(common))
         blocks = -(-len(self.ids) // BLOCK)
@@ -142,7 +142,7 @@ class _Shard:
         order = np.argsort(bound / self.sizes[own])
         common = self.row[own[order]] >= 0
         out = common & (np.cumsum(np.where(common, bound[order], 0)) < floor * LEFT_OUT)
-        used, left = order[~out], order[out]
+        used, left = np.sort(order[~out]), order[out]
         lists = [slice(a, b) for a, b in zip(self.starts[own[used]].tolist(), self.starts[own[used] + 1].tolist())]
         docs = np.concatenate([self.docs[x] for x in lists] or [self.docs[:0]])
         gains = np.concatenate([self.gains[x] for x in lists] or [self.gains[:0]])
