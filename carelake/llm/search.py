@@ -41,43 +41,39 @@ K1, B = 1.2, 0.75
 _SHARD = "ids binary, lengths binary, terms binary, starts binary, docs binary, counts binary"
 
 
-def _index(ids: list, hashes: list[np.ndarray]) -> pa.RecordBatch:
-    """One shard as arrays: postings (docs, counts) of terms[i] from starts[i] to starts[i + 1]."""
-    lengths = np.array([len(h) for h in hashes], np.int64)
-    doc, term = np.repeat(np.arange(len(ids)), lengths), np.concatenate(hashes)
-    order = np.lexsort((doc, term))
-    doc, term = doc[order], term[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (term[1:] != term[:-1])
-    first = np.flatnonzero(new)
-    doc, term, count = doc[first], term[first], np.diff(np.append(first, len(new)))
+def _index(ids: list, lengths: list[int], found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One shard as arrays: postings (docs, counts) of terms[i] from starts[i] to starts[i + 1].
+
+    ``found`` holds each document's distinct terms and their counts.
+    """
+    lengths = np.array(lengths, np.int64)
+    doc = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t, _ in found])
+    term, count = (np.concatenate(x) for x in zip(*found))
     # Lay documents out by the word they hold most.
-    most = np.lexsort((term, -count, doc))
-    chief = np.zeros(len(ids), np.uint64)
-    at = np.flatnonzero(np.append(True, np.diff(doc[most]) > 0)) if len(doc) else most
-    chief[doc[most][at]] = term[most][at]
+    chief = np.array([t[np.argmax(c)] if len(t) else 0 for t, c in found], np.uint64)
     layout = np.argsort(chief, kind="stable")
     place = np.empty(len(ids), np.int64)
     place[layout] = np.arange(len(ids))
     order = np.lexsort((place[doc], term))
-    terms, starts = np.unique(term, return_index=True)
+    terms, starts = np.unique(term[order], return_index=True)
     arrays = [np.array(ids, np.int64)[layout], lengths[layout], terms, np.append(starts, len(term)), place[doc][order].astype(np.uint16), count[order].astype(np.uint32)]
     return pa.RecordBatch.from_arrays([pa.array([a.tobytes()]) for a in arrays], names=["ids", "lengths", "terms", "starts", "docs", "counts"])
 
 
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, hashes, size = [], [], 0
+    ids, lengths, found, size = [], [], [], 0
     for batch in batches:
         names = batch.column(0).to_pylist()
         for part in words(batch.column(1)):
             for i, (a, b) in enumerate(zip(part.bounds[:-1], part.bounds[1:])):
-                ids.append(names[part.first + i]), hashes.append(part.hashes[a:b])
+                terms, counts = np.unique(part.hashes[a:b], return_counts=True)
+                ids.append(names[part.first + i]), lengths.append(int(b - a)), found.append((terms, counts.astype(np.uint32)))
                 size += int(b - a)
                 if len(ids) == SHARD_DOCS or size >= SHARD_WORDS:
-                    yield _index(ids, hashes)
-                    ids, hashes, size = [], [], 0
+                    yield _index(ids, lengths, found)
+                    ids, lengths, found, size = [], [], [], 0
     if ids:
-        yield _index(ids, hashes)
+        yield _index(ids, lengths, found)
 
 
 def _read(batch: pa.RecordBatch, i: int) -> list[np.ndarray]:
@@ -122,10 +118,11 @@ class _Shard:
 
     def __init__(self, batch: pa.RecordBatch, i: int, mean: float):
         self.ids, lengths, self.terms, self.starts, docs, counts = _read(batch, i)
-        self.docs = docs
-        self.gains = (counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[docs] / mean))).astype(np.float32)
+        gains = (counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[docs] / mean))).astype(np.float32)
+        # document and gain side by side, so that one copy reads both
+        self.postings = np.stack([docs.astype(np.float32), gains], axis=1)
         self.sizes = np.diff(self.starts)
-        self.most = np.maximum.reduceat(self.gains, self.starts[:-1]) if len(self.terms) else self.gains
+        self.most = np.maximum.reduceat(gains, self.starts[:-1]) if len(self.terms) else gains
         common = np.argsort(-self.sizes, kind="stable")[:COMMON_WORDS]
         common = common[self.sizes[common] >= len(self.ids) * COMMON_SHARE]
         self.row = np.full(len(self.terms), -1)
@@ -133,7 +130,7 @@ class _Shard:
         blocks = -(-len(self.ids) // BLOCK)
         self.table = np.zeros((len(common), blocks * BLOCK), np.float32)
         at = spans(self.starts[common], self.sizes[common])
-        self.table[np.repeat(np.arange(len(common)), self.sizes[common]), self.docs[at]] = self.gains[at]
+        self.table[np.repeat(np.arange(len(common)), self.sizes[common]), docs[at]] = gains[at]
         self.block_most = self.table.reshape(len(common), blocks, BLOCK).max(axis=2)
 
     def best(self, own: np.ndarray, weight: np.ndarray, floor: float, k: int) -> np.ndarray:
@@ -143,10 +140,9 @@ class _Shard:
         common = self.row[own[order]] >= 0
         out = common & (np.cumsum(np.where(common, bound[order], 0)) < floor * LEFT_OUT)
         used, left = np.sort(order[~out]), order[out]
-        lists = [slice(a, b) for a, b in zip(self.starts[own[used]].tolist(), self.starts[own[used] + 1].tolist())]
-        docs = np.concatenate([self.docs[x] for x in lists] or [self.docs[:0]])
-        gains = np.concatenate([self.gains[x] for x in lists] or [self.gains[:0]])
-        scores = np.bincount(docs, np.rint(np.repeat(weight[used], self.sizes[own[used]]) * gains), len(self.ids))
+        lists = [self.postings[a:b] for a, b in zip(self.starts[own[used]].tolist(), self.starts[own[used] + 1].tolist())]
+        docs, gains = np.concatenate(lists or [self.postings[:0]]).T
+        scores = np.bincount(docs.astype(np.int64), np.rint(np.repeat(weight[used], self.sizes[own[used]]) * gains), len(self.ids))
         found = np.flatnonzero(scores)
         if len(left):
             rows, share = self.row[own[left]], weight[left][:, None]
