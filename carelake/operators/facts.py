@@ -28,7 +28,6 @@ its date range, is broadcast explicitly.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 from operator import mul
 
@@ -37,7 +36,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import rules
 from carelake.operators.keys import content_hash, with_running_totals
-from carelake.session import work_dir
+from carelake.session import in_buckets
 
 FACT_CLAIMS_COLUMNS = [
     "claim_key", "claim_id", "member_key", "provider_key", "procedure_key", "diagnosis_key",
@@ -59,21 +58,6 @@ FACT_CLAIM_PROCEDURES_COLUMNS = [
 COPY_RANGES = 64
 
 
-def _in_buckets(df: DataFrame, name: str, sort: list[str]) -> DataFrame:
-    """Store ``df`` in buckets by ``_range`` and read it back, bucket by bucket.
-
-    The data lie in the shared folder; the catalog entry only lends Spark the layout
-    and goes again at once.
-    """
-    spark = df.sparkSession
-    buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"{name}_{uuid.uuid4().hex}"
-    writer = df.repartition(buckets, "_range").write.bucketBy(buckets, "_range").sortBy("_range", *sort)
-    writer.option("path", work_dir(spark, name)).saveAsTable(table)
-    stored = spark.table(table)
-    spark.sql(f"DROP TABLE {table}")
-    return stored
-
-
 def number_claims(stg_claims: DataFrame, **dimensions: DataFrame) -> DataFrame:
     """Staged claims, stored once, with the ranges of keys that both facts give them.
 
@@ -98,7 +82,7 @@ def number_claims(stg_claims: DataFrame, **dimensions: DataFrame) -> DataFrame:
         reduce(mul, repeats.values()).alias("_claim_rows"),
         reduce(mul, (n for name, n in repeats.items() if name != "diagnosis")).alias("_procedure_rows"),
     )
-    stored = _in_buckets(claims, "staged_claims", ["procedure_id", "_content"])
+    stored = in_buckets(claims, "_range", "staged_claims", ("procedure_id", "_content"))
 
     unnamed_only = lambda c: F.min(F.when(F.col("claim_id").isNull(), F.col(c))).alias(c)
     ranges = stored.groupBy("_range").agg(
@@ -109,7 +93,7 @@ def number_claims(stg_claims: DataFrame, **dimensions: DataFrame) -> DataFrame:
     ranges = ranges.withColumn("_procedures", F.when(F.col("claim_id").isNull(), F.col("_procedures")).otherwise(F.col("_procedures") * F.col("_claims")))
     order = [F.col(c).asc_nulls_last() for c in ("claim_id", "procedure_id", "_content", "_range")]
     ranges = with_running_totals(ranges, order, {"_claims": "_first_claim", "_procedures": "_first_procedure"})
-    ranges = _in_buckets(ranges.select("_range", "_claims", "_first_claim", "_first_procedure"), "claim_keys", [])
+    ranges = in_buckets(ranges.select("_range", "_claims", "_first_claim", "_first_procedure"), "_range", "claim_keys")
 
     earlier = Window.partitionBy("_range").orderBy(F.col("procedure_id").asc_nulls_last(), "_content")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

@@ -10,11 +10,14 @@ edges, never over provider pairs.
 * Components: members and providers are the nodes of one graph, resolved by star
   contraction in a number of rounds that grows with the logarithm of its size.
 * Rank: a damped random walk over the weighted provider graph, where the
-  weight w(a, b) is the number of members shared.  The walk's flow into a
-  provider v is sum over its members m of S(m) - |M(v)| * x(v), with
-  x(u) = rank(u) / W(u), S(m) = sum of x over m's providers and
-  W(u) = sum over u's members of (providers of that member - 1); this equals
-  sum over u != v of rank(u) * w(u, v) / W(u) without forming any pair.
+  weight w(a, b) is the number of members shared.  With x(u) = rank(u) / W(u), the
+  walk's flow into a provider v is sum over its members m of S(m) - |M(v)| * x(v),
+  with S(m) = sum of x over m's providers and W(u) = sum over u's members of
+  (providers of that member - 1); this equals sum over u != v of
+  rank(u) * w(u, v) / W(u) without forming any pair.  In terms of x the ranks solve
+  a symmetric, positive definite system, so conjugate gradients find them in far
+  fewer rounds than following the walk step by step.  The edges lie in buckets by
+  member, and a round adds up each member's providers where they lie.
 
 Each iteration's state is written to the shared folder (cutting lineage), so a
 lost executor recomputes one iteration, not the whole history.
@@ -24,11 +27,11 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.components import connected_components
-from carelake.session import work_dir
+from carelake.session import in_buckets, work_dir
 
 
 def member_provider_edges(claims: DataFrame) -> DataFrame:
@@ -59,65 +62,76 @@ def shared_member_provider_components(claims: DataFrame) -> DataFrame:
     return grouped.join(sizes, "_group").select("provider_id", "component", "component_size")
 
 
+def _linked_edges(claims: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Numbered providers, and the edges of members with several of them, in buckets by member.
+
+    Returns (provider_id, node) for each provider and (member, node, others), where
+    ``others`` is the number of the member's other providers.
+    """
+    edges = _stored(member_provider_edges(claims), folder, "edges")
+    providers = claims.select("provider_id").where(F.col("provider_id").isNotNull()).distinct()
+    providers = _stored(providers.withColumn("node", F.monotonically_increasing_id()), folder, "providers")
+    members = edges.groupBy("member_id").agg((F.count(F.lit(1)) - 1).alias("others")).where("others > 0")
+    members = _stored(members.withColumn("member", F.monotonically_increasing_id()), folder, "members")
+    linked = edges.join(members, "member_id").join(providers, "provider_id").select("member", "node", "others")
+    return providers, in_buckets(linked, "member", "linked-edges")
+
+
 def provider_network_rank(
     claims: DataFrame, damping: float = 0.85, tolerance: float = 1e-5
 ) -> DataFrame:
     """provider_id and network_rank, the stationary damped walk over shared members.
 
-    Iterates until the largest change of any rank is below ``tolerance`` times
-    the smallest possible rank, (1 - damping) / N.  Each round shrinks the change by
-    ``damping`` at least, so the loop ends.
+    Iterates until one step of the walk would change no rank by ``tolerance`` times
+    the smallest possible rank, (1 - damping) / N, or more.  No rank is then off by more
+    than about ``tolerance`` of itself.
     """
     spark = claims.sparkSession
     folder = work_dir(spark, "network-rank")
-    edges = _stored(member_provider_edges(claims), folder, "edges")
-    providers = claims.select("provider_id").where(F.col("provider_id").isNotNull()).distinct()
-    member_degree = edges.groupBy("member_id").agg(F.count(F.lit(1)).alias("deg"))
-    provider_stats = (
-        edges.join(member_degree, "member_id")
-        .groupBy("provider_id")
-        .agg(F.sum(F.col("deg") - 1).alias("w_out"), F.count(F.lit(1)).alias("members"))
-    )
-    nodes = _stored(
-        providers.join(provider_stats, "provider_id", "left").select(
-            "provider_id",
-            F.coalesce("w_out", F.lit(0)).cast("double").alias("w_out"),
-            F.coalesce("members", F.lit(0)).cast("double").alias("members"),
-        ),
-        folder, "nodes",
-    )
-    n = nodes.count()
+    providers, edges = _linked_edges(claims, folder)
+    n = providers.count()
     if n == 0:
         return spark.createDataFrame([], "provider_id string, network_rank double")
     base = (1.0 - damping) / n
-    ranks = _stored(nodes.select("provider_id", F.lit(1.0 / n).alias("rank")), folder, "rank-0")
+    nodes = _stored(
+        edges.groupBy("node").agg(F.sum("others").cast("double").alias("w_out"), F.count(F.lit(1)).cast("double").alias("members")),
+        folder, "nodes",
+    )
+    linked, weight = nodes.agg(F.count(F.lit(1)), F.sum("w_out")).first()
+    # Providers that share no member hand their rank to all alike and get no other flow,
+    # so every rank starts from the same known share.
+    share = base / (1.0 - damping * (n - linked) / n)
+    alone = providers.join(nodes, "node", "left_anti").select("provider_id", F.lit(share).alias("network_rank"))
+    if linked == 0:
+        return alone
+
+    def less_flow(state: DataFrame, x: str) -> DataFrame:
+        """Add ``less``: W(v) * x(v) less the damped flow into v."""
+        held = edges.join(state.select("node", F.col(x).alias("_x")), "node")
+        sums = held.select("node", F.sum("_x").over(Window.partitionBy("member")).alias("_s"))
+        inflow = sums.groupBy("node").agg(F.sum("_s").alias("_s"))
+        own = F.col("w_out") * F.col(x) - damping * (F.col("_s") - F.col("members") * F.col(x))
+        return state.join(inflow, "node").withColumn("less", own)
+
+    # Where all providers are well connected, ranks are near this first guess.
+    guess = share / F.col("w_out") + damping * share * linked / (1.0 - damping) / weight
+    state = _stored(less_flow(nodes.withColumn("x", guess), "x").select(
+        "node", "w_out", "members", "x", (share - F.col("less")).alias("left"), ((share - F.col("less")) / F.col("w_out")).alias("way"),
+    ), folder, "rank-0")
+    open_flow = F.sum(F.col("left") * F.col("left") / F.col("w_out"))
     for i in count(1):
-        x = ranks.join(nodes, "provider_id").select(
-            "provider_id", "rank", "members",
-            F.when(F.col("w_out") > 0, F.col("rank") / F.col("w_out")).otherwise(F.lit(0.0)).alias("x"),
-            F.when(F.col("w_out") == 0, F.col("rank")).otherwise(F.lit(0.0)).alias("dangling"),
-        )
-        dangling = x.agg(F.sum("dangling")).first()[0] or 0.0
-        member_flow = edges.join(x.select("provider_id", "x"), "provider_id").groupBy("member_id").agg(
-            F.sum("x").alias("s")
-        )
-        inflow = edges.join(member_flow, "member_id").groupBy("provider_id").agg(F.sum("s").alias("s_sum"))
-        new = x.join(inflow, "provider_id", "left").select(
-            "provider_id",
-            (
-                F.lit(base)
-                + F.lit(damping) * (
-                    F.coalesce("s_sum", F.lit(0.0)) - F.col("members") * F.col("x") + F.lit(dangling / n)
-                )
-            ).alias("rank"),
-            F.col("rank").alias("_old"),
-        )
-        new = _stored(new, folder, f"rank-{i}")
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new.select("provider_id", "rank")
-        if delta is not None and delta < tolerance * base:
+        most, size = state.agg(F.max(F.abs("left")), open_flow).first()
+        if most < tolerance * base:
             break
-    return ranks.select("provider_id", F.col("rank").alias("network_rank"))
+        along = _stored(less_flow(state, "way").drop("_s"), folder, f"way-{i}")
+        step = size / along.agg(F.sum(F.col("way") * F.col("less"))).first()[0]
+        moved = along.withColumn("x", F.col("x") + step * F.col("way")).withColumn("left", F.col("left") - step * F.col("less")).drop("less")
+        turn = moved.agg(open_flow).first()[0] / size
+        state = _stored(moved.withColumn("way", F.col("left") / F.col("w_out") + turn * F.col("way")), folder, f"rank-{i}")
+    # All ranks add up to 1.
+    found = state.select("node", (F.col("x") * F.col("w_out")).alias("rank"))
+    scale = (1.0 - share * (n - linked)) / found.agg(F.sum("rank")).first()[0]
+    return providers.join(found, "node").select("provider_id", (F.col("rank") * scale).alias("network_rank")).unionByName(alone)
 
 
 # Reference SQL (DuckDB): components by recursive reachability over provider

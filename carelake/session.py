@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/carelake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def in_buckets(df: DataFrame, key: str, name: str, sort: tuple[str, ...] = ()) -> DataFrame:
+    """Store ``df`` in buckets by ``key`` and read it back, bucket by bucket.
+
+    The data lie in the shared folder; the catalog entry only lends Spark the layout
+    and goes again at once.
+    """
+    spark = df.sparkSession
+    buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, *sort)
+    writer.option("path", work_dir(spark, name)).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def run_timestamp(run_ts: datetime.datetime | None = None) -> Column:
     """The load timestamp stamped on every row a job writes.
 

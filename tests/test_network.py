@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from carelake.operators import network
 from carelake.operators.keys import CLAIM_SURROGATE_KEYS_SQL
 from carelake.plans import reports
 from tests.compare import assert_same, duckdb_rows
@@ -75,6 +76,25 @@ def test_rank_matches_dense_power_iteration(spark, sf0001):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_rank_of_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    """Rank moves slowly along a chain of providers, where each member links two neighbours."""
+    n = 60
+    claims = [(f"M{i:02}", f"P{i + j:02}") for i in range(n - 1) for j in (0, 1)] + [("M99", "P98"), (None, "P99")]
+    stored = []
+    keep = network._stored
+    monkeypatch.setattr(network, "_stored", lambda df, folder, name: stored.append(name) or keep(df, folder, name))
+    got = {r.provider_id: r.network_rank for r in network.provider_network_rank(spark.createDataFrame(claims, "member_id string, provider_id string")).collect()}
+    w = np.zeros((n + 2, n + 2))
+    for i in range(n - 1):
+        w[i, i + 1] = w[i + 1, i] = 1
+    flow = np.where(w.sum(axis=0) > 0, w / np.maximum(w.sum(axis=0), 1), 1 / (n + 2))
+    due = np.linalg.solve(np.eye(n + 2) - 0.85 * flow, np.full(n + 2, 0.15 / (n + 2)))
+    names = [f"P{i:02}" for i in range(n)] + ["P98", "P99"]
+    assert len(got) == n + 2
+    assert all(abs(got[p] - due[i]) <= 1e-4 * due[i] for i, p in enumerate(names))
+    assert sum(name.startswith("rank-") for name in stored) <= 25
+
+
 def test_claim_keys_gap_free_in_byte_order(spark, odd):
     assert_same(reports.claim_surrogate_keys(spark, odd), odd, CLAIM_SURROGATE_KEYS_SQL)
 
