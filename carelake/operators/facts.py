@@ -19,11 +19,10 @@ Staged claims and key ranges are stored in equal buckets by claim_id, so bringin
 them together moves no rows.  Claims without an id would all share a bucket; each
 distinct one has a range of its own instead.
 
-Join strategy is left to Catalyst and adaptive execution: a dimension whose
-measured size is under the broadcast threshold is broadcast, a larger one is
-sort-merge joined, and a skewed fact partition (a hot provider, NULL ids) is
-split by adaptive skew handling.  Only the calendar, whose size is fixed by
-its date range, is broadcast explicitly.
+Each join that moves claims moves all their columns.  So dimension rows are counted
+before they are joined, and up to ``BROADCAST_ROWS`` of them are broadcast, while the
+claims stay where they are.  More are sort-merge joined, and a skewed fact partition
+(a hot provider, NULL ids) is split by adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -54,10 +53,18 @@ FACT_CLAIM_PROCEDURES_COLUMNS = [
     "cost_variance_category", "claim_status", "is_paid", "loaded_at",
 ]
 
+#: So many dimension rows are sent to every task rather than moving the claims to them.
+BROADCAST_ROWS = 2_000_000
+
 #: Equal claims without an id are dealt into so many ranges of keys.
 COPY_RANGES = 64
 
 
+def _sent(rows: DataFrame, number: int) -> DataFrame:
+    """``rows`` to join to claims, broadcast if their ``number`` allows it."""
+    return F.broadcast(rows) if number <= BROADCAST_ROWS else rows
+
+
 def number_claims(stg_claims: DataFrame, **dimensions: DataFrame) -> DataFrame:
     """Staged claims, stored once, with the ranges of keys that both facts give them.
 
@@ -71,7 +78,7 @@ def number_claims(stg_claims: DataFrame, **dimensions: DataFrame) -> DataFrame:
     claims, repeats = stg_claims, {}
     for name, rows in dimensions.items():
         repeated = rows.groupBy(f"{name}_id").agg(F.count(F.lit(1)).alias(f"_{name}s")).where(f"_{name}s > 1")
-        claims = claims.join(repeated, f"{name}_id", "left")
+        claims = claims.join(_sent(repeated, repeated.count()), f"{name}_id", "left")
         repeats[name] = F.coalesce(f"_{name}s", F.lit(1))
     copy = F.pmod(F.monotonically_increasing_id(), F.lit(COPY_RANGES))
     unnamed = F.concat(F.lit("copy "), F.hex("_content"), F.lit(" "), copy)
@@ -86,13 +93,15 @@ def number_claims(stg_claims: DataFrame, **dimensions: DataFrame) -> DataFrame:
 
     unnamed_only = lambda c: F.min(F.when(F.col("claim_id").isNull(), F.col(c))).alias(c)
     ranges = stored.groupBy("_range").agg(
-        F.min("claim_id").alias("claim_id"), unnamed_only("procedure_id"), unnamed_only("_content"),
+        unnamed_only("procedure_id"), unnamed_only("_content"),
         F.sum("_claim_rows").alias("_claims"), F.sum("_procedure_rows").alias("_procedures"),
     )
     # A claim without an id meets no row of fact_claims and stands once in the second fact.
-    ranges = ranges.withColumn("_procedures", F.when(F.col("claim_id").isNull(), F.col("_procedures")).otherwise(F.col("_procedures") * F.col("_claims")))
-    order = [F.col(c).asc_nulls_last() for c in ("claim_id", "procedure_id", "_content", "_range")]
-    ranges = with_running_totals(ranges, order, {"_claims": "_first_claim", "_procedures": "_first_procedure"})
+    named = F.col("_range").startswith("claim ")
+    ranges = ranges.withColumn("_procedures", F.when(named, F.col("_procedures") * F.col("_claims")).otherwise(F.col("_procedures")))
+    order = [F.when(named, F.col("_range")).asc_nulls_last(), *(F.col(c).asc_nulls_last() for c in ("procedure_id", "_content", "_range"))]
+    totals = {"_claims": "_first_claim", "_procedures": "_first_procedure"}
+    ranges = with_running_totals(ranges, order, totals, ["_range", "_claims", "_procedures"])
     ranges = in_buckets(ranges.select("_range", "_claims", "_first_claim", "_first_procedure"), "_range", "claim_keys")
 
     earlier = Window.partitionBy("_range").orderBy(F.col("procedure_id").asc_nulls_last(), "_content")
@@ -108,13 +117,14 @@ def _with_dimensions(claims: DataFrame, dim_dates: DataFrame, dimensions: dict[s
     """Join the dimensions; also return each row's place among those that its claim then has."""
     place = F.lit(0)
     for name, rows in dimensions.items():
+        number = rows.count()
         same = Window.partitionBy(f"{name}_id")
         rows = rows.where(F.col(f"{name}_id").isNotNull()).select(
             "*",
             (F.col(f"{name}_key") - F.min(f"{name}_key").over(same)).alias(f"_{name}_place"),
             F.count(F.lit(1)).over(same).alias(f"_{name}s"),
         )
-        claims = claims.join(rows, f"{name}_id", "left")
+        claims = claims.join(_sent(rows, number), f"{name}_id", "left")
         place = place * F.coalesce(f"_{name}s", F.lit(1)) + F.coalesce(f"_{name}_place", F.lit(0))
     days = dim_dates.select(F.col("date").alias("service_date"), F.col("date_key").alias("service_date_key"))
     return claims.join(F.broadcast(days), "service_date", "left"), place

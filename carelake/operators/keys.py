@@ -36,13 +36,13 @@ def content_hash(columns: list[str]) -> Column:
     return F.xxhash64(*[F.col(c) for c in columns if c != "loaded_at"])
 
 
-def _sorted_once(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """``df`` range-sorted and stored, with each row's sorted partition and position."""
+def _sorted_once(df: DataFrame, order: list[Column], name: str, columns: list[str]) -> DataFrame:
+    """``columns`` of ``df``, range-sorted and stored, with each row's sorted partition and position."""
     path = work_dir(df.sparkSession, f"sorted-{name}")
-    df.orderBy(*order).select(*df.columns, F.monotonically_increasing_id().alias("_mid")).write.parquet(path)
+    df.orderBy(*order).select(*columns, F.monotonically_increasing_id().alias("_mid")).write.parquet(path)
     position = F.bitwise_not(F.shiftleft(F.lit(-1).cast("long"), _POS_BITS)).bitwiseAND(F.col("_mid"))
     stored = df.sparkSession.read.parquet(path)
-    return stored.select(*df.columns, F.shiftright("_mid", _POS_BITS).alias("_part"), position.alias("_pos"))
+    return stored.select(*columns, F.shiftright("_mid", _POS_BITS).alias("_part"), position.alias("_pos"))
 
 
 def _before(amount: str) -> Column:
@@ -55,25 +55,26 @@ def with_surrogate_key(df: DataFrame, order_by: list[str], name: str) -> DataFra
     cols = df.columns
     marked = df.select(*cols, content_hash(cols).alias("_content"), F.monotonically_increasing_id().alias("_place"))
     order = [*(F.col(c).asc_nulls_last() for c in order_by), F.col("_content"), F.col("_place")]
-    positioned = _sorted_once(marked, order, name)
+    positioned = _sorted_once(marked, order, name, cols)
     sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", _before("_n").alias("_offset"))
     keyed = positioned.join(F.broadcast(offsets), "_part")
     return keyed.select((F.col("_offset") + F.col("_pos") + 1).alias(name), *cols)
 
 
-def with_running_totals(df: DataFrame, order: list[Column], totals: dict[str, str]) -> DataFrame:
+def with_running_totals(df: DataFrame, order: list[Column], totals: dict[str, str], columns: list[str]) -> DataFrame:
     """Add, for each ``amount: name`` of ``totals``, the sum of ``amount`` over all rows before a row.
 
     ``order`` must tell all rows apart, so that no task receives a large group of equal ones.
+    Only ``columns`` are kept; they include the amounts.
     """
-    positioned = _sorted_once(df, order, "totals")
+    positioned = _sorted_once(df, order, "totals", columns)
     sums = positioned.groupBy("_part").agg(*[F.sum(a).alias(a) for a in totals])
     offsets = sums.select("_part", *[_before(a).alias(f"_offset_{a}") for a in totals])
     inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     own = positioned.select("*", *[F.coalesce(F.sum(a).over(inside), F.lit(0)).alias(n) for a, n in totals.items()])
     return own.join(F.broadcast(offsets), "_part").select(
-        *df.columns, *[(F.col(n) + F.col(f"_offset_{a}")).alias(n) for a, n in totals.items()]
+        *columns, *[(F.col(n) + F.col(f"_offset_{a}")).alias(n) for a, n in totals.items()]
     )
 
 

@@ -239,6 +239,17 @@ def test_claims_meet_their_keys_without_moving(spark):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_claims_stay_in_place_for_dimensions_that_can_be_sent(spark):
+    claims, dims = _repeated_ids(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plans = [fact._jdf.queryExecution().executedPlan().toString() for fact in _both_facts(claims, dims, dim_dates(spark))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The one sort-merge join brings claims and their keys together, bucket by bucket.
+    assert [plan.count("SortMergeJoin") for plan in plans] == [1, 1]
+
+
 def test_only_denied_provider_is_no_activity(spark):
     d = datetime.date(2024, 1, 1)
     claims = staging.stg_claims(spark.createDataFrame(
