@@ -40,7 +40,7 @@ PIECE_BITS = 15
 
 
 class PieceWords(dict):
-    """Word with the spaces before it -> its piece ids; None where the pieces' bytes are not the word's."""
+    """Word with the spaces before it -> its piece ids, 16 bits each; None where the pieces' bytes are not the word's."""
 
     def __init__(self, model_file: str):
         super().__init__()
@@ -61,7 +61,7 @@ class PieceWords(dict):
         for word, ids in zip(new, self.model.encode(["a" + w for w in new], num_threads=1)):
             ids = ids[self.before :]
             same = b"".join([self.bytes[i] for i in ids]) == word.encode()
-            self[word] = np.array(ids, np.int64) if same else None
+            self[word] = np.array(ids, np.uint16).tobytes() if same else None
 
 
 @lru_cache(maxsize=1)
@@ -82,9 +82,9 @@ def _pieces(data: np.ndarray, cuts: np.ndarray, table: PieceWords) -> tuple[np.n
     table.learn(distinct)
     found = [table[w] for w in distinct]
     bad = np.array([ids is None for ids in found], bool)
-    found = [np.zeros(0, np.int64) if ids is None else ids for ids in found]
-    lengths = np.array([len(ids) for ids in found])
-    flat = np.concatenate(found)
+    found = [ids or b"" for ids in found]
+    lengths = np.array([len(ids) for ids in found]) // 2
+    flat = np.frombuffer(b"".join(found), np.uint16).astype(np.int64)
     ids = flat[spans((np.cumsum(lengths) - lengths)[which], lengths[which])]
     # Pieces follow one another, but for the words that have none.
     covered = np.where(bad[which], 0, np.diff(offsets))
@@ -159,7 +159,8 @@ class Chunk:
         of[a_group] = a_row
         in_a, in_b = np.bincount(a_group, minlength=groups), np.bincount(b_group, minlength=groups)
         side = np.repeat([0, 1], [len(a), len(b)])
-        texts = _written(np.concatenate([a, b]), side, group, np.concatenate([a_row, b_row]), rows)
+        written = _written(np.concatenate([a, b]), side, group, np.concatenate([a_row, b_row]), rows)
+        digests = pa.array([sha256(t).hexdigest() if t else "" for t in written], pa.string())
 
         # Distinct ids of each side within each group, crossed: the links, with how often each occurs.
         a_ids, a_times = _counted(a_group << 16 | a)
@@ -171,33 +172,30 @@ class Chunk:
         links, times = _counted(of[np.repeat(a_ids >> 16, many)] << 31 | pair, np.repeat(a_times, many) * b_times[other])
         count = lambda row, weight=None: np.bincount(row, weight, rows).astype(np.int64)
         self.parts.append(
-            (ids, count(a_row), count(b_row), count(of), count(of, in_a * in_b), texts, (links & 0x7FFFFFFF).astype(np.int32), times, count(links >> 31))
+            (ids, count(a_row), count(b_row), count(of), count(of, in_a * in_b), digests, (links & 0x7FFFFFFF).astype(np.int32), times.astype(np.min_scalar_type(times.max(initial=0))), count(links >> 31))
         )
         self.bytes += len(data)
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """One row for each document, and before them one with the chunk's distinct pairs."""
-        pairs, at, documents = np.unique(np.concatenate([p[6] for p in self.parts]), return_inverse=True, return_counts=True)
-        done = 0
+        pairs, documents = np.unique(np.concatenate([p[6] for p in self.parts]), return_counts=True)
 
         def batch(ids, n_a, n_b, n_groups, n_links, digest, links, times, bounds, pairs=None, documents=None):
             lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
             one = lambda values: pa.array([values], pa.list_(pa.int32()))
             columns = [
                 ids, pa.array(np.full(len(ids), self.number)), *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, n_links)),
-                pa.array(digest, pa.string()), lists(links, pa.int32()), lists(times, pa.int64()),
+                digest, lists(links, pa.int32()), lists(times, pa.int64()),
                 one(pairs) if pairs is not None else pa.nulls(len(ids), pa.list_(pa.int32())),
                 one(documents) if pairs is not None else pa.nulls(len(ids), pa.list_(pa.int32())),
             ]
             return pa.RecordBatch.from_arrays(columns, names=[name for name, _ in STORED])
 
         none = np.zeros(0, np.int64)
-        yield batch(pa.nulls(1, self.parts[0][0].type), [0], [0], [0], [0], [""], none, none, [0, 0], pairs, documents)
-        for ids, n_a, n_b, n_groups, n_links, texts, links, times, held in self.parts:
-            digest = [sha256(t).hexdigest() if t else "" for t in texts]
+        yield batch(pa.nulls(1, self.parts[0][0].type), [0], [0], [0], [0], pa.array([""]), none, none, [0, 0], pairs, documents)
+        for ids, n_a, n_b, n_groups, n_links, digests, links, times, held in self.parts:
             bounds = np.concatenate([[0], np.cumsum(held)])
-            yield batch(ids, n_a, n_b, n_groups, n_links, digest, at[done : done + len(links)], times, bounds)
-            done += len(links)
+            yield batch(ids, n_a, n_b, n_groups, n_links, digests, np.searchsorted(pairs, links), times, bounds)
 
 
 #: Columns of the stored alignment; the id's type comes from the documents.

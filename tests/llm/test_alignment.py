@@ -1,9 +1,11 @@
 """Aligned tokens against a plain version with the tokenizers' own libraries."""
 
 import os
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -75,3 +77,20 @@ def test_no_rows_and_missing_ids(spark):
     df = spark.createDataFrame([(None, "a b"), (None, "a b")], "doc_id string, text string")
     assert [r["n_groups"] for r in alignment.align_tokens(df).collect()] == [2, 2]
     assert alignment.align_tokens(df.limit(0)).count() == 0
+
+
+def test_waiting_documents_take_little_memory():
+    folder = os.environ["TOKENIZER_DIR"]
+    table = alignment._piece_words(f"{folder}/piece_bpe_32k.model")
+    # made up for the test: the same few words in ever new order
+    texts = [" ".join(f"word{(i * j) % 97} and" for j in range(400)) + " " for i in range(400)]
+    alignment.encode("a", folder)
+    ((_, cuts, data),) = alignment.slices(pa.array(texts[:200], pa.large_string()))
+    chunk = alignment.Chunk(0)
+    chunk.add(pa.array(range(200)), texts[:200], cuts, data, folder, table)
+    ((_, cuts, data),) = alignment.slices(pa.array(texts[200:], pa.large_string()))
+    tracemalloc.start()
+    chunk.add(pa.array(range(200)), texts[200:], cuts, data, folder, table)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < len(data)
