@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from carelake.llm import search
@@ -52,3 +54,18 @@ def test_no_rows(spark):
     df = spark.createDataFrame([(0, "a b"), (0, "a b")], "doc_id long, text string")
     assert [(r.query_id, r.rank, r.doc_id) for r in top_k(df, df).orderBy("rank").collect()] == [(0, 1, 0), (0, 2, 0)]
     assert top_k(df, df.limit(0)).count() == 0 and top_k(df.limit(0), df).count() == 0
+
+
+def test_a_task_answers_each_query_once_over_its_shards(monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCS", 40)
+    texts = [f"w{i % 7} w{i % 11} w{i % 3} common" for i in range(200)]
+    shards = list(search._indexed(iter([pa.RecordBatch.from_pydict({"id": list(range(200)), "text": texts})])))
+    assert len(shards) == 5
+    terms = next(search._terms(iter([pa.RecordBatch.from_pydict({"id": [0], "text": ["w1 w5 common"]})])))["term"].to_numpy()
+    run = search._search(np.array([0]), np.array([0, 3]), np.sort(terms.view(np.uint64)), np.ones(3), 4.0, 10)
+    (answer,) = run(iter(shards))
+    hits = answer["hits"].to_pylist()
+    assert [len(h) for h in hits] == [10]
+    # two of the three words besides the common one: the most that any text holds
+    gains = [sum(texts[i].split().count(w) > 0 for w in ("w1", "w5")) for i in range(200)]
+    assert {gains[h["doc_id"]] for h in hits[0]} == {max(gains)}
