@@ -62,6 +62,11 @@ def _empty_as_null(df: DataFrame) -> DataFrame:
 
 
 def roundtrip_differences(original: DataFrame, read_back: DataFrame) -> DataFrame:
-    """Rows of the multiset difference in both directions (NULL == empty text)."""
-    a, b = _empty_as_null(original), _empty_as_null(read_back)
-    return a.exceptAll(b).unionByName(b.exceptAll(a))
+    """Rows of the multiset difference in both directions (NULL == empty text).
+
+    Each row counts up on one side and down on the other, so all rows move once.
+    """
+    sides = [_empty_as_null(df).withColumn("_times", F.lit(n)) for df, n in ((original, 1), (read_back, -1))]
+    counts = sides[0].union(sides[1]).groupBy(*original.columns).agg(F.sum("_times").alias("_times")).where("_times <> 0")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.abs("_times")))
+    return counts.withColumn("_times", copies).drop("_times")
