@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.money import TOTAL, to_cents
 from carelake.operators.current_claims import current_members, latest_versions, repaired
+from carelake.session import work_dir
 from carelake.sources.schemas import PROCEDURE_CATEGORIES, VALID_STATUSES
 
 SPLIT_DATE = "2026-01-01"
@@ -178,7 +179,9 @@ def member_cost_forecast(members: DataFrame, claims: DataFrame, cutoff: str = FO
     people = current_members(members).select("member_id", "date_of_birth")
     known = _known_claims(claims, day)
     cost = known.where(F.col("service_date") >= before).groupBy("member_id").agg(F.greatest(F.sum("paid"), F.lit(0.0)).alias("cost"))
-    train = _member_year(people, _known_claims(claims, before), before).join(cost, "member_id", "left").fillna(0.0, ["cost"])
+    path = work_dir(members.sparkSession, "member-years")
+    _member_year(people, _known_claims(claims, before), before).join(cost, "member_id", "left").fillna(0.0, ["cost"]).write.parquet(path)
+    train = members.sparkSession.read.parquet(path)  # fitting reads it several times
     score = _member_year(people, known, day)
     if not train.where("cost > 0").limit(1).count():  # nothing was ever paid
         return score.select("member_id", F.lit(0.0).alias("predicted_paid"))

@@ -80,3 +80,11 @@ def test_clusters_cover_every_member(spark, sf001):
     members = spark.read.parquet(f"{sf001}/raw_members.parquet").select("member_id").distinct()
     assert out.count() == members.count()
     assert out.select("cluster").distinct().count() > 1
+
+
+def test_forecast_reads_claims_once_for_training(spark, sf0001, monkeypatch):
+    raw, fitted = RawTables.load(spark, sf0001), []
+    fit = models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: fitted.append(rows) or fit(self, rows))
+    models.member_cost_forecast(raw.members, raw.claims)
+    assert "Exchange" not in fitted[0]._jdf.queryExecution().executedPlan().toString()
