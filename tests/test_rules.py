@@ -250,6 +250,22 @@ def test_claims_stay_in_place_for_dimensions_that_can_be_sent(spark):
     assert [plan.count("SortMergeJoin") for plan in plans] == [1, 1]
 
 
+def test_claims_move_once_for_dimensions_that_cannot_be_sent(spark, monkeypatch):
+    claims, dims = _repeated_ids(spark)
+    monkeypatch.setattr(facts, "BROADCAST_ROWS", 0)
+    plans = [fact._jdf.queryExecution().executedPlan().toString() for fact in _both_facts(claims, dims, dim_dates(spark))]
+    assert not any("hashpartitioning(member_id" in plan for plan in plans)
+
+
+def test_facts_are_the_same_whichever_side_moves(spark, monkeypatch):
+    builds = []
+    for share in (1, 1000):  # dimensions are sent to the claims, or claims moved to them
+        monkeypatch.setattr(facts, "CLAIMS_PER_ROW", share)
+        claims, dims = _repeated_ids(spark)
+        builds.append([sorted(map(str, fact.drop("loaded_at").collect())) for fact in _both_facts(claims, dims, dim_dates(spark))])
+    assert builds[0] == builds[1]
+
+
 def test_only_denied_provider_is_no_activity(spark):
     d = datetime.date(2024, 1, 1)
     claims = staging.stg_claims(spark.createDataFrame(
