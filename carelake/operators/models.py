@@ -111,7 +111,8 @@ def _with_typical(
     for by in (kind, key):
         medians = train.groupBy(by).agg(F.percentile_approx(value, 0.5, 10_000).alias("_median"), F.count(F.lit(1)).alias("_rows"))
         drawn = (F.coalesce(F.col("_median") * F.col("_rows"), F.lit(0.0)) + typical * strength) / (F.coalesce("_rows", F.lit(0)) + strength)
-        rows = rows.join(medians, by, "left").withColumn("_typical", drawn).drop("_median", "_rows")
+        # There are few kinds, with many rows each: joined by kind, the rows of one would share a task.
+        rows = rows.join(F.broadcast(medians) if by == kind else medians, by, "left").withColumn("_typical", drawn).drop("_median", "_rows")
         typical = F.col("_typical")
     return rows.withColumnRenamed("_typical", name)
 

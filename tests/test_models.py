@@ -88,3 +88,13 @@ def test_forecast_reads_claims_once_for_training(spark, sf0001, monkeypatch):
     monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: fitted.append(rows) or fit(self, rows))
     models.member_cost_forecast(raw.members, raw.claims)
     assert "Exchange" not in fitted[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_of_one_category_do_not_share_a_task(spark, sf0001):
+    raw = RawTables.load(spark, sf0001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = models.expected_payment_model(raw.claims, raw.procedures, raw.providers)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin [category" not in plan and "SortMergeJoin [specialty" not in plan
